@@ -616,3 +616,66 @@ def attach(payloads: DataFrame, attachments: DataFrame) -> DataFrame:
         .withColumn("launch_id", F.coalesce("new_launch_id", "launch_id"))
         .drop("new_launch_id")
     )
+
+
+def launch_calls(feed: DataFrame, tables: dict[str, DataFrame], cores: int, work: Work) -> tuple[DataFrame, DataFrame]:
+    """Launch records with exactly ``cores`` cores, recorded the way a
+    procedure call per record would be: rocket, launch site and every core
+    must name stored rows, the date and the first core's landing intent must
+    be present, the static fire must precede the launch, and the cores must
+    be distinct. Every core takes the first core's landing intent and keeps
+    its own landing outcome and pad (null when the pad is unknown). First wins
+    per name among the calls.
+
+    Returns (settled calls, accepted core flights with names).
+    """
+    staged = stage_launches(feed).where(F.size("cores") == cores)
+    flights = work.materialize(resolve_launch_cores(staged, tables["cores"], tables["landing_pads"]), "call_cores")
+    per_launch = flights.groupBy("ord").agg(
+        F.count_if(F.col("core_id").isNull()).alias("unknown_cores"),
+        F.min_by("core_id", "pos").alias("some_core_id"),
+    )
+    staged = (
+        staged.join(per_launch, "ord", "left")
+        .join(
+            tables["rockets"].select(F.col("name").alias("rocket_name"), F.col("id").alias("rocket_id")),
+            "rocket_name",
+            "left",
+        )
+        .join(
+            tables["launch_pads"].select(F.col("name").alias("launch_pad_name"), F.col("id").alias("launch_pad_id")),
+            "launch_pad_name",
+            "left",
+        )
+    )
+    staged = staged.withColumn("reason", first_failure(launch_checks())).withColumn("key", cut("full_name", 100))
+    settled = work.materialize(first_wins(staged, "key", None, "duplicate:full_name"), "calls")
+    accepted = settled.where(F.col("reason").isNull()).select(
+        "ord",
+        F.col("key").alias("full_name"),
+        "launch_date",
+        "launch_success",
+        "static_fire_date",
+        "rocket_name",
+        "launch_pad_name",
+        "launch_pad_id",
+        F.get(F.col("cores"), 0)["landing_intent"].alias("land_intent"),
+    )
+    rows = accepted.join(flights, "ord").select(
+        "ord",
+        "full_name",
+        "launch_date",
+        "launch_success",
+        "static_fire_date",
+        "rocket_name",
+        "launch_pad_name",
+        "launch_pad_id",
+        "pos",
+        F.col("serial_id").alias("core_serial"),
+        "core_id",
+        "land_intent",
+        "land_success",
+        F.when(F.col("landing_pad_id").isNotNull(), F.col("landing_pad_name")).alias("landing_pad_name"),
+        "landing_pad_id",
+    )
+    return settled, rows

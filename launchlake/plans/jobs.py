@@ -11,9 +11,13 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from launchlake import AS_OF
 from launchlake.operators import audits as A
+from launchlake.operators import capacity as C
+from launchlake.operators import changes as Ch
+from launchlake.operators import loads as Lo
 from launchlake.operators import normalize as N
 from launchlake.operators import reports as R
 from launchlake.plans import load_all as LA
@@ -258,3 +262,268 @@ def landing_pad_counters(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def core_reuse_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return R.core_reuse_reconciliation(loaded_tables(spark, feeds_dir))
+
+
+# --- loads, one table at a time ----------------------------------------------
+
+
+def _feed_counts_of(t: Tables, feed: DataFrame, table: str, cols: list[str]) -> DataFrame:
+    """Stored rows of ``table`` with the given columns of the feed record
+    that created them (joined on the record's ``ord``)."""
+    return t[table].drop(*cols).join(feed.select("ord", *cols), "ord", "left")
+
+
+def load_rockets(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return loaded_tables(spark, feeds_dir)["rockets"].select(
+        "id", "name", "full_name", "active", "company", "country", "weight", "leo_payload_weight", "mars_payload_weight"
+    )
+
+
+def load_cores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return loaded_tables(spark, feeds_dir)["cores"].select("id", "serial_id", "status", "original_launch", "reuse_count")
+
+
+def load_launch_pads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Launch pads as their own load stores them: the counters of the feed,
+    before launches are counted on them."""
+    t = loaded_tables(spark, feeds_dir)
+    feed = read_feed(spark, feeds_dir, "launchpad_feed")
+    pads = _feed_counts_of(t, feed, "launch_pads", ["attempted_launches", "successful_launches"])
+    return pads.join(t["locations"].select("id", "lat", "lon"), "id").select(
+        "id", "name", "full_name", "status", "attempted_launches", "successful_launches", "lat", "lon"
+    )
+
+
+def load_landing_pads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    t = loaded_tables(spark, feeds_dir)
+    return t["landing_pads"].join(t["locations"].select("id", "lat", "lon"), "id").select(
+        "id", "name", "full_name", "status", "landing_type", "attempted_landings", "successful_landings", "lat", "lon"
+    )
+
+
+def load_payloads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Payloads as their own load stores them, before missions and launches
+    are assigned."""
+    t = loaded_tables(spark, feeds_dir)
+    firsts = t["payload_customers"].select(F.col("id").alias("some_customer_id"), F.col("name").alias("first_customer"))
+    return t["payloads"].join(firsts, "some_customer_id").select(
+        "id",
+        "name",
+        "type",
+        "weight",
+        "manufacturer",
+        "first_customer",
+        F.lit(None).cast("bigint").alias("mission_id"),
+        F.lit(None).cast("bigint").alias("launch_id"),
+    )
+
+
+def upsert_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return loaded_tables(spark, feeds_dir)["payload_customers"].select("id", "name", "nationality")
+
+
+def link_payload_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    t = loaded_tables(spark, feeds_dir)
+    return (
+        t["payload_belonging"]
+        .join(t["payloads"].select(F.col("id").alias("payload_id"), F.col("name").alias("payload_name")), "payload_id")
+        .join(
+            t["payload_customers"].select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name")),
+            "customer_id",
+        )
+        .select("payload_name", "customer_name")
+    )
+
+
+def load_missions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    t = loaded_tables(spark, feeds_dir)
+    return t["missions"].join(
+        t["payloads"].select(F.col("id").alias("some_payload_id"), F.col("name").alias("first_payload")),
+        "some_payload_id",
+    ).select("id", "name", "full_name", "first_payload")
+
+
+def assign_payload_missions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    t = loaded_tables(spark, feeds_dir)
+    return (
+        t["payloads"]
+        .select(F.col("name").alias("payload_name"), F.col("mission_id").alias("id"))
+        .join(t["missions"].select("id", F.col("name").alias("mission_name")), "id", "left")
+        .select("payload_name", "mission_name")
+    )
+
+
+def _launch_names(t: Tables) -> DataFrame:
+    return (
+        t["launches"]
+        .join(t["rockets"].select(F.col("id").alias("rocket_id"), F.col("name").alias("rocket_name")), "rocket_id")
+        .join(
+            t["launch_pads"].select(F.col("id").alias("launch_pad_id"), F.col("name").alias("launch_pad_name")),
+            "launch_pad_id",
+        )
+        .join(t["cores"].select(F.col("id").alias("some_core_id"), F.col("serial_id").alias("first_core")), "some_core_id")
+    )
+
+
+def launch_rows(t: Tables) -> DataFrame:
+    """Stored launches with rocket, pad and first core by name."""
+    return _launch_names(t).select(
+        "id", "full_name", "launch_date", "launch_success", "static_fire_date", "rocket_name", "launch_pad_name", "first_core"
+    )
+
+
+def load_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return launch_rows(loaded_tables(spark, feeds_dir))
+
+
+def incremental_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The feeds delivered again on top of their own full load: the report of
+    the second load, which must accept nothing it already stored."""
+    first = loaded_store(spark, feeds_dir)
+    second = Store(spark, new_work_dir(spark, "incremental-store"))
+    LA.load_all(spark, read_feeds(spark, feeds_dir), second, stored=first, as_of=AS_OF)
+    return LA.load_report(second)
+
+
+def attach_launch_manifests(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return C.payload_launches(loaded_tables(spark, feeds_dir)).where(F.col("launch_name").isNotNull())
+
+
+def assign_surrogate_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return loaded_tables(spark, feeds_dir)["launches"].select("full_name", "ord", "id")
+
+
+def resolve_natural_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    t = loaded_tables(spark, feeds_dir)
+    feed = read_feed(spark, feeds_dir, "launch_feed").select(
+        "ord",
+        F.col("rocket.rocket_id").alias("rocket_name"),
+        F.col("launch_site.site_id").alias("launch_pad_name"),
+        F.get(F.col("rocket.first_stage.cores"), 0)["core_serial"].alias("serial_id"),
+    )
+    return (
+        feed.join(t["rockets"].select(F.col("name").alias("rocket_name"), F.col("id").alias("rocket_id")), "rocket_name", "left")
+        .join(
+            t["launch_pads"].select(F.col("name").alias("launch_pad_name"), F.col("id").alias("launch_pad_id")),
+            "launch_pad_name",
+            "left",
+        )
+        .join(t["cores"].select("serial_id", F.col("id").alias("core_id")), "serial_id", "left")
+        .select("ord", "rocket_id", "launch_pad_id", "core_id")
+    )
+
+
+def resolve_location(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    t = loaded_tables(spark, feeds_dir)
+    pads = N.flatten_landing_pads(read_feed(spark, feeds_dir, "landpad_feed")).select("ord", "lat", "lon")
+    return pads.join(t["locations"].select(F.col("id").alias("location_id"), "lat", "lon"), ["lat", "lon"], "left").select(
+        "ord", "location_id"
+    )
+
+
+def _record_calls(spark: SparkSession, feeds_dir: str, cores: int) -> DataFrame:
+    """Launch records with ``cores`` cores applied as procedure calls to the
+    reference tables of the loaded store; the new launches, core flights and
+    pad counters are written to a store of their own."""
+    t = loaded_tables(spark, feeds_dir)
+    work = Work(spark, "calls")
+    _, rows = Lo.launch_calls(read_feed(spark, feeds_dir, "launch_feed"), t, cores, work)
+    rows = work.materialize(rows, "accepted_calls")
+    out = Store(spark, new_work_dir(spark, "calls-store"))
+    launches = rows.where(F.col("pos") == 0).select(
+        F.col("ord").alias("id"), "launch_date", "launch_success", "launch_pad_id"
+    )
+    out.write("launch_pads", Lo.add_pad_counts(t["launch_pads"], Lo.counted_on_pads(launches, AS_OF)))
+    return rows
+
+
+def insert_single_core_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _record_calls(spark, feeds_dir, 1).select(
+        "full_name", "launch_date", "launch_success", "static_fire_date", "rocket_name", "launch_pad_name",
+        "core_serial", "land_intent", "land_success", "landing_pad_name",
+    )
+
+
+def insert_triple_core_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _record_calls(spark, feeds_dir, 3).select(
+        "full_name", "launch_date", "launch_success", "rocket_name", "launch_pad_name", "pos",
+        "core_serial", "land_intent", "land_success", "landing_pad_name",
+    )
+
+
+# --- payload requests --------------------------------------------------------
+
+
+def _checked_requests(spark: SparkSession, feeds_dir: str, strict: bool) -> DataFrame:
+    t = loaded_tables(spark, feeds_dir)
+    work = Work(spark, "requests")
+    requests = read_feed(spark, feeds_dir, "payload_requests")
+    decisions = work.materialize(C.decide_requests(C.resolve_requests(requests, t), t, work, strict=strict), "decided")
+    out = Store(spark, new_work_dir(spark, "requests-store"))
+    out.write("payloads", C.move_payloads(t["payloads"], C.latest_admissions(decisions)))
+    return decisions.select("ord", "outcome")
+
+
+def attach_payloads_checked(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _checked_requests(spark, feeds_dir, strict=False)
+
+
+def attach_payloads_checked_strict(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _checked_requests(spark, feeds_dir, strict=True)
+
+
+def attach_payloads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    t = loaded_tables(spark, feeds_dir)
+    requests = read_feed(spark, feeds_dir, "payload_requests")
+    out = Store(spark, new_work_dir(spark, "attach-store"))
+    moved = out.write("payloads", C.move_payloads(t["payloads"], C.latest_requests(requests, t)))
+    return C.payload_launches({**t, "payloads": moved})
+
+
+# --- changes -----------------------------------------------------------------
+
+
+def _pad_changes(spark: SparkSession, feeds_dir: str, op: str, legacy: bool = False) -> DataFrame:
+    t = loaded_tables(spark, feeds_dir)
+    changes = read_feed(spark, feeds_dir, "launch_changes")
+    out = Store(spark, new_work_dir(spark, "pads-store"))
+    pads = out.write("launch_pads", Ch.pad_counters(t["launch_pads"], changes, op, legacy=legacy))
+    return Ch.pad_counter_rows(pads)
+
+
+def pad_counters_on_insert(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _pad_changes(spark, feeds_dir, "insert")
+
+
+def pad_counters_on_delete(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _pad_changes(spark, feeds_dir, "delete")
+
+
+def pad_counters_on_update(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _pad_changes(spark, feeds_dir, "update")
+
+
+def pad_counters_legacy_update(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _pad_changes(spark, feeds_dir, "update", legacy=True)
+
+
+def delete_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    t = loaded_tables(spark, feeds_dir)
+    work = Work(spark, "delete-launches")
+    outcomes, changed = Ch.delete_launches(t, read_feed(spark, feeds_dir, "removals"), AS_OF)
+    outcomes = work.materialize(outcomes, "outcomes")
+    out = Store(spark, new_work_dir(spark, "delete-launches-store"))
+    for name in ("launches", "launch_cores", "launch_pads"):
+        out.write(name, changed[name])
+    return outcomes
+
+
+def delete_locations(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    t = loaded_tables(spark, feeds_dir)
+    work = Work(spark, "delete-locations")
+    outcomes, changed = Ch.delete_locations(t, read_feed(spark, feeds_dir, "removals"))
+    outcomes = work.materialize(outcomes, "outcomes")
+    out = Store(spark, new_work_dir(spark, "delete-locations-store"))
+    for name in ("locations", "launch_pads", "landing_pads"):
+        out.write(name, changed[name])
+    return outcomes

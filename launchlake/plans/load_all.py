@@ -11,6 +11,7 @@ records read and loaded per feed.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +40,12 @@ def load_all(
     stored: Store | None = None,
     as_of: str = AS_OF,
     work: Work | None = None,
+    include_launches: bool = True,
 ) -> Store:
     """Load the feeds into ``out``, on top of the tables in ``stored`` (an
-    empty database when None). Loading the same feeds again adds no rows."""
+    empty database when None). Loading the same feeds again adds no rows.
+    ``include_launches=False`` loads the six reference feeds only, leaving the
+    launch feed to a later (for example streaming) load."""
     work = work or Work(spark, "load")
     tables: Tables = stored.tables() if stored else {n: empty(spark, s) for n, s in TABLE_SCHEMAS.items()}
     marks = dict(stored.high_water()) if stored else {}
@@ -93,35 +97,31 @@ def load_all(
     )
     outcomes["missions"], marks = m.outcomes(), {**marks, **m.high_water}
 
-    feed = feeds["launch_feed"]
-    current = {
-        "rockets": rockets,
-        "cores": cores,
-        "launch_pads": launch_pads,
-        "landing_pads": landing_pads,
-        "launches": tables["launches"],
-    }
-    la = L.load_launches(feed, current, marks.get("launches", 0), ord_range(feed), as_of, work)
-    new_launches = work.materialize(la.rows["launches"], "new_launches")
-    out.write("launches", _union(tables["launches"], new_launches, "launches"))
-    out.write("launch_cores", _union(tables["launch_cores"], la.rows["launch_cores"], "launch_cores"))
-    out.write("launch_pads", L.add_pad_counts(launch_pads, L.counted_on_pads(new_launches, as_of)))
-    decided = work.materialize(
-        L.attach_launch_manifests(L.manifest_items(la.rows["manifests"], payloads, rockets)), "manifests"
-    )
-    out.write("payloads", L.attach(payloads, L.latest_attachment(decided.where(F.col("admitted")))))
-    refused = decided.where(F.col("first_refusal").isNotNull()).select("ord").distinct()
-    outcomes["launches"] = (
-        la.outcomes()
-        .join(refused.withColumn("_refused", F.lit(True)), "ord", "left")
-        .select("ord", F.coalesce("reason", F.when(F.col("_refused"), F.lit("manifest:refused"))).alias("reason"))
-    )
-    marks = {**marks, **la.high_water}
+    if include_launches:
+        current = {
+            "rockets": rockets,
+            "cores": cores,
+            "launch_pads": launch_pads,
+            "landing_pads": landing_pads,
+            "launches": tables["launches"],
+            "payloads": payloads,
+        }
+        step = launch_step(feeds["launch_feed"], current, marks.get("launches", 0), as_of, work)
+        out.write("launches", _union(tables["launches"], step.launches, "launches"))
+        out.write("launch_cores", _union(tables["launch_cores"], step.launch_cores, "launch_cores"))
+        out.write("launch_pads", L.add_pad_counts(launch_pads, step.counted))
+        out.write("payloads", L.attach(payloads, step.attachments))
+        outcomes["launches"] = step.outcomes
+        marks = {**marks, "launches": step.high_water}
+    else:
+        for name, df in (("launches", tables["launches"]), ("launch_cores", tables["launch_cores"]),
+                         ("launch_pads", launch_pads), ("payloads", payloads)):
+            out.write(name, df)
 
     out.write_high_water(marks)
     settled = reduce(
         DataFrame.unionByName,
-        [outcomes[name].select(F.lit(name).alias("feed"), "ord", "reason") for _, name in LOAD_ORDER],
+        [outcomes[name].select(F.lit(name).alias("feed"), "ord", "reason") for _, name in LOAD_ORDER if name in outcomes],
     )
     settled = work.materialize(settled, "outcomes")
     out.write("feed_rejects", settled.where(F.col("reason").isNotNull()), REJECTS_SCHEMA)
@@ -135,6 +135,47 @@ def load_all(
     return out
 
 
+@dataclass
+class LaunchStep:
+    """What one batch of launch records adds: launches, core flights, pad
+    counter increments, payload attachments, outcomes and the new high water."""
+
+    launches: DataFrame
+    launch_cores: DataFrame
+    counted: DataFrame
+    attachments: DataFrame
+    outcomes: DataFrame
+    high_water: int
+
+
+def launch_step(feed: DataFrame, tables: Tables, high_water: int, as_of: str, work: Work) -> LaunchStep:
+    """Load a batch of launch records against ``tables`` (rockets, cores,
+    launch_pads, landing_pads, launches and payloads as stored so far): the
+    accepted launches with their core flights, the attempts and successes they
+    add to their pads, and their manifests attached within capacity. A launch
+    whose manifest met a refusal stays stored but is not counted as loaded."""
+    la = L.load_launches(feed, tables, high_water, ord_range(feed), as_of, work)
+    launches = work.materialize(la.rows["launches"], "new_launches")
+    decided = work.materialize(
+        L.attach_launch_manifests(L.manifest_items(la.rows["manifests"], tables["payloads"], tables["rockets"])),
+        "manifests",
+    )
+    refused = decided.where(F.col("first_refusal").isNotNull()).select("ord").distinct()
+    outcomes = (
+        la.outcomes()
+        .join(refused.withColumn("_refused", F.lit(True)), "ord", "left")
+        .select("ord", F.coalesce("reason", F.when(F.col("_refused"), F.lit("manifest:refused"))).alias("reason"))
+    )
+    return LaunchStep(
+        launches=launches,
+        launch_cores=la.rows["launch_cores"],
+        counted=L.counted_on_pads(launches, as_of),
+        attachments=work.materialize(L.latest_attachment(decided.where(F.col("admitted"))), "attachments"),
+        outcomes=outcomes,
+        high_water=la.high_water["launches"],
+    )
+
+
 def feed_rejects(store: Store) -> DataFrame:
     return store.read("feed_rejects", REJECTS_SCHEMA)
 
