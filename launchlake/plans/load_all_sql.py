@@ -328,3 +328,30 @@ LEFT JOIN cores c ON c.serial_id = f.rocket.first_stage.cores[1].core_serial"""
 
 RESOLVE_LOCATION_SQL = STORED_TABLES_SQL + """
 SELECT s.ord, l.id AS location_id FROM ld_staged s LEFT JOIN locations l ON l.lat = s.lat AND l.lon = s.lon"""
+
+_CALLS = """
+, calls AS (SELECT * FROM l_valid WHERE len(cores) = {n} QUALIFY row_number() OVER (PARTITION BY left(full_name, 100) ORDER BY ord) = 1),
+call_cores AS (
+  SELECT c.ord, i.pos, lc.core.core_serial AS core_serial, c.cores[1].landing_intent AS land_intent,
+         lc.core.land_success AS land_success, lp.name AS landing_pad_name
+  FROM calls c JOIN l_cores lc USING (ord) JOIN l_core_ids i ON i.ord = lc.ord AND i.pos = lc.pos
+  LEFT JOIN landing_pads lp ON lp.id = i.landing_pad_id
+)
+"""
+
+INSERT_SINGLE_CORE_LAUNCHES_SQL = STORED_TABLES_SQL + _CALLS.format(n=1) + """
+SELECT left(c.full_name, 100) AS full_name, c.launch_date, c.launch_success, c.static_fire_date, c.rocket_name,
+       c.launch_pad_name, k.core_serial, k.land_intent, k.land_success, k.landing_pad_name
+FROM calls c JOIN call_cores k USING (ord)"""
+
+INSERT_TRIPLE_CORE_LAUNCHES_SQL = STORED_TABLES_SQL + _CALLS.format(n=3) + """
+SELECT left(c.full_name, 100) AS full_name, c.launch_date, c.launch_success, c.rocket_name, c.launch_pad_name,
+       CAST(k.pos AS INTEGER) AS pos, k.core_serial, k.land_intent, k.land_success, k.landing_pad_name
+FROM calls c JOIN call_cores k USING (ord)"""
+
+STREAM_LOAD_LAUNCHES_SQL = STORED_TABLES_SQL + """
+SELECT l.full_name, l.launch_date, l.launch_success, l.static_fire_date, a.rocket_name, a.launch_pad_name,
+       a.cores[1].core_serial AS first_core
+FROM launches l JOIN l_accepted a USING (id)"""
+
+INCREMENTAL_LOAD_SQL = STORED_TABLES_SQL + "SELECT feed, total, CAST(0 AS BIGINT) AS loaded FROM loaded"

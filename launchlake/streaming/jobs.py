@@ -58,4 +58,4 @@ def stream_load_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
     query = SL.start(read_stream(spark, feeds_dir, "launch_feed"), base, f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     tables, _ = SL.state(SL.EpochLog(spark, f"{root}/out"), base)
-    return jobs.launch_rows(tables)
+    return jobs.launch_rows(tables).drop("id")
