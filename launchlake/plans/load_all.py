@@ -12,6 +12,7 @@ records read and loaded per feed.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,96 +46,134 @@ def load_all(
     """Load the feeds into ``out``, on top of the tables in ``stored`` (an
     empty database when None). Loading the same feeds again adds no rows.
     ``include_launches=False`` loads the six reference feeds only, leaving the
-    launch feed to a later (for example streaming) load."""
+    launch feed to a later (for example streaming) load.
+
+    Rockets, cores, pads (launch pads, then landing pads) and payloads (then
+    missions) do not depend on each other, so their jobs are submitted from
+    concurrent threads; launches follow once all four are stored.
+    """
     work = work or Work(spark, "load")
     tables: Tables = stored.tables() if stored else {n: empty(spark, s) for n, s in TABLE_SCHEMAS.items()}
-    marks = dict(stored.high_water()) if stored else {}
+    marks0 = dict(stored.high_water()) if stored else {}
+
+    def rockets() -> _Branch:
+        feed = feeds["rocket_feed"]
+        r = L.load_rockets(feed, tables["rockets"], marks0.get("rockets", 0), ord_range(feed), work)
+        t = {"rockets": out.write("rockets", _union(tables["rockets"], r.rows["rockets"], "rockets"))}
+        return _Branch(t, {"rockets": r.outcomes()}, r.high_water)
+
+    def cores() -> _Branch:
+        feed = feeds["core_feed"]
+        c = L.load_cores(feed, tables["cores"], marks0.get("cores", 0), ord_range(feed), work)
+        t = {"cores": out.write("cores", _union(tables["cores"], c.rows["cores"], "cores"))}
+        return _Branch(t, {"cores": c.outcomes()}, c.high_water)
+
+    def pads() -> _Branch:
+        feed = feeds["launchpad_feed"]
+        lp = L.load_launch_pads(
+            feed, tables["locations"], tables["launch_pads"], marks0.get("locations", 0), ord_range(feed), work
+        )
+        locations = _union(tables["locations"], lp.rows["locations"], "locations")
+        launch_pads = _union(tables["launch_pads"], lp.rows["launch_pads"], "launch_pads")
+        feed = feeds["landpad_feed"]
+        ld = L.load_landing_pads(
+            feed, locations, tables["landing_pads"], lp.high_water["locations"], ord_range(feed), work
+        )
+        out.write("locations", _union(locations, ld.rows["locations"], "locations"))
+        t = {
+            "launch_pads": work.materialize(launch_pads, "launch_pads_seed"),
+            "landing_pads": out.write(
+                "landing_pads", _union(tables["landing_pads"], ld.rows["landing_pads"], "landing_pads")
+            ),
+        }
+        return _Branch(t, {"launchpads": lp.outcomes(), "landpads": ld.outcomes()}, ld.high_water)
+
+    def payloads() -> _Branch:
+        feed = feeds["payload_feed"]
+        p = L.load_payloads(
+            feed, tables["payloads"], tables["payload_customers"], marks0, ord_range(feed, "customers"), work
+        )
+        out.write(
+            "payload_customers", _union(tables["payload_customers"], p.rows["payload_customers"], "payload_customers")
+        )
+        out.write(
+            "payload_belonging", _union(tables["payload_belonging"], p.rows["payload_belonging"], "payload_belonging")
+        )
+        stored_payloads = work.materialize(_union(tables["payloads"], p.rows["payloads"], "payloads"), "payloads")
+        feed = feeds["mission_feed"]
+        m = L.load_missions(
+            feed, stored_payloads, tables["missions"], marks0.get("missions", 0), ord_range(feed), work
+        )
+        out.write("missions", _union(tables["missions"], m.rows["missions"], "missions"))
+        accepted = m.settled.where(F.col("reason").isNull()).join(m.rows["missions"].select("ord", "id"), "ord")
+        assigned = L.assign_payload_missions(stored_payloads, L.mission_assignments(accepted, stored_payloads))
+        t = {"payloads": work.materialize(assigned, "payloads_missions")}
+        return _Branch(t, {"payloads": p.outcomes(), "missions": m.outcomes()}, {**p.high_water, **m.high_water})
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        reference = [pool.submit(f) for f in (rockets, cores, pads)]
+        payload_branch = pool.submit(payloads)
+        branches = [f.result() for f in reference]
+        current: Tables = {"launches": tables["launches"]}
+        for b in branches:
+            current.update(b.tables)
+        if include_launches:
+            checked = check_launches(feeds["launch_feed"], current, marks0.get("launches", 0), as_of, work)
+        branches.append(payload_branch.result())
     outcomes: dict[str, DataFrame] = {}
+    marks = dict(marks0)
+    for b in branches:
+        current.update(b.tables)
+        outcomes.update(b.outcomes)
+        marks.update(b.high_water)
 
-    feed = feeds["rocket_feed"]
-    r = L.load_rockets(feed, tables["rockets"], marks.get("rockets", 0), ord_range(feed), work)
-    rockets = out.write("rockets", _union(tables["rockets"], r.rows["rockets"], "rockets"))
-    outcomes["rockets"], marks = r.outcomes(), {**marks, **r.high_water}
-
-    feed = feeds["core_feed"]
-    c = L.load_cores(feed, tables["cores"], marks.get("cores", 0), ord_range(feed), work)
-    cores = out.write("cores", _union(tables["cores"], c.rows["cores"], "cores"))
-    outcomes["cores"], marks = c.outcomes(), {**marks, **c.high_water}
-
-    feed = feeds["launchpad_feed"]
-    lp = L.load_launch_pads(
-        feed, tables["locations"], tables["launch_pads"], marks.get("locations", 0), ord_range(feed), work
-    )
-    locations = work.materialize(_union(tables["locations"], lp.rows["locations"], "locations"), "locations")
-    launch_pads = work.materialize(_union(tables["launch_pads"], lp.rows["launch_pads"], "launch_pads"), "pads")
-    outcomes["launchpads"], marks = lp.outcomes(), {**marks, **lp.high_water}
-
-    feed = feeds["landpad_feed"]
-    ld = L.load_landing_pads(
-        feed, locations, tables["landing_pads"], marks.get("locations", 0), ord_range(feed), work
-    )
-    out.write("locations", _union(locations, ld.rows["locations"], "locations"))
-    landing_pads = out.write("landing_pads", _union(tables["landing_pads"], ld.rows["landing_pads"], "landing_pads"))
-    outcomes["landpads"], marks = ld.outcomes(), {**marks, **ld.high_water}
-
-    feed = feeds["payload_feed"]
-    p = L.load_payloads(
-        feed, tables["payloads"], tables["payload_customers"], marks, ord_range(feed, "customers"), work
-    )
-    out.write("payload_customers", _union(tables["payload_customers"], p.rows["payload_customers"], "payload_customers"))
-    out.write("payload_belonging", _union(tables["payload_belonging"], p.rows["payload_belonging"], "payload_belonging"))
-    payloads = work.materialize(_union(tables["payloads"], p.rows["payloads"], "payloads"), "payloads")
-    outcomes["payloads"], marks = p.outcomes(), {**marks, **p.high_water}
-
-    feed = feeds["mission_feed"]
-    m = L.load_missions(feed, payloads, tables["missions"], marks.get("missions", 0), ord_range(feed), work)
-    out.write("missions", _union(tables["missions"], m.rows["missions"], "missions"))
-    accepted_missions = m.settled.where(F.col("reason").isNull()).join(
-        m.rows["missions"].select("ord", "id"), "ord"
-    )
-    payloads = work.materialize(
-        L.assign_payload_missions(payloads, L.mission_assignments(accepted_missions, payloads)), "payloads_missions"
-    )
-    outcomes["missions"], marks = m.outcomes(), {**marks, **m.high_water}
-
+    writes = []
     if include_launches:
-        current = {
-            "rockets": rockets,
-            "cores": cores,
-            "launch_pads": launch_pads,
-            "landing_pads": landing_pads,
-            "launches": tables["launches"],
-            "payloads": payloads,
-        }
-        step = launch_step(feeds["launch_feed"], current, marks.get("launches", 0), as_of, work)
-        out.write("launches", _union(tables["launches"], step.launches, "launches"))
-        out.write("launch_cores", _union(tables["launch_cores"], step.launch_cores, "launch_cores"))
-        out.write("launch_pads", L.add_pad_counts(launch_pads, step.counted))
-        out.write("payloads", L.attach(payloads, step.attachments))
+        step = attach_manifests(checked, current, work)
         outcomes["launches"] = step.outcomes
-        marks = {**marks, "launches": step.high_water}
+        marks["launches"] = step.high_water
+        writes += [
+            ("launches", _union(tables["launches"], step.launches, "launches")),
+            ("launch_cores", _union(tables["launch_cores"], step.launch_cores, "launch_cores")),
+            ("launch_pads", L.add_pad_counts(current["launch_pads"], step.counted)),
+            ("payloads", L.attach(current["payloads"], step.attachments)),
+        ]
     else:
-        for name, df in (("launches", tables["launches"]), ("launch_cores", tables["launch_cores"]),
-                         ("launch_pads", launch_pads), ("payloads", payloads)):
-            out.write(name, df)
-
-    out.write_high_water(marks)
+        writes += [
+            ("launches", tables["launches"]),
+            ("launch_cores", tables["launch_cores"]),
+            ("launch_pads", current["launch_pads"]),
+            ("payloads", current["payloads"]),
+        ]
     settled = reduce(
         DataFrame.unionByName,
         [outcomes[name].select(F.lit(name).alias("feed"), "ord", "reason") for _, name in LOAD_ORDER if name in outcomes],
     )
-    settled = work.materialize(settled, "outcomes")
-    out.write("feed_rejects", settled.where(F.col("reason").isNotNull()), REJECTS_SCHEMA)
-    out.write(
-        "load_report",
-        settled.groupBy("feed").agg(
-            F.count("*").alias("total"), F.count_if(F.col("reason").isNull()).alias("loaded")
-        ),
-        LOAD_REPORT_SCHEMA,
+    report = settled.groupBy("feed").agg(
+        F.count("*").alias("total"), F.count_if(F.col("reason").isNull()).alias("loaded")
     )
+    tasks = [lambda n=n, df=df: out.write(n, df) for n, df in writes]
+    tasks.append(lambda: out.write("feed_rejects", settled.where(F.col("reason").isNotNull()), REJECTS_SCHEMA))
+    tasks.append(lambda: out.write("load_report", report, LOAD_REPORT_SCHEMA))
+    _concurrently(tasks)
+    out.write_high_water(marks)
     return out
 
 
+@dataclass
+class _Branch:
+    tables: Tables
+    outcomes: dict[str, DataFrame]
+    high_water: dict[str, int]
+
+
+def _concurrently(tasks: list) -> list:
+    """Run independent Spark jobs from concurrent driver threads; the cluster
+    schedules their tasks side by side instead of one job after another."""
+    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 @dataclass
 class LaunchStep:
     """What one batch of launch records adds: launches, core flights, pad
@@ -154,8 +193,21 @@ def launch_step(feed: DataFrame, tables: Tables, high_water: int, as_of: str, wo
     accepted launches with their core flights, the attempts and successes they
     add to their pads, and their manifests attached within capacity. A launch
     whose manifest met a refusal stays stored but is not counted as loaded."""
+    return attach_manifests(check_launches(feed, tables, high_water, as_of, work), tables, work)
+
+
+def check_launches(feed: DataFrame, tables: Tables, high_water: int, as_of: str, work: Work) -> L.Loaded:
+    """Validation, first wins and ids of launch records; needs rockets, cores,
+    launch pads, landing pads and stored launches but not payloads."""
     la = L.load_launches(feed, tables, high_water, ord_range(feed), as_of, work)
-    launches = work.materialize(la.rows["launches"], "new_launches")
+    la.rows["launches"] = work.materialize(la.rows["launches"], "new_launches")
+    la.rows["counted"] = L.counted_on_pads(la.rows["launches"], as_of)
+    return la
+
+
+def attach_manifests(la: L.Loaded, tables: Tables, work: Work) -> LaunchStep:
+    """Manifests of the checked launches attached within capacity."""
+    launches = la.rows["launches"]
     decided = work.materialize(
         L.attach_launch_manifests(L.manifest_items(la.rows["manifests"], tables["payloads"], tables["rockets"])),
         "manifests",
@@ -169,7 +221,7 @@ def launch_step(feed: DataFrame, tables: Tables, high_water: int, as_of: str, wo
     return LaunchStep(
         launches=launches,
         launch_cores=la.rows["launch_cores"],
-        counted=L.counted_on_pads(launches, as_of),
+        counted=la.rows["counted"],
         attachments=work.materialize(L.latest_attachment(decided.where(F.col("admitted"))), "attachments"),
         outcomes=outcomes,
         high_water=la.high_water["launches"],

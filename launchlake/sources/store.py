@@ -90,11 +90,9 @@ class Work:
     def __init__(self, spark: SparkSession, purpose: str, root: str | None = None):
         self.spark = spark
         self.root = root or new_work_dir(spark, purpose)
-        self._n = 0
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` under the work folder and read it back, cutting its lineage."""
-        self._n += 1
-        path = f"{self.root}/{self._n:03d}-{name}"
+        path = f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
