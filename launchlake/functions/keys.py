@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -68,3 +68,26 @@ def ord_range(feed: DataFrame, list_col: str | None = None) -> OrdRange:
 
 def with_ids(df: DataFrame, offset: int, name: str = "id") -> DataFrame:
     return df.withColumn(name, (F.lit(offset) + F.col("ord")).cast("bigint"))
+
+
+def number_within(df: DataFrame, group: str, order: list[str], name: str = "seq") -> DataFrame:
+    """``row_number()`` per ``group`` in ``order``, without putting a group
+    into one task.
+
+    Rows are range-partitioned on (group, *order), so the partition
+    boundaries split a group that holds a large share of all rows across
+    several tasks. Each task numbers its rows locally; per (partition, group)
+    counts give every slice its offset, a running sum over the few partitions
+    a group spans. The result equals a window ``row_number`` over the group.
+    """
+    ranged = df.repartitionByRange(group, *order).withColumn("_part", F.spark_partition_id())
+    local = Window.partitionBy("_part", group).orderBy(*order)
+    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    slices = ranged.groupBy("_part", group).agg(F.count("*").alias("_rows"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select("_part", group, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    return (
+        numbered.join(offsets, ["_part", group])
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .drop("_part", "_local", "_offset")
+    )

@@ -168,64 +168,79 @@ def audit_enums(s: Staged) -> DataFrame:
     )
 
 
-def _duplicates(df: DataFrame, table: str, rule: str, value: Column) -> DataFrame:
+def audit_unique_keys(s: Staged) -> DataFrame:
+    """All natural keys in one grouping: (table, rule, value) is the key, so
+    a single shuffle with map-side partial counts serves every table."""
+    frames = _frames(s)
+    values = [
+        frames[t][0].select(F.lit(t).alias("table_name"), F.lit(f"unique:{c}").alias("rule"), F.col(c).alias("row_key"))
+        for t, c in UNIQUE.items()
+    ] + [
+        s.launch_cores.select(
+            F.lit("launch_cores").alias("table_name"),
+            F.lit("unique:serial_id").alias("rule"),
+            F.when(F.col("serial_id").isNotNull(), F.concat_ws(":", F.col("ord").cast("string"), "serial_id")).alias(
+                "row_key"
+            ),
+        ),
+        s.payload_customers.select(
+            F.lit("payload_belonging").alias("table_name"),
+            F.lit("unique:customer").alias("rule"),
+            F.when(F.col("name").isNotNull(), F.concat_ws(":", F.col("ord").cast("string"), "name")).alias("row_key"),
+        ),
+    ]
     return (
-        df.select(value.alias("row_key"))
+        _union(values)
         .where(F.col("row_key").isNotNull())
-        .groupBy("row_key")
+        .groupBy("table_name", "rule", "row_key")
         .count()
         .where(F.col("count") > 1)
-        .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "row_key")
+        .drop("count")
     )
 
 
-def audit_unique_keys(s: Staged) -> DataFrame:
-    frames = _frames(s)
-    per_table = [
-        _duplicates(frames[t][0], t, f"unique:{c}", F.col(c)) for t, c in UNIQUE.items()
-    ]
-    within_launch = _duplicates(
-        s.launch_cores.where(F.col("serial_id").isNotNull()),
-        "launch_cores",
-        "unique:serial_id",
-        F.concat_ws(":", F.col("ord").cast("string"), F.col("serial_id")),
-    )
-    within_payload = _duplicates(
-        s.payload_customers.where(F.col("name").isNotNull()),
-        "payload_belonging",
-        "unique:customer",
-        F.concat_ws(":", F.col("ord").cast("string"), F.col("name")),
-    )
-    return _union(per_table + [within_launch, within_payload])
-
-
-def _dangling(child: DataFrame, table: str, column: str, key: Column, parent: DataFrame, parent_col: str) -> DataFrame:
-    parents = parent.select(F.col(parent_col).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return (
-        child.where(F.col(column).isNotNull())
-        .join(parents, column, "left_anti")
-        .select(F.lit(table).alias("table_name"), F.lit(f"fk:{column}").alias("rule"), key.alias("row_key"))
-    )
+# Foreign keys: (child table, referencing column, parent table, parent key).
+REFERENCES = [
+    ("launches", "rocket_name", "rockets", "name"),
+    ("launches", "launch_pad_name", "launch_pads", "name"),
+    ("launch_cores", "serial_id", "cores", "serial_id"),
+    ("launch_cores", "landing_pad_name", "landing_pads", "name"),
+    ("launch_payloads", "payload_name", "payloads", "name"),
+    ("missions", "payload_name", "payloads", "name"),
+]
 
 
 def audit_foreign_keys(s: Staged) -> DataFrame:
-    return _union(
+    """Every reference checked in one anti-join against all parent keys,
+    keyed by (parent table, value)."""
+    frames = _frames(s)
+    children = {
+        "launches": (s.launches, record_key()),
+        "launch_cores": (s.launch_cores, element_key()),
+        "launch_payloads": (s.launch_payloads, element_key()),
+        "missions": (s.mission_payloads.where(F.col("pos").isNotNull()), element_key()),
+    }
+    refs = _union(
         [
-            _dangling(s.launches, "launches", "rocket_name", record_key(), s.rockets, "name"),
-            _dangling(s.launches, "launches", "launch_pad_name", record_key(), s.launch_pads, "name"),
-            _dangling(s.launch_cores, "launch_cores", "serial_id", element_key(), s.cores, "serial_id"),
-            _dangling(s.launch_cores, "launch_cores", "landing_pad_name", element_key(), s.landing_pads, "name"),
-            _dangling(s.launch_payloads, "launch_payloads", "payload_name", element_key(), s.payloads, "name"),
-            _dangling(
-                s.mission_payloads.where(F.col("pos").isNotNull()),
-                "missions",
-                "payload_name",
-                element_key(),
-                s.payloads,
-                "name",
-            ),
+            children[t][0]
+            .where(F.col(c).isNotNull())
+            .select(
+                F.lit(t).alias("table_name"),
+                F.lit(f"fk:{c}").alias("rule"),
+                children[t][1].alias("row_key"),
+                F.lit(parent).alias("parent"),
+                F.col(c).alias("value"),
+            )
+            for t, c, parent, _ in REFERENCES
         ]
     )
+    parents = _union(
+        [
+            frames[parent][0].select(F.lit(parent).alias("parent"), F.col(key).alias("value"))
+            for parent, key in sorted({(p, k) for _, _, p, k in REFERENCES})
+        ]
+    ).where(F.col("value").isNotNull())
+    return refs.join(parents, ["parent", "value"], "left_anti").select("table_name", "rule", "row_key")
 
 
 def audit_mandatory_children(s: Staged) -> DataFrame:
@@ -289,6 +304,32 @@ def audit_launch_dates(s: Staged) -> DataFrame:
     )
 
 
+def _row_level_rules(s: Staged) -> dict[str, list[tuple[str, Column]]]:
+    """Every row-level rule of every audit, per staged table."""
+    rules: dict[str, list[tuple[str, Column]]] = {}
+    for t, cols in REQUIRED.items():
+        rules.setdefault(t, []).extend((f"required:{c}", F.col(c).isNull()) for c in cols)
+    for t, limits in LENGTHS.items():
+        rules.setdefault(t, []).extend(
+            (f"length:{c}", F.coalesce(F.length(F.rtrim(c)) > n, F.lit(False))) for c, n in limits.items()
+        )
+    for t in ("cores", "launch_pads", "landing_pads"):
+        rules[t].append(("enum:status", F.col("status").isNotNull() & ~F.col("status").isin(*STATUSES)))
+    rules["landing_pads"].append(
+        ("enum:landing_type", F.col("landing_type").isNotNull() & ~F.col("landing_type").isin(*LANDING_TYPES))
+    )
+    rules["launch_pads"].append(
+        ("check:counters", F.coalesce(F.col("successful_launches") > F.col("attempted_launches"), F.lit(False)))
+    )
+    rules["landing_pads"].append(
+        ("check:counters", F.coalesce(F.col("successful_landings") > F.col("attempted_landings"), F.lit(False)))
+    )
+    rules["launches"].append(
+        ("check:static_fire", F.coalesce(F.col("static_fire_date") >= F.col("launch_date"), F.lit(False)))
+    )
+    return rules
+
+
 AUDITS = {
     "audit_required": audit_required,
     "audit_lengths": audit_lengths,
@@ -302,8 +343,11 @@ AUDITS = {
 
 
 def all_violations(s: Staged) -> DataFrame:
-    """The detailed rows of every audit."""
-    return _union([fn(s) for fn in AUDITS.values()])
+    """The detailed rows of every audit. Row-level rules of all audits run in
+    one pass per staged table; keys, references and children follow."""
+    frames = _frames(s)
+    row_level = [_row_rules(frames[t][0], t, frames[t][1], rules) for t, rules in _row_level_rules(s).items()]
+    return _union(row_level + [audit_unique_keys(s), audit_foreign_keys(s), audit_mandatory_children(s)])
 
 
 def summarize(violations: DataFrame) -> DataFrame:

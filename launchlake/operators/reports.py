@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchlake.functions.columns import round_even, shift_days, ts_literal
+from launchlake.functions.keys import number_within
 from launchlake.sources.store import Tables
 
 
@@ -257,8 +258,7 @@ def _core_flights(t: Tables) -> DataFrame:
             "launch_id",
         )
     )
-    order = Window.partitionBy("id").orderBy("launch_date", "launch_id")
-    return flights.withColumn("seq", F.row_number().over(order).cast("int"))
+    return number_within(flights, "id", ["launch_date", "launch_id"])
 
 
 def core_flights(t: Tables) -> DataFrame:

@@ -90,3 +90,27 @@ def test_fold_matches_sequential_model(spark, seed, strict):
     decided = C.decide_requests(C.resolve_requests(req, t), t, Work(spark, "test"), strict=strict, chunk=16)
     got = {r["ord"]: r["outcome"] for r in decided.collect()}
     assert got == sequential(requests, launches, payloads, strict)
+
+
+def test_numbering_splits_a_hot_group_exactly(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from launchlake.functions.keys import number_within
+
+    # One group holds most rows, with ties on the first order column.
+    rows = [(0 if i % 4 else i % 7, i % 13, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g int, d int, id int").repartition(8)
+    got = number_within(df, "g", ["d", "id"]).select("g", "id", "seq")
+    want = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("d", "id")).cast("int")).select(
+        "g", "id", "seq"
+    )
+    assert sorted(got.collect()) == sorted(want.collect())
+    # The range step spreads the hot group over several tasks (small test data
+    # would otherwise be coalesced into one partition).
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranged = df.repartitionByRange("g", "d", "id").where(F.col("g") == 0)
+        assert ranged.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
