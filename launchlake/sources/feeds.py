@@ -51,15 +51,14 @@ def read_json_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     )
     parsed = records.join(offsets, "file").select(
         (F.col("offset") + F.col("pos")).cast("bigint").alias("ord"),
-        F.from_json("record", record_schema).alias("r"),
-        "record",
+        F.from_json(
+            "record",
+            f"{record_schema}, _corrupt string",
+            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
+        ).alias("r"),
     )
     fields = [F.col(f"r.{c.strip().split(' ')[0]}") for c in _split_top_level(record_schema)]
-    return parsed.select(
-        "ord",
-        *fields,
-        F.when(F.col("r").isNull(), F.col("record")).alias("_corrupt"),
-    )
+    return parsed.select("ord", *fields, F.col("r._corrupt").alias("_corrupt"))
 
 
 def _split_top_level(ddl: str) -> list[str]:
