@@ -75,3 +75,26 @@ def shift_days(value: str | datetime, days: int) -> str:
 def first_failure(checks: list[tuple[str, Column]]) -> Column:
     """Reason of the first failing check, null when every check passes."""
     return F.coalesce(*[F.when(cond, F.lit(reason)) for reason, cond in checks])
+
+
+def within_dates(
+    df, column: str, after: str | None = None, before: str | None = None, inclusive_after: bool = False
+):
+    """Rows of ``df`` with ``column`` later than ``after`` (or at it when
+    ``inclusive_after``) and strictly earlier than ``before``. When the table
+    is stored partitioned by the year of that column, the matching year
+    predicate is added so that whole partitions are pruned."""
+    from launchlake.schemas import PARTITIONED
+
+    cond = F.lit(True)
+    year_col = next((p for p, d in PARTITIONED.values() if d == column and p in df.columns), None)
+    if after is not None:
+        lit = ts_literal(after)
+        cond = cond & ((F.col(column) >= lit) if inclusive_after else (F.col(column) > lit))
+        if year_col:
+            cond = cond & (F.col(year_col) >= datetime.fromisoformat(after).year)
+    if before is not None:
+        cond = cond & (F.col(column) < ts_literal(before))
+        if year_col:
+            cond = cond & (F.col(year_col) <= datetime.fromisoformat(before).year)
+    return df.where(cond)

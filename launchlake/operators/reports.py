@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchlake.functions.columns import round_even, shift_days, ts_literal
+from launchlake.functions.columns import round_even, shift_days, within_dates
 from launchlake.functions.keys import number_within
 from launchlake.sources.store import Tables
 
@@ -186,7 +186,7 @@ def launch_capacity(t: Tables) -> DataFrame:
 
 def recent_launches(t: Tables, as_of: str, days: int = 60) -> DataFrame:
     """Launches later than ``as_of`` minus ``days``, with no upper bound."""
-    return t["launches"].where(F.col("launch_date") > ts_literal(shift_days(as_of, -days))).select("full_name")
+    return within_dates(t["launches"], "launch_date", after=shift_days(as_of, -days)).select("full_name")
 
 
 def _ranked(rows: DataFrame, k: int, *order) -> DataFrame:
@@ -197,12 +197,14 @@ def _ranked(rows: DataFrame, k: int, *order) -> DataFrame:
 
 
 def latest_launches(t: Tables, as_of: str, k: int = 10) -> DataFrame:
-    rows = t["launches"].where(F.col("launch_date") < ts_literal(as_of)).select("id", "full_name", "launch_date")
+    rows = within_dates(t["launches"], "launch_date", before=as_of).select("id", "full_name", "launch_date")
     return _ranked(rows, k, F.col("launch_date").desc(), F.col("id")).select("rank", "full_name", "launch_date")
 
 
 def upcoming_launches(t: Tables, as_of: str, k: int = 10) -> DataFrame:
-    rows = t["launches"].where(F.col("launch_date") >= ts_literal(as_of)).select("id", "full_name", "launch_date")
+    rows = within_dates(t["launches"], "launch_date", after=as_of, inclusive_after=True).select(
+        "id", "full_name", "launch_date"
+    )
     return _ranked(rows, k, F.col("launch_date"), F.col("id")).select("rank", "full_name", "launch_date")
 
 
@@ -311,10 +313,9 @@ def launch_overview(t: Tables) -> DataFrame:
 def pad_counter_reconciliation(t: Tables, launchpad_feed: DataFrame, as_of: str) -> DataFrame:
     """Feed counters, counted stored launches and stored counters per launch
     pad; stored = feed + counted when the pad counters are consistent."""
-    counts = (F.col("launch_date") < ts_literal(as_of)) & F.col("launch_success").isNotNull()
     counted = (
-        t["launches"]
-        .where(counts)
+        within_dates(t["launches"], "launch_date", before=as_of)
+        .where(F.col("launch_success").isNotNull())
         .groupBy(F.col("launch_pad_id").alias("id"))
         .agg(F.count("*").alias("counted_attempted"), F.count_if("launch_success").alias("counted_successful"))
     )

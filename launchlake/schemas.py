@@ -90,6 +90,11 @@ TABLE_SCHEMAS: dict[str, str] = {
 
 STORED_TABLES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
 
+# Stored tables written in partitions: table -> (partition column, the date
+# column it is the year of). Launches are partitioned by launch year, so date
+# filters prune whole year folders before any row group is read.
+PARTITIONED: dict[str, tuple[str, str]] = {"launches": ("launch_year", "launch_date")}
+
 # Side tables kept beside the stored tables by a load.
 HIGH_WATER_SCHEMA = "table_name string, high_water bigint"
 REJECTS_SCHEMA = "feed string, ord bigint, reason string"

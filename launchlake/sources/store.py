@@ -14,7 +14,9 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from launchlake.schemas import HIGH_WATER_SCHEMA, TABLE_SCHEMAS
+from pyspark.sql import functions as F
+
+from launchlake.schemas import HIGH_WATER_SCHEMA, PARTITIONED, TABLE_SCHEMAS
 
 Tables = dict[str, DataFrame]
 
@@ -47,8 +49,11 @@ class Store:
         return f"{self.root}/{name}"
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """A stored table; an empty table of the declared schema when absent."""
+        """A stored table; an empty table of the declared schema when absent.
+        Partitioned tables carry their partition column too."""
         schema = schema or TABLE_SCHEMAS[name]
+        if name in PARTITIONED:
+            schema = f"{schema}, {PARTITIONED[name][0]} int"
         try:
             return self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException:
@@ -60,7 +65,11 @@ class Store:
         if schema is not None:
             cols = [c.strip().split(" ")[0] for c in _columns(schema)]
             df = df.select(*cols)
-        df.write.mode("errorifexists").parquet(self.path(name))
+        writer = df.write.mode("errorifexists")
+        if name in PARTITIONED:
+            part, date = PARTITIONED[name]
+            writer = df.withColumn(part, F.year(date)).write.mode("errorifexists").partitionBy(part)
+        writer.parquet(self.path(name))
         return self.read(name, schema) if schema else self.spark.read.parquet(self.path(name))
 
     def tables(self) -> Tables:

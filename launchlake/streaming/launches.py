@@ -37,7 +37,10 @@ def state(log: EpochLog, base: Store, before: int | None = None) -> tuple[Tables
     def appended(name: str, schema: str) -> DataFrame:
         return log.read(name, schema, commits)
 
-    t["launches"] = t["launches"].unionByName(appended("launches", TABLE_SCHEMAS["launches"]).drop("epoch", "attempt"))
+    launch_cols = [c.strip().split(" ")[0] for c in TABLE_SCHEMAS["launches"].split(",")]
+    t["launches"] = t["launches"].select(*launch_cols).unionByName(
+        appended("launches", TABLE_SCHEMAS["launches"]).select(*launch_cols)
+    )
     t["launch_cores"] = t["launch_cores"].unionByName(
         appended("launch_cores", TABLE_SCHEMAS["launch_cores"]).drop("epoch", "attempt")
     )

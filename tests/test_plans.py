@@ -31,6 +31,8 @@ def test_no_python_or_cartesian_operators(spark, capsys, name):
 def test_date_filter_reaches_the_scan(spark, capsys):
     plan = plan_of(jobs.recent_launches(spark, feeds_dir("sf0.001")), capsys)
     assert "PushedFilters: [IsNotNull(launch_date), GreaterThan(launch_date," in plan
+    # Stored launches are partitioned by year; the year predicate prunes folders.
+    assert "PartitionFilters: [isnotnull(launch_year" in plan and "(launch_year" in plan
 
 
 def test_reports_read_only_the_columns_they_use(spark, capsys):
