@@ -105,3 +105,25 @@ class Work:
         path = f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+
+def coerce_rows(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Rows coerced to a stored table's declared types with ``try_cast``.
+    A row is refused when a non-null value does not convert; returns
+    (coerced rows, refused rows with the failing column in ``reason``)."""
+    cols = [c.strip().split(" ", 1) for c in _columns(TABLE_SCHEMAS[name])]
+    casts = {c: F.col(c).try_cast(t) if c in rows.columns else F.lit(None).cast(t) for c, t in cols}
+    failures = [
+        F.when(F.col(c).isNotNull() & casts[c].isNull(), F.lit(f"type:{c}")) for c, _ in cols if c in rows.columns
+    ]
+    checked = rows.withColumn("reason", F.coalesce(*failures) if failures else F.lit(None).cast("string"))
+    coerced = checked.where(F.col("reason").isNull()).select(*[casts[c].alias(c) for c, _ in cols])
+    return coerced, checked.where(F.col("reason").isNotNull())
+
+
+def append_rows(stored: Store, name: str, rows: DataFrame, out: Store) -> tuple[DataFrame, DataFrame]:
+    """Store ``stored``'s table plus the coerced ``rows`` in ``out``; returns
+    (the new table, the refused rows)."""
+    coerced, refused = coerce_rows(rows, name)
+    table = out.write(name, stored.read(name).select(*coerced.columns).unionByName(coerced))
+    return table, refused

@@ -115,3 +115,20 @@ def test_results_do_not_depend_on_partitioning(spark, scratch):
                  "payload_belonging", "missions", "launches", "launch_cores"):
         assert rows_of_spark(store.read(name)) == rows_of_spark(reference.read(name)), name
     assert rows_of_spark(LA.feed_rejects(store)) == rows_of_spark(LA.feed_rejects(reference))
+
+
+def test_appended_rows_are_coerced_or_refused(spark, scratch):
+    from launchlake.sources.store import append_rows
+
+    stored = Store(spark, f"{scratch}/before")
+    stored.write("cores", spark.createDataFrame([(1, "B1", "active", None, 0, 0)], "id bigint, serial_id string, "
+                 "status string, original_launch timestamp_ntz, reuse_count int, ord bigint"))
+    # Made-up incoming rows as text: one converts, one has a count that is not a number.
+    rows = spark.createDataFrame(
+        [("2", "B2", "retired", "2019-03-01 12:00:00", "3", "1"), ("3", "B3", "active", None, "many", "2")],
+        "id string, serial_id string, status string, original_launch string, reuse_count string, ord string",
+    )
+    table, refused = append_rows(stored, "cores", rows, Store(spark, f"{scratch}/after"))
+    assert sorted(r["serial_id"] for r in table.collect()) == ["B1", "B2"]
+    assert [(r["serial_id"], r["reason"]) for r in refused.collect()] == [("B3", "type:reuse_count")]
+    assert table.schema["reuse_count"].dataType.simpleString() == "int"
