@@ -367,3 +367,37 @@ def core_reuse_reconciliation(t: Tables) -> DataFrame:
         derived.alias("derived_reuse"),
         (F.col("reuse_count") == derived).alias("matches"),
     )
+
+
+def core_turnaround(t: Tables) -> DataFrame:
+    """Each core flight after a core's first, with the days since that core's
+    previous flight. Flights are numbered per core without a hot-core task,
+    and each is paired with its predecessor by an equi-join on (core, number)."""
+    flights = _core_flights(t).select("id", "serial_id", "seq", "launch_name", "launch_date")
+    previous = flights.select(
+        "id",
+        (F.col("seq") + 1).alias("seq"),
+        F.col("launch_name").alias("previous_launch_name"),
+        F.col("launch_date").alias("previous_launch_date"),
+    )
+    return flights.join(previous, ["id", "seq"]).select(
+        "serial_id",
+        "seq",
+        "launch_name",
+        "previous_launch_name",
+        F.datediff(F.to_date("launch_date"), F.to_date("previous_launch_date")).cast("bigint").alias("days"),
+    )
+
+
+def pad_outcomes_by_year(t: Tables, as_of: str) -> DataFrame:
+    """Attempts and successes per launch pad and year, counted from stored
+    launches as the pad counters count them (dated before ``as_of``, known
+    outcome); grouped on the launch-year partition column."""
+    launches = within_dates(t["launches"], "launch_date", before=as_of).where(F.col("launch_success").isNotNull())
+    year = F.col("launch_year") if "launch_year" in launches.columns else F.year("launch_date")
+    per_year = launches.groupBy(F.col("launch_pad_id").alias("id"), year.alias("year")).agg(
+        F.count("*").alias("attempts"), F.count_if("launch_success").alias("successes")
+    )
+    return per_year.join(t["launch_pads"].select("id", "name"), "id").select(
+        "name", F.col("year").cast("int").alias("year"), "attempts", "successes"
+    )

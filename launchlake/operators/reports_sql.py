@@ -150,3 +150,16 @@ SELECT c.serial_id, c.reuse_count, CAST(coalesce(f.n, 0) AS BIGINT) AS flights,
        CAST(greatest(coalesce(f.n, 0) - 1, 0) AS BIGINT) AS derived_reuse,
        c.reuse_count = greatest(coalesce(f.n, 0) - 1, 0) AS matches
 FROM cores c LEFT JOIN flights f ON f.core_id = c.id"""
+
+CORE_TURNAROUND_SQL = S + f"""
+, flights AS ({_FLIGHTS.replace("SELECT c.serial_id,", "SELECT c.id AS core_id, c.serial_id,")})
+SELECT f.serial_id, f.seq, f.launch_name, p.launch_name AS previous_launch_name,
+       CAST(date_diff('day', CAST(p.launch_date AS DATE), CAST(f.launch_date AS DATE)) AS BIGINT) AS days
+FROM flights f JOIN flights p ON p.core_id = f.core_id AND p.seq = f.seq - 1"""
+
+PAD_OUTCOMES_BY_YEAR_SQL = S + f"""
+SELECT p.name, CAST(year(l.launch_date) AS INTEGER) AS year, count(*) AS attempts,
+       count(*) FILTER (WHERE l.launch_success) AS successes
+FROM launches l JOIN launch_pads p ON p.id = l.launch_pad_id
+WHERE l.launch_date < {AS_OF_SQL} AND l.launch_success IS NOT NULL
+GROUP BY p.name, year(l.launch_date)"""

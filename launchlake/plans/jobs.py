@@ -527,3 +527,11 @@ def delete_locations(spark: SparkSession, feeds_dir: str) -> DataFrame:
     for name in ("locations", "launch_pads", "landing_pads"):
         out.write(name, changed[name])
     return outcomes
+
+
+def core_turnaround(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return R.core_turnaround(loaded_tables(spark, feeds_dir))
+
+
+def pad_outcomes_by_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return R.pad_outcomes_by_year(loaded_tables(spark, feeds_dir), AS_OF)

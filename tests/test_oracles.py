@@ -90,6 +90,8 @@ CHECKED = {
     "pad_counter_reconciliation": (jobs.pad_counter_reconciliation, reports_sql.PAD_COUNTER_RECONCILIATION_SQL),
     "landing_pad_counters": (jobs.landing_pad_counters, reports_sql.LANDING_PAD_COUNTERS_SQL),
     "core_reuse_reconciliation": (jobs.core_reuse_reconciliation, reports_sql.CORE_REUSE_RECONCILIATION_SQL),
+    "core_turnaround": (jobs.core_turnaround, reports_sql.CORE_TURNAROUND_SQL),
+    "pad_outcomes_by_year": (jobs.pad_outcomes_by_year, reports_sql.PAD_OUTCOMES_BY_YEAR_SQL),
 }
 
 # The odd tables carry nulls, repeated rows and repeated keys; the queries
