@@ -423,7 +423,7 @@ def resolve_location(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def _record_calls(spark: SparkSession, feeds_dir: str, cores: int) -> DataFrame:
     """Launch records with ``cores`` cores applied as procedure calls to the
-    reference tables of the loaded store; the new launches, core flights and
+    rockets, pads and cores of the loaded store; the new launches, core flights and
     pad counters are written to a store of their own."""
     t = loaded_tables(spark, feeds_dir)
     work = Work(spark, "calls")

@@ -45,7 +45,7 @@ def load_all(
 ) -> Store:
     """Load the feeds into ``out``, on top of the tables in ``stored`` (an
     empty database when None). Loading the same feeds again adds no rows.
-    ``include_launches=False`` loads the six reference feeds only, leaving the
+    ``include_launches=False`` loads the six feeds other than launches, leaving the
     launch feed to a later (for example streaming) load.
 
     Rockets, cores, pads (launch pads, then landing pads) and payloads (then
@@ -111,9 +111,9 @@ def load_all(
         return _Branch(t, {"payloads": p.outcomes(), "missions": m.outcomes()}, {**p.high_water, **m.high_water})
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        reference = [pool.submit(f) for f in (rockets, cores, pads)]
+        lookups = [pool.submit(f) for f in (rockets, cores, pads)]
         payload_branch = pool.submit(payloads)
-        branches = [f.result() for f in reference]
+        branches = [f.result() for f in lookups]
         current: Tables = {"launches": tables["launches"]}
         for b in branches:
             current.update(b.tables)

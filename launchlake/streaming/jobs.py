@@ -6,7 +6,6 @@ what is available, with their checkpoints and outputs under
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from launchlake import AS_OF
 from launchlake.plans import jobs
@@ -39,21 +38,21 @@ def stream_pad_counters(spark: SparkSession, feeds_dir: str) -> DataFrame:
     )
 
 
-_reference_stores: dict[tuple[str, str], Store] = {}
+_base_stores: dict[tuple[str, str], Store] = {}
 
 
-def reference_store(spark: SparkSession, feeds_dir: str) -> Store:
-    """The six reference feeds loaded in batch, once per application."""
+def base_store(spark: SparkSession, feeds_dir: str) -> Store:
+    """The six feeds other than launches loaded in batch, once per application."""
     key = (spark.sparkContext.applicationId, feeds_dir)
-    if key not in _reference_stores:
-        store = Store(spark, new_work_dir(spark, "reference-store"))
+    if key not in _base_stores:
+        store = Store(spark, new_work_dir(spark, "base-store"))
         load_all(spark, read_feeds(spark, feeds_dir), store, as_of=AS_OF, include_launches=False)
-        _reference_stores[key] = store
-    return _reference_stores[key]
+        _base_stores[key] = store
+    return _base_stores[key]
 
 
 def stream_load_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    base = reference_store(spark, feeds_dir)
+    base = base_store(spark, feeds_dir)
     root = new_work_dir(spark, "stream-launches")
     query = SL.start(read_stream(spark, feeds_dir, "launch_feed"), base, f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()

@@ -1,6 +1,6 @@
 """Launch records loaded as they arrive on a stream.
 
-The six reference feeds are loaded first in batch. Each micro-batch of the
+The six feeds other than launches are loaded first in batch. Each micro-batch of the
 launch feed then runs the same launch step as the batch load against the
 state committed so far: stored launches (so a name loaded in an earlier
 micro-batch rejects later records with that name), the pad counters and the
@@ -13,7 +13,7 @@ record of a name always wins, whatever the micro-batch boundaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 

@@ -45,6 +45,7 @@ def sequential(requests, launches, payloads, strict):
 
 
 def make_case(seed: int):
+    """Made-up launches, payloads and requests for the test."""
     rnd = random.Random(seed)
     launches = [{"id": i, "full_name": f"L{i}", "rocket_id": i % 3} for i in range(1, 7)]
     rockets = [{"id": r, "leo": leo} for r, leo in enumerate([100.0, 100.5, 250.0])]

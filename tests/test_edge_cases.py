@@ -23,6 +23,7 @@ AS_OF = "2027-01-01 00:00:00"
 @pytest.fixture(scope="module")
 def scenario(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("feeds"))
+    # Made-up feeds for the test: every name, coordinate and date is invented.
     f.write_feeds(
         spark,
         folder,

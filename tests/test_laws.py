@@ -110,11 +110,11 @@ def test_results_do_not_depend_on_partitioning(spark, scratch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    reference = jobs.loaded_store(spark, source)
+    expected = jobs.loaded_store(spark, source)
     for name in ("rockets", "cores", "locations", "launch_pads", "landing_pads", "payload_customers", "payloads",
                  "payload_belonging", "missions", "launches", "launch_cores"):
-        assert rows_of_spark(store.read(name)) == rows_of_spark(reference.read(name)), name
-    assert rows_of_spark(LA.feed_rejects(store)) == rows_of_spark(LA.feed_rejects(reference))
+        assert rows_of_spark(store.read(name)) == rows_of_spark(expected.read(name)), name
+    assert rows_of_spark(LA.feed_rejects(store)) == rows_of_spark(LA.feed_rejects(expected))
 
 
 def test_appended_rows_are_coerced_or_refused(spark, scratch):

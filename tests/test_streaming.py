@@ -54,7 +54,7 @@ def test_pad_counter_stream_survives_restart_and_replay(spark, scratch):
 
 def test_launch_stream_matches_batch_load(spark, scratch):
     source = feeds_dir("sf0.001")
-    base = stream_jobs.reference_store(spark, source)
+    base = stream_jobs.base_store(spark, source)
     feed = read_feed(spark, source, "launch_feed")
     landing, out, checkpoint = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint"
     o = F.col("ord")
