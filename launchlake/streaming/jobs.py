@@ -5,6 +5,8 @@ what is available, with their checkpoints and outputs under
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from launchlake import AS_OF
@@ -39,16 +41,18 @@ def stream_pad_counters(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 _base_stores: dict[tuple[str, str], Store] = {}
+_lock = threading.Lock()
 
 
 def base_store(spark: SparkSession, feeds_dir: str) -> Store:
     """The six feeds other than launches loaded in batch, once per application."""
     key = (spark.sparkContext.applicationId, feeds_dir)
-    if key not in _base_stores:
-        store = Store(spark, new_work_dir(spark, "base-store"))
-        load_all(spark, read_feeds(spark, feeds_dir), store, as_of=AS_OF, include_launches=False)
-        _base_stores[key] = store
-    return _base_stores[key]
+    with _lock:
+        if key not in _base_stores:
+            store = Store(spark, new_work_dir(spark, "base-store"))
+            load_all(spark, read_feeds(spark, feeds_dir), store, as_of=AS_OF, include_launches=False)
+            _base_stores[key] = store
+        return _base_stores[key]
 
 
 def stream_load_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
