@@ -50,7 +50,9 @@ def load_all(
 
     Rockets, cores, pads (launch pads, then landing pads) and payloads (then
     missions) do not depend on each other, so their jobs are submitted from
-    concurrent threads; launches follow once all four are stored.
+    concurrent threads. Launch records are checked as soon as rockets, cores
+    and pads are stored, while payloads still load; only the manifests wait
+    for the payloads.
     """
     work = work or Work(spark, "load")
     tables: Tables = stored.tables() if stored else {n: empty(spark, s) for n, s in TABLE_SCHEMAS.items()}
