@@ -61,6 +61,19 @@ def read_json_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     return parsed.select("ord", *fields, F.col("r._corrupt").alias("_corrupt"))
 
 
+def read_json_lines_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A feed landed as JSON Lines, one record per line carrying its own
+    ``ord``. Unlike array files, such files split across many tasks, so large
+    feeds should land this way. A line that does not parse keeps its text in
+    ``_corrupt``."""
+    return (
+        spark.read.schema(f"{FEED_SCHEMAS[name]}, _corrupt string")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt")
+        .json(path)
+    )
+
+
 def _split_top_level(ddl: str) -> list[str]:
     """Split a DDL column list on commas that are not inside <...>."""
     parts, depth, start = [], 0, 0

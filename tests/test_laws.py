@@ -132,3 +132,20 @@ def test_appended_rows_are_coerced_or_refused(spark, scratch):
     assert sorted(r["serial_id"] for r in table.collect()) == ["B1", "B2"]
     assert [(r["serial_id"], r["reason"]) for r in refused.collect()] == [("B3", "type:reuse_count")]
     assert table.schema["reuse_count"].dataType.simpleString() == "int"
+
+
+def test_landed_json_lines_read_back(spark, scratch):
+    from launchlake.sources.feeds import read_json_lines_feed
+
+    feed = read_feed(spark, feeds_dir("sf0.001"), "payload_feed")
+    lines = feed.toJSON().collect()
+    # Made-up landing: the records as JSON Lines in two files, plus one broken line.
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/payloads-0.jsonl", "w") as fh:
+        fh.write("\n".join(lines[:500]) + "\n")
+    with open(f"{scratch}/landing/payloads-1.jsonl", "w") as fh:
+        fh.write("\n".join(lines[500:]) + "\n{not json\n")
+    landed = read_json_lines_feed(spark, f"{scratch}/landing", "payload_feed").cache()
+    assert landed.where(F.col("_corrupt").isNotNull()).count() == 1
+    clean = landed.where(F.col("_corrupt").isNull()).drop("_corrupt")
+    assert rows_of_spark(clean) == rows_of_spark(feed)
