@@ -115,3 +115,37 @@ def test_numbering_splits_a_hot_group_exactly(spark):
         assert ranged.select(F.spark_partition_id()).distinct().count() > 1
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_two_key_claims_match_sequential_model(spark, seed):
+    from launchlake.operators.loads import greedy_two_keys
+
+    rnd = random.Random(seed)
+    # Made-up candidates whose locations and names collide often.
+    rows = [(o, rnd.randint(0, 12), f"n{rnd.randint(0, 12)}") for o in rnd.sample(range(1000), 80)]
+    taken_locs, taken_names, expected = set(), set(), set()
+    for o, loc, name in sorted(rows):
+        if loc not in taken_locs and name not in taken_names:
+            taken_locs.add(loc)
+            taken_names.add(name)
+            expected.add(o)
+    df = spark.createDataFrame(rows, "ord bigint, location_id bigint, key string")
+    won = greedy_two_keys(df, "location_id", "key", Work(spark, "test"))
+    assert {r["ord"] for r in won.collect()} == expected
+
+
+def test_first_wins_combines_map_side(spark, capsys):
+    from pyspark.sql import functions as F
+
+    from launchlake.functions.keys import first_wins
+
+    staged = spark.range(1000).select(
+        F.col("id").alias("ord"), F.lit("hot").alias("key"), F.lit(None).cast("string").alias("reason")
+    )
+    settled = first_wins(staged, "key")
+    capsys.readouterr()
+    settled.explain()
+    plan = capsys.readouterr().out
+    assert "partial_min(ord" in plan
+    assert settled.where(F.col("reason").isNull()).count() == 1
