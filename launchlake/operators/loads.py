@@ -215,7 +215,7 @@ def greedy_two_keys(candidates: DataFrame, key1: str, key2: str, work: Work) ->
             "pending",
         )
     if not accepted:
-        return candidates.select("ord").limit(0)
+        return candidates.select("ord").where(F.lit(False))
     out = accepted[0]
     for df in accepted[1:]:
         out = out.unionByName(df)

@@ -7,27 +7,33 @@ from __future__ import annotations
 
 import threading
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from launchlake import AS_OF
 from launchlake.plans import jobs
 from launchlake.plans.load_all import load_all
 from launchlake.schemas import FEED_SCHEMAS
-from launchlake.sources.feeds import read_feeds
+from launchlake.sources.feeds import feed_path, read_feeds
 from launchlake.sources.store import Store, new_work_dir
 from launchlake.streaming import launches as SL
 from launchlake.streaming import pad_counters as SP
 
 
 def read_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: int = 1) -> DataFrame:
-    """A feed read as a stream: every Parquet file named ``<feed>*.parquet``
-    in ``folder`` is one or more micro-batches, in arrival order."""
-    return (
-        spark.readStream.schema(FEED_SCHEMAS[feed])
-        .option("pathGlobFilter", f"{feed}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """A feed read as a stream, in arrival order, ``files_per_batch`` files per
+    micro-batch. When ``<folder>/<feed>.parquet`` is a dataset folder, its
+    files are the stream; otherwise every Parquet file named
+    ``<feed>*.parquet`` directly in ``folder`` is one delivery."""
+    reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxFilesPerTrigger", files_per_batch)
+    dataset = feed_path(folder, feed)
+    try:
+        files = spark.read.schema(FEED_SCHEMAS[feed]).parquet(dataset).inputFiles()
+    except AnalysisException:
+        files = []
+    if files and any(f.rstrip("/") != dataset.rstrip("/") and not f.endswith(f"/{feed}.parquet") for f in files):
+        return reader.parquet(dataset)
+    return reader.option("pathGlobFilter", f"{feed}*.parquet").parquet(folder)
 
 
 def stream_pad_counters(spark: SparkSession, feeds_dir: str) -> DataFrame:

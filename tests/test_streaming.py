@@ -76,3 +76,21 @@ def test_launch_stream_matches_batch_load(spark, scratch):
             F.col("id").alias("payload_id"), F.col("launch_id").alias("new_launch_id")
         )).select("name", "launch_id").where(F.col("launch_id").isNotNull()))
     )
+
+
+def test_a_dataset_folder_streams_whole(spark, scratch):
+    source = feeds_dir("sf0.001")
+    changes = read_feed(spark, source, "launch_changes")
+    changes.repartition(3).write.parquet(f"{scratch}/feeds/launch_changes.parquet")
+    base = jobs.loaded_store(spark, source)
+    out, checkpoint = f"{scratch}/out", f"{scratch}/checkpoint"
+    stream = stream_jobs.read_stream(spark, f"{scratch}/feeds", "launch_changes", files_per_batch=2)
+    SP.start(stream, base.read("launch_pads"), out, checkpoint).awaitTermination()
+    assert len(EpochLog(spark, out).commits()) == 2
+    streamed = SP.current(spark, out, base.read("launch_pads")).select(
+        "name", "attempted_launches", "successful_launches"
+    )
+    batch = Ch.apply_pad_deltas(
+        base.read("launch_pads"), Ch.change_deltas(Ch.distinct_changes(changes)), refuse_inconsistent=False
+    )
+    assert rows_of_spark(streamed) == rows_of_spark(Ch.pad_counter_rows(batch))
