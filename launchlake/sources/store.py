@@ -67,8 +67,12 @@ class Store:
             df = df.select(*cols)
         writer = df.write.mode("errorifexists")
         if name in PARTITIONED:
+            # Range-partitioned on (year, date) and sorted by date: each task
+            # writes into one or two year folders, and row groups cover narrow
+            # date ranges, so date filters skip them by their statistics.
             part, date = PARTITIONED[name]
-            writer = df.withColumn(part, F.year(date)).write.mode("errorifexists").partitionBy(part)
+            ranged = df.withColumn(part, F.year(date)).repartitionByRange(part, date).sortWithinPartitions(date)
+            writer = ranged.write.mode("errorifexists").partitionBy(part)
         writer.parquet(self.path(name))
         return self.read(name, schema) if schema else self.spark.read.parquet(self.path(name))
 
