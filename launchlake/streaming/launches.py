@@ -60,6 +60,7 @@ def state(log: EpochLog, base: Store, before: int | None = None) -> tuple[Tables
 
 
 def rejects(log: EpochLog) -> DataFrame:
+    """Quarantined launch records (ord, reason) of every committed micro-batch."""
     return log.read("rejects", REJECTS_SCHEMA.replace("feed string, ", ""), log.commits()).drop("epoch", "attempt")
 
 

@@ -63,6 +63,9 @@ def test_launch_stream_matches_batch_load(spark, scratch):
     land(feed, landing, "launch_feed", [o >= 700])
     SL.start(stream_jobs.read_stream(spark, landing, "launch_feed"), base, out, checkpoint).awaitTermination()
     tables, _ = SL.state(EpochLog(spark, out), base)
+    quarantined = {r["ord"] for r in SL.rejects(EpochLog(spark, out)).collect()}
+    rejected = {r["ord"] for r in jobs.feed_rejects(spark, source).where(F.col("feed") == "launches").collect()}
+    assert quarantined == rejected
     streamed = jobs.launch_rows(tables).drop("id")
     batch = jobs.load_launches(spark, source).drop("id")
     assert rows_of_spark(streamed) == rows_of_spark(batch)
