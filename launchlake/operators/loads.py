@@ -291,17 +291,18 @@ def load_landing_pads(
 # --- payloads and customers --------------------------------------------------
 
 
-def load_payloads(
-    feed: DataFrame,
-    stored_payloads: DataFrame,
-    stored_customers: DataFrame,
-    marks: dict[str, int],
-    rng: OrdRange,
-    work: Work,
+def _cut_customers() -> Column:
+    return F.transform("customers", lambda c: cut(c, 50))
+
+
+def settle_payloads(
+    feed: DataFrame, stored_payloads: DataFrame, marks: dict[str, int], rng: OrdRange, work: Work
 ) -> Loaded:
-    """Payloads with their customers and links, all or nothing per record."""
+    """Validation, first wins and ids of payload records. ``rows`` holds the
+    accepted records and their (id, name) keys, which missions need; the
+    customers and links follow in :func:`link_customers`."""
     staged = N.normalize_payloads(feed)
-    cut_names = F.transform("customers", lambda c: cut(c, 50))
+    cut_names = _cut_customers()
     checks = (
         _required(["name", "type", "manufacturer"])
         + _lengths({"name": 50, "type": 50, "manufacturer": 100})
@@ -317,13 +318,25 @@ def load_payloads(
         first_wins(staged, "key", stored_payloads.select(F.col("name").alias("key")), "duplicate:name"),
         "payloads",
     )
-    offset = rng.offset(marks.get("payloads", 0))
-    accepted = with_ids(settled.where(F.col("reason").isNull()), offset)
+    accepted = with_ids(settled.where(F.col("reason").isNull()), rng.offset(marks.get("payloads", 0)))
+    return Loaded(
+        settled,
+        {"accepted": accepted, "payload_keys": accepted.select("id", F.col("key").alias("name"))},
+        {"payloads": rng.next_high_water(marks.get("payloads", 0))},
+    )
+
+
+def link_customers(
+    settled: Loaded, stored_customers: DataFrame, marks: dict[str, int], rng: OrdRange, work: Work
+) -> Loaded:
+    """Customers and payload–customer links of the accepted payloads, and the
+    payload rows with their first customer."""
+    accepted = settled.rows["accepted"]
     listed = accepted.select(
         F.col("id").alias("payload_id"),
         "ord",
         "nationality",
-        F.posexplode(cut_names).alias("pos", "name"),
+        F.posexplode(_cut_customers()).alias("pos", "name"),
     )
     customers = upsert_customers(listed, stored_customers, marks.get("payload_customers", 0), rng)
     customers = work.materialize(customers, "customers")
@@ -349,19 +362,31 @@ def load_payloads(
         "ord",
     )
     return Loaded(
-        settled,
+        settled.settled,
         {
             "payloads": rows,
             "payload_customers": customers,
             "payload_belonging": links.select("payload_id", "customer_id"),
         },
         {
-            "payloads": rng.next_high_water(marks.get("payloads", 0)),
+            **settled.high_water,
             "payload_customers": rng.next_element_high_water(marks.get("payload_customers", 0)),
         },
     )
 
 
+def load_payloads(
+    feed: DataFrame,
+    stored_payloads: DataFrame,
+    stored_customers: DataFrame,
+    marks: dict[str, int],
+    rng: OrdRange,
+    work: Work,
+) -> Loaded:
+    """Payloads with their customers and links, all or nothing per record."""
+    return link_customers(settle_payloads(feed, stored_payloads, marks, rng, work), stored_customers, marks, rng, work)
+
+
 def upsert_customers(listed: DataFrame, stored: DataFrame, high_water: int, rng: OrdRange) -> DataFrame:
     """Customers not stored yet, each with the nationality of the earliest
     accepted payload listing it; ids increase with first appearance."""

@@ -92,34 +92,35 @@ def load_all(
 
     def payloads() -> _Branch:
         feed = feeds["payload_feed"]
-        p = L.load_payloads(
-            feed, tables["payloads"], tables["payload_customers"], marks0, ord_range(feed, "customers"), work
-        )
+        rng = ord_range(feed, "customers")
+        settled = L.settle_payloads(feed, tables["payloads"], marks0, rng, work)
+        keys = _select(tables["payloads"], "payloads").select("id", "name").unionByName(settled.rows["payload_keys"])
+
+        def customers() -> DataFrame:
+            p = L.link_customers(settled, tables["payload_customers"], marks0, rng, work)
+            out.write(
+                "payload_customers",
+                _union(tables["payload_customers"], p.rows["payload_customers"], "payload_customers"),
+            )
+            out.write(
+                "payload_belonging",
+                _union(tables["payload_belonging"], p.rows["payload_belonging"], "payload_belonging"),
+            )
+            return p
+
         with ThreadPoolExecutor(max_workers=2) as side:
-            # Customers and links are final; they are written beside the missions step.
-            written = [
-                side.submit(
-                    out.write,
-                    "payload_customers",
-                    _union(tables["payload_customers"], p.rows["payload_customers"], "payload_customers"),
-                ),
-                side.submit(
-                    out.write,
-                    "payload_belonging",
-                    _union(tables["payload_belonging"], p.rows["payload_belonging"], "payload_belonging"),
-                ),
-            ]
-            stored_payloads = work.materialize(_union(tables["payloads"], p.rows["payloads"], "payloads"), "payloads")
+            # Customers and links need only the accepted payloads; missions need
+            # only their names and ids, so the two proceed side by side.
+            linked = side.submit(customers)
             feed = feeds["mission_feed"]
-            m = L.load_missions(
-                feed, stored_payloads, tables["missions"], marks0.get("missions", 0), ord_range(feed), work
-            )
-            written.append(side.submit(out.write, "missions", _union(tables["missions"], m.rows["missions"], "missions")))
+            m = L.load_missions(feed, keys, tables["missions"], marks0.get("missions", 0), ord_range(feed), work)
+            written = side.submit(out.write, "missions", _union(tables["missions"], m.rows["missions"], "missions"))
             accepted = m.settled.where(F.col("reason").isNull()).join(m.rows["missions"].select("ord", "id"), "ord")
-            assigned = L.assign_payload_missions(stored_payloads, L.mission_assignments(accepted, stored_payloads))
-            t = {"payloads": work.materialize(assigned, "payloads_missions")}
-            for w in written:
-                w.result()
+            assignments = L.mission_assignments(accepted, keys)
+            p = linked.result()
+            stored_payloads = _union(tables["payloads"], p.rows["payloads"], "payloads")
+            t = {"payloads": work.materialize(L.assign_payload_missions(stored_payloads, assignments), "payloads_missions")}
+            written.result()
         return _Branch(t, {"payloads": p.outcomes(), "missions": m.outcomes()}, {**p.high_water, **m.high_water})
 
     with ThreadPoolExecutor(max_workers=4) as pool:
