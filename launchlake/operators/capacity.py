@@ -130,12 +130,13 @@ def decide_requests(resolved: DataFrame, t: Tables, work: Work, strict: bool = F
     )
     if strict:
         undecided = undecided.withColumn("load", F.coalesce("load", F.lit(0.0)))
-    undecided = work.materialize(undecided, "undecided")
     decided: list[DataFrame] = []
-    while not undecided.isEmpty():
+    while True:
         settled = work.materialize(_round(undecided, chunk), "round")
         decided.append(settled.where(F.col("status").isNotNull()).select("ord", "launch_id", "payload_id", "status"))
         undecided = settled.where(F.col("status").isNull()).drop("status")
+        if undecided.isEmpty():
+            break
     outcomes = resolved.where(F.col("outcome").isNotNull()).select("ord", "launch_id", "payload_id", "outcome")
     for d in decided:
         outcomes = outcomes.unionByName(d.withColumnRenamed("status", "outcome"))

@@ -513,8 +513,7 @@ def delete_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
     outcomes, changed = Ch.delete_launches(t, read_feed(spark, feeds_dir, "removals"), AS_OF)
     outcomes = work.materialize(outcomes, "outcomes")
     out = Store(spark, new_work_dir(spark, "delete-launches-store"))
-    for name in ("launches", "launch_cores", "launch_pads"):
-        out.write(name, changed[name])
+    LA.concurrently([lambda n=n: out.write(n, changed[n]) for n in ("launches", "launch_cores", "launch_pads")])
     return outcomes
 
 
@@ -524,8 +523,7 @@ def delete_locations(spark: SparkSession, feeds_dir: str) -> DataFrame:
     outcomes, changed = Ch.delete_locations(t, read_feed(spark, feeds_dir, "removals"))
     outcomes = work.materialize(outcomes, "outcomes")
     out = Store(spark, new_work_dir(spark, "delete-locations-store"))
-    for name in ("locations", "launch_pads", "landing_pads"):
-        out.write(name, changed[name])
+    LA.concurrently([lambda n=n: out.write(n, changed[n]) for n in ("locations", "launch_pads", "landing_pads")])
     return outcomes
 
 

@@ -168,7 +168,7 @@ def load_all(
     tasks = [lambda n=n, df=df: out.write(n, df) for n, df in writes]
     tasks.append(lambda: out.write("feed_rejects", settled.where(F.col("reason").isNotNull()), REJECTS_SCHEMA))
     tasks.append(lambda: out.write("load_report", report, LOAD_REPORT_SCHEMA))
-    _concurrently(tasks)
+    concurrently(tasks)
     out.write_high_water(marks)
     return out
 
@@ -180,7 +180,7 @@ class _Branch:
     high_water: dict[str, int]
 
 
-def _concurrently(tasks: list) -> list:
+def concurrently(tasks: list) -> list:
     """Run independent Spark jobs from concurrent driver threads; the cluster
     schedules their tasks side by side instead of one job after another."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
