@@ -39,7 +39,13 @@ def read_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: in
 def stream_pad_counters(spark: SparkSession, feeds_dir: str) -> DataFrame:
     base = jobs.loaded_store(spark, feeds_dir)
     root = new_work_dir(spark, "stream-pads")
-    query = SP.start(read_stream(spark, feeds_dir, "launch_changes"), base.read("launch_pads"), f"{root}/out", f"{root}/checkpoint")
+    query = SP.start(
+        read_stream(spark, feeds_dir, "launch_changes"),
+        base.read("launch_pads"),
+        f"{root}/out",
+        f"{root}/checkpoint",
+        state_partitions=spark.sparkContext.defaultParallelism,
+    )
     query.awaitTermination()
     return SP.current(spark, f"{root}/out", base.read("launch_pads")).select(
         "name", "attempted_launches", "successful_launches"

@@ -41,10 +41,16 @@ def start(
     root: str,
     checkpoint: str,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the counter stream. ``changes`` is a streaming DataFrame of the
-    change feed; ``pads`` the stored launch pads that seed the counters."""
-    log = EpochLog(changes.sparkSession, root)
+    change feed; ``pads`` the stored launch pads that seed the counters.
+    ``state_partitions`` sets how many partitions hold the streaming state
+    (seen change ids and per-site sums); a query keeps that number for the
+    life of its checkpoint, so it should match the cluster's cores rather than
+    a setting tuned for batch shuffles."""
+    spark = changes.sparkSession
+    log = EpochLog(spark, root)
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         if epoch in log.commits():
@@ -60,7 +66,14 @@ def start(
         .foreachBatch(write_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()  # the query takes its own copy of the settings here
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def current(spark: SparkSession, root: str, pads: DataFrame) -> DataFrame:
