@@ -279,3 +279,26 @@ def test_reloading_adds_nothing(spark, scenario, tmp_path):
     }
     for name in ("rockets", "cores", "launches", "payloads", "payload_customers", "locations"):
         assert again.read(name).count() == store.read(name).count()
+
+
+def test_a_batch_leaving_more_successes_than_attempts_is_refused(spark):
+    pads = spark.createDataFrame(
+        [(1, "full", "Full pad", "active", 2, 2, 0), (2, "other", "Other pad", "active", 5, 1, 1)],
+        "id bigint, name string, full_name string, status string, attempted_launches int, "
+        "successful_launches int, ord bigint",
+    )
+    # Made-up changes: deleting a counted failure from "full" would leave 1 attempt and 2 successes.
+    changes = spark.createDataFrame(
+        [
+            f.change(1, "delete", LATER, before=("X1", "full", T0, False)),
+            f.change(2, "delete", LATER, before=("X2", "other", T0, True)),
+        ],
+        "change_id bigint, op string, changed_at timestamp_ntz, "
+        "before struct<launch_name:string,site_id:string,launch_date:timestamp_ntz,launch_success:boolean>, "
+        "after struct<launch_name:string,site_id:string,launch_date:timestamp_ntz,launch_success:boolean>",
+    )
+    refused = by(Ch.pad_counters(pads, changes, "delete"), "name")
+    assert (refused["full"]["attempted_launches"], refused["full"]["successful_launches"]) == (2, 2)
+    assert (refused["other"]["attempted_launches"], refused["other"]["successful_launches"]) == (5, 1)
+    accepted = by(Ch.pad_counters(pads, changes.where("change_id = 2"), "delete"), "name")
+    assert (accepted["other"]["attempted_launches"], accepted["other"]["successful_launches"]) == (4, 0)
