@@ -682,6 +682,7 @@ def launch_calls(feed: DataFrame, tables: dict[str, DataFrame], cores: int, work
         "launch_success",
         "static_fire_date",
         "rocket_name",
+        "rocket_id",
         "launch_pad_name",
         "launch_pad_id",
         F.get(F.col("cores"), 0)["landing_intent"].alias("land_intent"),
@@ -693,6 +694,7 @@ def launch_calls(feed: DataFrame, tables: dict[str, DataFrame], cores: int, work
         "launch_success",
         "static_fire_date",
         "rocket_name",
+        "rocket_id",
         "launch_pad_name",
         "launch_pad_id",
         "pos",

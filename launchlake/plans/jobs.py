@@ -22,6 +22,7 @@ from launchlake.operators import normalize as N
 from launchlake.operators import reports as R
 from launchlake.plans import load_all as LA
 from launchlake.sources.feeds import read_feed, read_feeds
+from launchlake.functions.keys import ord_range
 from launchlake.sources.store import Store, Tables, Work, new_work_dir
 
 _loaded: dict[tuple[str, str, str], Store] = {}
@@ -423,17 +424,41 @@ def resolve_location(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def _record_calls(spark: SparkSession, feeds_dir: str, cores: int) -> DataFrame:
     """Launch records with ``cores`` cores applied as procedure calls to the
-    rockets, pads and cores of the loaded store; the new launches, core flights and
-    pad counters are written to a store of their own."""
+    rockets, pads and cores of the loaded store. The calls get a store of
+    their own: their launches and core flights, and launch-pad counters
+    starting from the pads' feed counters plus the calls that count."""
     t = loaded_tables(spark, feeds_dir)
     work = Work(spark, "calls")
-    _, rows = Lo.launch_calls(read_feed(spark, feeds_dir, "launch_feed"), t, cores, work)
+    feed = read_feed(spark, feeds_dir, "launch_feed")
+    _, rows = Lo.launch_calls(feed, t, cores, work)
     rows = work.materialize(rows, "accepted_calls")
-    out = Store(spark, new_work_dir(spark, "calls-store"))
+    offset = ord_range(feed).offset(0)
+    launch_id = (F.lit(offset) + F.col("ord")).cast("bigint")
     launches = rows.where(F.col("pos") == 0).select(
-        F.col("ord").alias("id"), "launch_date", "launch_success", "launch_pad_id"
+        launch_id.alias("id"),
+        "full_name",
+        "launch_date",
+        "launch_success",
+        "static_fire_date",
+        "rocket_id",
+        "launch_pad_id",
+        F.col("core_id").alias("some_core_id"),
+        "ord",
+    )
+    launch_cores = rows.select(
+        launch_id.alias("launch_id"), "core_id", "land_intent", "land_success", "landing_pad_id"
+    )
+    feed_pads = _feed_counts_of(
+        t, read_feed(spark, feeds_dir, "launchpad_feed"), "launch_pads", ["attempted_launches", "successful_launches"]
+    )
+    out = Store(spark, new_work_dir(spark, "calls-store"))
+    LA.concurrently(
+        [
+            lambda: out.write("launches", launches),
+            lambda: out.write("launch_cores", launch_cores),
+            lambda: out.write("launch_pads", Lo.add_pad_counts(feed_pads, Lo.counted_on_pads(launches, AS_OF))),
+        ]
     )
-    out.write("launch_pads", Lo.add_pad_counts(t["launch_pads"], Lo.counted_on_pads(launches, AS_OF)))
     return rows
 
 
