@@ -401,3 +401,25 @@ def pad_outcomes_by_year(t: Tables, as_of: str) -> DataFrame:
     return per_year.join(t["launch_pads"].select("id", "name"), "id").select(
         "name", F.col("year").cast("int").alias("year"), "attempts", "successes"
     )
+
+
+def customer_nationality_conflicts(t: Tables, payload_feed: DataFrame) -> DataFrame:
+    """Customers whose accepted payloads state more than one nationality (a
+    missing one counts as a value), beside the nationality stored for them,
+    which the earliest such payload decided. Grouping by customer combines
+    map-side, so a customer named by many payloads costs little."""
+    stated = (
+        t["payloads"]
+        .select(F.col("id").alias("payload_id"), "ord")
+        .join(payload_feed.select("ord", "nationality"), "ord")
+        .join(t["payload_belonging"], "payload_id")
+    )
+    variants = stated.groupBy("customer_id").agg(
+        F.count_distinct(F.coalesce(F.col("nationality"), F.lit("\u0000"))).alias("variants"),
+        F.count("*").alias("payloads"),
+    )
+    return (
+        variants.where(F.col("variants") > 1)
+        .join(t["payload_customers"].select(F.col("id").alias("customer_id"), "name", "nationality"), "customer_id")
+        .select("name", "nationality", "variants", "payloads")
+    )

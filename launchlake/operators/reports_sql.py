@@ -163,3 +163,14 @@ SELECT p.name, CAST(year(l.launch_date) AS INTEGER) AS year, count(*) AS attempt
 FROM launches l JOIN launch_pads p ON p.id = l.launch_pad_id
 WHERE l.launch_date < {AS_OF_SQL} AND l.launch_success IS NOT NULL
 GROUP BY p.name, year(l.launch_date)"""
+
+CUSTOMER_NATIONALITY_CONFLICTS_SQL = S + """
+, stated AS (
+  SELECT b.customer_id, f.nationality
+  FROM payloads p JOIN payload_feed f ON f.ord = p.ord JOIN payload_belonging b ON b.payload_id = p.id
+)
+SELECT c.name, c.nationality, v.variants, v.payloads
+FROM (SELECT customer_id, count(DISTINCT coalesce(nationality, chr(0))) AS variants, count(*) AS payloads
+      FROM stated GROUP BY customer_id) v
+JOIN payload_customers c ON c.id = v.customer_id
+WHERE v.variants > 1"""

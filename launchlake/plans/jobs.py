@@ -558,3 +558,7 @@ def core_turnaround(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def pad_outcomes_by_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return R.pad_outcomes_by_year(loaded_tables(spark, feeds_dir), AS_OF)
+
+
+def customer_nationality_conflicts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return R.customer_nationality_conflicts(loaded_tables(spark, feeds_dir), read_feed(spark, feeds_dir, "payload_feed"))

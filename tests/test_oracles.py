@@ -92,6 +92,10 @@ CHECKED = {
     "core_reuse_reconciliation": (jobs.core_reuse_reconciliation, reports_sql.CORE_REUSE_RECONCILIATION_SQL),
     "core_turnaround": (jobs.core_turnaround, reports_sql.CORE_TURNAROUND_SQL),
     "pad_outcomes_by_year": (jobs.pad_outcomes_by_year, reports_sql.PAD_OUTCOMES_BY_YEAR_SQL),
+    "customer_nationality_conflicts": (
+        jobs.customer_nationality_conflicts,
+        reports_sql.CUSTOMER_NATIONALITY_CONFLICTS_SQL,
+    ),
 }
 
 # The odd tables carry nulls, repeated rows and repeated keys; the queries
@@ -100,6 +104,7 @@ ON_ODD = [
     "load_all", "load_landing_pads", "upsert_customers", "assign_payload_missions", "load_launches",
     "attach_launch_manifests", "attach_payloads_checked", "attach_payloads", "pad_counters_on_update",
     "delete_launches", "delete_locations", "audit_all", "core_flights", "launch_overview",
+    "customer_nationality_conflicts",
 ]
 
 CASES = (
