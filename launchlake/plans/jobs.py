@@ -48,42 +48,52 @@ def loaded_tables(spark: SparkSession, feeds_dir: str, as_of: str = AS_OF) -> Ta
 
 
 def flatten_rockets(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rocket feed records as rocket columns, mass lifted out of its struct."""
     return N.flatten_rockets(read_feed(spark, feeds_dir, "rocket_feed"))
 
 
 def rocket_capacities(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Low-orbit and Mars capacity of every rocket record."""
     return N.rocket_capacities(read_feed(spark, feeds_dir, "rocket_feed"))
 
 
 def normalize_cores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Core records with recoded statuses and parsed first-launch dates."""
     return N.normalize_cores(read_feed(spark, feeds_dir, "core_feed"))
 
 
 def flatten_launch_pads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Launch pad records as pad and location columns."""
     return N.flatten_launch_pads(read_feed(spark, feeds_dir, "launchpad_feed"))
 
 
 def flatten_landing_pads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Landing pad records as pad and location columns, landing type case-swapped."""
     return N.flatten_landing_pads(read_feed(spark, feeds_dir, "landpad_feed"))
 
 
 def normalize_payloads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Payload records with renamed fields and a missing mass as 0."""
     return N.normalize_payloads(read_feed(spark, feeds_dir, "payload_feed"))
 
 
 def explode_mission_payloads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One row per payload listed by each mission record."""
     return N.explode_mission_payloads(read_feed(spark, feeds_dir, "mission_feed"))
 
 
 def flatten_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Launch headers with parsed dates and a three-valued outcome."""
     return N.flatten_launches(read_feed(spark, feeds_dir, "launch_feed"))
 
 
 def explode_launch_cores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One row per first-stage core of each launch record."""
     return N.explode_launch_cores(read_feed(spark, feeds_dir, "launch_feed"))
 
 
 def explode_launch_payloads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One row per manifest entry of each launch record."""
     return N.explode_launch_payloads(read_feed(spark, feeds_dir, "launch_feed"))
 
 
@@ -95,34 +105,42 @@ def _staged(spark: SparkSession, feeds_dir: str) -> A.Staged:
 
 
 def audit_required(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Staged rows with null required columns."""
     return A.audit_required(_staged(spark, feeds_dir))
 
 
 def audit_lengths(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Staged text values over their column's limit."""
     return A.audit_lengths(_staged(spark, feeds_dir))
 
 
 def audit_enums(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Staged statuses and landing types outside their domains."""
     return A.audit_enums(_staged(spark, feeds_dir))
 
 
 def audit_unique_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Natural key values held by more than one staged row."""
     return A.audit_unique_keys(_staged(spark, feeds_dir))
 
 
 def audit_foreign_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Staged references that no staged parent provides."""
     return A.audit_foreign_keys(_staged(spark, feeds_dir))
 
 
 def audit_mandatory_children(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Missions, launches and payloads without their first child."""
     return A.audit_mandatory_children(_staged(spark, feeds_dir))
 
 
 def audit_pad_counters(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Staged pads with more successes than attempts."""
     return A.audit_pad_counters(_staged(spark, feeds_dir))
 
 
 def audit_launch_dates(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Staged launches whose static fire is not before the launch."""
     return A.audit_launch_dates(_staged(spark, feeds_dir))
 
 
@@ -137,10 +155,12 @@ def audit_all(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def load_all(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Records read and loaded per feed by a full load."""
     return LA.load_report(loaded_store(spark, feeds_dir))
 
 
 def feed_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every record the full load did not load, with its reason."""
     return LA.feed_rejects(loaded_store(spark, feeds_dir))
 
 
@@ -148,120 +168,149 @@ def feed_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def rocket_launch_stats(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Outcome counts per rocket over launches with a known outcome."""
     return R.rocket_launch_stats(loaded_tables(spark, feeds_dir))
 
 
 def rocket_launch_outcomes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Outcome counts per rocket, unknown outcomes included."""
     return R.rocket_launch_outcomes(loaded_tables(spark, feeds_dir))
 
 
 def launch_pads_with_location(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stored launch pads with their locations."""
     return R.launch_pads_with_location(loaded_tables(spark, feeds_dir))
 
 
 def landing_pads_with_location(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stored landing pads with their locations."""
     return R.landing_pads_with_location(loaded_tables(spark, feeds_dir))
 
 
 def orphan_locations(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stored locations that no pad uses."""
     return R.orphan_locations(loaded_tables(spark, feeds_dir))
 
 
 def payload_manufacturer(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each payload's manufacturer, once per linked customer."""
     return R.payload_manufacturer(loaded_tables(spark, feeds_dir))
 
 
 def manufacturer_payload_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Payload-customer links per manufacturer."""
     return R.manufacturer_payload_counts(loaded_tables(spark, feeds_dir))
 
 
 def top_manufacturers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Manufacturers with the most payload-customer links, ties included."""
     return R.top_manufacturers(loaded_tables(spark, feeds_dir))
 
 
 def manufacturer_distinct_payloads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stored payloads per manufacturer."""
     return R.manufacturer_distinct_payloads(loaded_tables(spark, feeds_dir))
 
 
 def approx_manufacturer_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Estimated distinct customers per manufacturer."""
     return R.approx_manufacturer_customers(loaded_tables(spark, feeds_dir))
 
 
 def mission_payloads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Payloads of every mission full name."""
     return R.mission_payloads(loaded_tables(spark, feeds_dir))
 
 
 def mission_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Launches carrying each mission's payloads."""
     return R.mission_launches(loaded_tables(spark, feeds_dir))
 
 
 def mission_manufacturers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Distinct manufacturers per mission full name."""
     return R.mission_manufacturers(loaded_tables(spark, feeds_dir))
 
 
 def approx_mission_manufacturers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Estimated distinct manufacturers per mission full name."""
     return R.approx_mission_manufacturers(loaded_tables(spark, feeds_dir))
 
 
 def mission_delivered_payloads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Payloads per mission that flew on a successful launch."""
     return R.mission_delivered_payloads(loaded_tables(spark, feeds_dir))
 
 
 def launch_payload_mass(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Total payload weight per launch carrying anything."""
     return R.launch_payload_mass(loaded_tables(spark, feeds_dir))
 
 
 def launch_capacity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rounded low-orbit capacity of each launch's rocket."""
     return R.launch_capacity(loaded_tables(spark, feeds_dir))
 
 
 def recent_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Launches later than sixty days before as_of, planned ones included."""
     return R.recent_launches(loaded_tables(spark, feeds_dir), AS_OF)
 
 
 def latest_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten latest launches before as_of."""
     return R.latest_launches(loaded_tables(spark, feeds_dir), AS_OF)
 
 
 def upcoming_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten nearest launches at or after as_of."""
     return R.upcoming_launches(loaded_tables(spark, feeds_dir), AS_OF)
 
 
 def landed_core_count(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Cores that landed, per launch."""
     return R.landed_core_count(loaded_tables(spark, feeds_dir))
 
 
 def max_core_reuse(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The largest stored reuse count."""
     return R.max_core_reuse(loaded_tables(spark, feeds_dir))
 
 
 def most_successful_pads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The landing and launch pads with the most successes."""
     return R.most_successful_pads(loaded_tables(spark, feeds_dir))
 
 
 def core_flights(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every core's flights in date order."""
     return R.core_flights(loaded_tables(spark, feeds_dir))
 
 
 def core_flight_numbers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every core flight numbered, later flights marked as reuse."""
     return R.core_flight_numbers(loaded_tables(spark, feeds_dir))
 
 
 def launch_overview(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One summary row per stored launch."""
     return R.launch_overview(loaded_tables(spark, feeds_dir))
 
 
 def pad_counter_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Launch pad counters against the feed and the launches that count."""
     return R.pad_counter_reconciliation(
         loaded_tables(spark, feeds_dir), read_feed(spark, feeds_dir, "launchpad_feed"), AS_OF
     )
 
 
 def landing_pad_counters(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Landing pad counters beside the landings recounted from core flights."""
     return R.landing_pad_counters(loaded_tables(spark, feeds_dir))
 
 
 def core_reuse_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stored reuse counts against the reuse the flights imply."""
     return R.core_reuse_reconciliation(loaded_tables(spark, feeds_dir))
 
 
@@ -275,12 +324,14 @@ def _feed_counts_of(t: Tables, feed: DataFrame, table: str, cols: list[str]) ->
 
 
 def load_rockets(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stored rockets of the full load."""
     return loaded_tables(spark, feeds_dir)["rockets"].select(
         "id", "name", "full_name", "active", "company", "country", "weight", "leo_payload_weight", "mars_payload_weight"
     )
 
 
 def load_cores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stored cores of the full load."""
     return loaded_tables(spark, feeds_dir)["cores"].select("id", "serial_id", "status", "original_launch", "reuse_count")
 
 
@@ -296,6 +347,7 @@ def load_launch_pads(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def load_landing_pads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stored landing pads with their coordinates."""
     t = loaded_tables(spark, feeds_dir)
     return t["landing_pads"].join(t["locations"].select("id", "lat", "lon"), "id").select(
         "id", "name", "full_name", "status", "landing_type", "attempted_landings", "successful_landings", "lat", "lon"
@@ -320,10 +372,12 @@ def load_payloads(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def upsert_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stored customers with the earliest accepted nationality."""
     return loaded_tables(spark, feeds_dir)["payload_customers"].select("id", "name", "nationality")
 
 
 def link_payload_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Payload-customer links by name."""
     t = loaded_tables(spark, feeds_dir)
     return (
         t["payload_belonging"]
@@ -337,6 +391,7 @@ def link_payload_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def load_missions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stored missions with their first listed payload."""
     t = loaded_tables(spark, feeds_dir)
     return t["missions"].join(
         t["payloads"].select(F.col("id").alias("some_payload_id"), F.col("name").alias("first_payload")),
@@ -345,6 +400,7 @@ def load_missions(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def assign_payload_missions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each stored payload's mission, the latest listing one winning."""
     t = loaded_tables(spark, feeds_dir)
     return (
         t["payloads"]
@@ -374,6 +430,7 @@ def launch_rows(t: Tables) -> DataFrame:
 
 
 def load_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stored launches with rocket, pad and first core by name."""
     return launch_rows(loaded_tables(spark, feeds_dir))
 
 
@@ -387,14 +444,17 @@ def incremental_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def attach_launch_manifests(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Payloads attached by the accepted launches' manifests."""
     return C.payload_launches(loaded_tables(spark, feeds_dir)).where(F.col("launch_name").isNotNull())
 
 
 def assign_surrogate_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Launch ids beside names and arrival order."""
     return loaded_tables(spark, feeds_dir)["launches"].select("full_name", "ord", "id")
 
 
 def resolve_natural_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stored ids of each launch record's rocket, pad and first core."""
     t = loaded_tables(spark, feeds_dir)
     feed = read_feed(spark, feeds_dir, "launch_feed").select(
         "ord",
@@ -415,6 +475,7 @@ def resolve_natural_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def resolve_location(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The stored location of each landing pad record's coordinate."""
     t = loaded_tables(spark, feeds_dir)
     pads = N.flatten_landing_pads(read_feed(spark, feeds_dir, "landpad_feed")).select("ord", "lat", "lon")
     return pads.join(t["locations"].select(F.col("id").alias("location_id"), "lat", "lon"), ["lat", "lon"], "left").select(
@@ -463,6 +524,7 @@ def _record_calls(spark: SparkSession, feeds_dir: str, cores: int) -> DataFrame:
 
 
 def insert_single_core_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Launch records with one core recorded as calls."""
     return _record_calls(spark, feeds_dir, 1).select(
         "full_name", "launch_date", "launch_success", "static_fire_date", "rocket_name", "launch_pad_name",
         "core_serial", "land_intent", "land_success", "landing_pad_name",
@@ -470,6 +532,7 @@ def insert_single_core_launches(spark: SparkSession, feeds_dir: str) -> DataFram
 
 
 def insert_triple_core_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Launch records with three cores recorded as calls, one row per core."""
     return _record_calls(spark, feeds_dir, 3).select(
         "full_name", "launch_date", "launch_success", "rocket_name", "launch_pad_name", "pos",
         "core_serial", "land_intent", "land_success", "landing_pad_name",
@@ -490,14 +553,17 @@ def _checked_requests(spark: SparkSession, feeds_dir: str, strict: bool) -> Data
 
 
 def attach_payloads_checked(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Outcome of each payload request under the capacity check."""
     return _checked_requests(spark, feeds_dir, strict=False)
 
 
 def attach_payloads_checked_strict(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Outcome of each payload request, the check applied to first payloads too."""
     return _checked_requests(spark, feeds_dir, strict=True)
 
 
 def attach_payloads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each stored payload's launch after unchecked requests."""
     t = loaded_tables(spark, feeds_dir)
     requests = read_feed(spark, feeds_dir, "payload_requests")
     out = Store(spark, new_work_dir(spark, "attach-store"))
@@ -517,22 +583,27 @@ def _pad_changes(spark: SparkSession, feeds_dir: str, op: str, legacy: bool = Fa
 
 
 def pad_counters_on_insert(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Launch pad counters after the inserted launches."""
     return _pad_changes(spark, feeds_dir, "insert")
 
 
 def pad_counters_on_delete(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Launch pad counters after the deleted launches."""
     return _pad_changes(spark, feeds_dir, "delete")
 
 
 def pad_counters_on_update(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Launch pad counters after the updated launches."""
     return _pad_changes(spark, feeds_dir, "update")
 
 
 def pad_counters_legacy_update(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Launch pad counters after updates, with the legacy arithmetic."""
     return _pad_changes(spark, feeds_dir, "update", legacy=True)
 
 
 def delete_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Outcome of each launch removal request."""
     t = loaded_tables(spark, feeds_dir)
     work = Work(spark, "delete-launches")
     outcomes, changed = Ch.delete_launches(t, read_feed(spark, feeds_dir, "removals"), AS_OF)
@@ -543,6 +614,7 @@ def delete_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def delete_locations(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Outcome of each location removal request."""
     t = loaded_tables(spark, feeds_dir)
     work = Work(spark, "delete-locations")
     outcomes, changed = Ch.delete_locations(t, read_feed(spark, feeds_dir, "removals"))
@@ -553,12 +625,15 @@ def delete_locations(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def core_turnaround(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Days since each core's previous flight."""
     return R.core_turnaround(loaded_tables(spark, feeds_dir))
 
 
 def pad_outcomes_by_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Attempts and successes per launch pad and year."""
     return R.pad_outcomes_by_year(loaded_tables(spark, feeds_dir), AS_OF)
 
 
 def customer_nationality_conflicts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers whose accepted payloads disagree on nationality."""
     return R.customer_nationality_conflicts(loaded_tables(spark, feeds_dir), read_feed(spark, feeds_dir, "payload_feed"))
