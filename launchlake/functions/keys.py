@@ -70,7 +70,9 @@ def with_ids(df: DataFrame, offset: int, name: str = "id") -> DataFrame:
     return df.withColumn(name, (F.lit(offset) + F.col("ord")).cast("bigint"))
 
 
-def number_within(df: DataFrame, group: str, order: list[str], name: str = "seq") -> DataFrame:
+def number_within(
+    df: DataFrame, group: str, order: list[str], name: str = "seq", work: "Work | None" = None
+) -> DataFrame:
     """``row_number()`` per ``group`` in ``order``, without putting a group
     into one task.
 
@@ -79,8 +81,18 @@ def number_within(df: DataFrame, group: str, order: list[str], name: str = "seq"
     several tasks. Each task numbers its rows locally; per (partition, group)
     counts give every slice its offset, a running sum over the few partitions
     a group spans. The result equals a window ``row_number`` over the group.
+
+    The partition a row landed in is recorded once and written as a table
+    under the job's work folder: the local numbers and the slice counts must
+    see the same assignment, and two evaluations of a range shuffle may sample
+    different bounds.
     """
-    ranged = df.repartitionByRange(group, *order).withColumn("_part", F.spark_partition_id())
+    from launchlake.sources.store import Work
+
+    work = work or Work(df.sparkSession, "numbering")
+    ranged = work.materialize(
+        df.repartitionByRange(group, *order).withColumn("_part", F.spark_partition_id()), "ranged"
+    )
     local = Window.partitionBy("_part", group).orderBy(*order)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
     slices = ranged.groupBy("_part", group).agg(F.count("*").alias("_rows"))

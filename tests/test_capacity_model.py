@@ -99,18 +99,16 @@ def test_numbering_splits_a_hot_group_exactly(spark):
 
     from launchlake.functions.keys import number_within
 
-    # One group holds most rows, with ties on the first order column.
-    rows = [(0 if i % 4 else i % 7, i % 13, i) for i in range(3000)]
-    df = spark.createDataFrame(rows, "g int, d int, id int").repartition(8)
-    got = number_within(df, "g", ["d", "id"]).select("g", "id", "seq")
-    want = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("d", "id")).cast("int")).select(
-        "g", "id", "seq"
-    )
-    assert sorted(got.collect()) == sorted(want.collect())
-    # The range step spreads the hot group over several tasks (small test data
-    # would otherwise be coalesced into one partition).
+    # One group holds most rows, with ties on the first order column, and a
+    # wide column that only the full result reads.
+    rows = [(0 if i % 4 else i % 7, i % 13, i, "x" * (i % 50)) for i in range(20000)]
+    df = spark.createDataFrame(rows, "g int, d int, id int, pad string").repartition(8)
+    want = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("d", "id")).cast("int"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
+        got = number_within(df, "g", ["d", "id"])
+        assert sorted(got.select("g", "id", "seq", "pad").collect()) == sorted(want.select("g", "id", "seq", "pad").collect())
+        # The range step spreads the hot group over several tasks.
         ranged = df.repartitionByRange("g", "d", "id").where(F.col("g") == 0)
         assert ranged.select(F.spark_partition_id()).distinct().count() > 1
     finally:
