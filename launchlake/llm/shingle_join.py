@@ -8,10 +8,10 @@ long lists are probed by binary search, without being read.
 Lists are kept few and short in three ways, none of which loses a link:
 
 - Documents with equal shingle sets are one class.
-- Similar sets share several of their smallest hashes, so only those are exchanged, and
-  documents that share too few of them with others drop out at once.
-- Classes are first linked to the one that most of their lists begin with. Only lists that
-  still hold several groups can add links, so a group of near copies never yields all its pairs.
+- Similar sets share several of their smallest hashes, so only those are exchanged at first, and
+  documents that share too few of them with others drop out. Whole sets are exchanged for the rest.
+- Classes are first linked to the one that heads most of their lists. Only lists that still hold
+  several groups can add links.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchlake.llm.components import components
@@ -44,16 +44,23 @@ def shingle_hashes(text: str | None, words: int) -> np.ndarray:
     return np.unique(Parts(b" ".join(found)).hashes((ends - lengths)[: len(found) - run + 1], ends[run - 1 :]))
 
 
-def _prefix(n: int, percent: int) -> int:
-    """How many of a set's ``n`` hashes, smallest first, are exchanged: all that a similar set may
-    lack, and some more, of which it then has at least ``_needed``."""
-    return n - (percent * n + 99) // 100 + 1 + n // 10
+def _least(n, percent: int):
+    """How many of its ``n`` shingles a set shares with any similar one."""
+    return (percent * n + 99) // 100
 
 
-def _needed(percent: int) -> Column:
-    """How many of its exchanged hashes a set of ``size`` shares with any similar set, which may be
-    smaller and so exchange fewer."""
-    return F.expr(f"1 + ({percent} * size + 99) div 100 div 10")
+def _more(n, percent: int):
+    return np.minimum(8 + n // 10, _least(n, percent))
+
+
+def _exchanged(n, percent: int):
+    """How many of a set's hashes, smallest first, are exchanged: all that a similar set may lack, and more."""
+    return n - _least(n, percent) + _more(n, percent)
+
+
+def _needed(n, percent: int):
+    """How many of those it shares with any similar set, which may be smaller and so exchange fewer."""
+    return _more(_least(n, percent), percent)
 
 
 def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -77,16 +84,16 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
         for batch in batches:
             sets = [shingle_hashes(t, words) for t in batch.column(1).to_pylist()]
             keys = pa.array([key_of(s) if len(s) else None for s in sets], pa.int64())
-            starts = pa.array([s[: _prefix(len(s), percent)].tobytes() for s in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, sets), pa.int64()), keys, starts], names=["doc_id", "n_shingles", "key", "start"])
+            starts = pa.array([s[: _exchanged(len(s), percent)].tobytes() for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, sets), pa.int64()), keys, starts], names=["doc_id", "n_shingles", "key", "hashes"])
 
-    sets = work.materialize(docs.mapInArrow(summarize, f"doc_id {id_type}, n_shingles bigint, key bigint, start binary"), "sets")
+    sets = work.materialize(docs.mapInArrow(summarize, f"doc_id {id_type}, n_shingles bigint, key bigint, hashes binary"), "sets")
     known = sets.where("key is not null and doc_id is not null")
     classes = work.materialize(known.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "classes")
 
     def post(batches):
         for batch in batches:
-            starts = [np.frombuffer(s, "<u8") for s in batch.column("start").to_pylist()]
+            starts = [np.frombuffer(s, "<u8") for s in batch.column("hashes").to_pylist()]
             if starts:
                 lengths = list(map(len, starts))
                 postings = np.empty(sum(lengths), _POSTING)
@@ -104,33 +111,41 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
         fresh[1:] = (postings["shingle"][1:] != postings["shingle"][:-1]) | (postings["key"][1:] != postings["key"][:-1])
         postings = postings[fresh]
         _, starts, lengths = np.unique(postings["shingle"], return_index=True, return_counts=True)
-        head, length = np.repeat(postings["key"][starts], lengths), np.repeat(lengths, lengths)
-        shared = length > 1
+        shared = np.repeat(lengths, lengths) > 1
+        size = postings["size"][shared].astype(np.int64)
         return pa.table({
             "shingle": postings["shingle"][shared].view(np.int64), "key": postings["key"][shared],
-            "size": postings["size"][shared].astype(np.int64), "head": head[shared],
+            "size": size, "needed": _needed(size, percent), "least": _least(size, percent),
         })
 
-    posted = known.select("key", "n_shingles", "start").mapInArrow(post, "bucket int, postings binary")
-    lists = posted.groupBy("bucket").applyInArrow(invert, "shingle bigint, key bigint, size bigint, head bigint")
-    lists = work.materialize(lists, "lists")
-    needed = _needed(percent)
+    def inverted(sets: DataFrame, name: str) -> DataFrame:
+        posted = sets.select("key", "n_shingles", "hashes").mapInArrow(post, "bucket int, postings binary")
+        schema = "shingle bigint, key bigint, size bigint, needed bigint, least bigint"
+        return work.materialize(posted.groupBy("bucket").applyInArrow(invert, schema), name)
 
-    # Per class, how many lists it shares, and the class that heads most of them.
-    heads = lists.groupBy("key", "size", "head").agg(F.count("*").alias("n"))
-    heads = heads.groupBy("key", "size").agg(F.sum("n").alias("shared"), F.max(F.when(F.col("head") != F.col("key"), F.struct("n", "head"))).alias("top"))
-    near = work.materialize(heads.where(F.col("shared") >= needed).select("key", F.col("top.head").alias("head")), "near")
+    near = inverted(known, "first-lists").groupBy("key", "needed").agg(F.count("*").alias("shared")).where("shared >= needed")
 
     def full(batches):
         for batch in batches:
             found = [shingle_hashes(t, words) for t in batch.column(0).to_pylist()]
             keys = pa.array([key_of(s) for s in found], pa.int64())
-            yield pa.RecordBatch.from_arrays([keys, pa.array([s.tobytes() for s in found], pa.binary())], names=["key", "hashes"])
+            sizes = pa.array(map(len, found), pa.int64())
+            yield pa.RecordBatch.from_arrays([keys, sizes, pa.array([s.tobytes() for s in found], pa.binary())], names=["key", "n_shingles", "hashes"])
 
-    wanted = near.join(classes, "key").select(F.col("first").alias("doc_id"), F.col("key").alias("wanted"))
-    texts = docs.join(wanted, "doc_id").select("text").mapInArrow(full, "key bigint, hashes binary")
+    wanted = near.join(classes, "key").select(F.col("first").alias("doc_id"))
+    texts = docs.join(wanted, "doc_id").select("text").mapInArrow(full, "key bigint, n_shingles bigint, hashes binary")
     texts = work.materialize(texts, "candidates")
 
+    # Whole sets now: classes that share enough lists with others. The one with the fewest shingles of its
+    # own heads a list, since what others were copied from differs least from each of them.
+    lists = inverted(texts, "lists")
+    near = lists.groupBy("key", "size", "least").agg(F.count("*").alias("shared")).where("shared >= least")
+    near = near.select("key", (F.col("size") - F.col("shared")).alias("own"))
+    lists = work.materialize(lists.join(near, "key"), "near-lists")
+    heads = lists.groupBy("shingle").agg(F.min(F.struct("own", "key")).alias("head"))
+    tops = lists.join(heads, "shingle").where("key != head.key").groupBy("key", F.col("head.key").alias("head")).agg(F.count("*").alias("n"))
+    tops = tops.groupBy("key").agg(F.max(F.struct("n", "head")).alias("top"))
+
     def probe(batches):
         for batch in batches:
             linked = []
@@ -146,18 +161,18 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
         other = texts.select(F.col("key").alias("b"), F.col("hashes").alias("y"))
         return work.materialize(pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y").mapInArrow(probe, "a bigint, b bigint"), name)
 
-    links = verified(near.where("head is not null").select(F.col("key").alias("a"), F.col("head").alias("b")), "first-links")
+    links = verified(tops.select(F.col("key").alias("a"), F.col("top.head").alias("b")), "first-links")
 
     # Lists that still hold several groups, and classes with enough of them.
     group = components(links)
-    open_lists = lists.join(near.select("key"), "key").join(group.withColumnRenamed("id", "key"), "key", "left")
-    open_lists = open_lists.select("shingle", "key", "size", F.coalesce("component", "key").alias("group"))
+    open_lists = lists.join(group.withColumnRenamed("id", "key"), "key", "left")
+    open_lists = open_lists.select("shingle", "key", "size", "least", F.coalesce("component", "key").alias("group"))
     several = open_lists.groupBy("shingle").agg(F.count("*").alias("length"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     open_lists = open_lists.join(several.select("shingle", "length"), "shingle")
     shortest = Window.partitionBy("key").orderBy("length", "shingle")
     open_lists = open_lists.withColumn("nth", F.row_number().over(shortest)).withColumn("lists", F.count("*").over(Window.partitionBy("key")))
-    open_lists = work.materialize(open_lists.where(F.col("lists") >= needed), "open-lists")
-    short = open_lists.where(F.col("nth") <= F.col("lists") - needed + 1)
+    open_lists = work.materialize(open_lists.where(F.col("lists") >= F.col("least")), "open-lists")
+    short = open_lists.where(F.col("nth") <= F.col("lists") - F.col("least") + 1)
     a, b = short.alias("a"), open_lists.alias("b")
     alike = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group"))
     sizes = (100 * F.col("a.size") >= percent * F.col("b.size")) & (100 * F.col("b.size") >= percent * F.col("a.size"))
