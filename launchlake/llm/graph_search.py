@@ -156,8 +156,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 20, beam: int =
         return pa.table({"asked": [group["vec_id"].to_numpy().astype("<i8").tobytes()], "points": [matrix(group["vector"]).astype("<f8").tobytes()]})
 
     packed = asked.groupBy("block").applyInArrow(gather, "asked binary, points binary")
-    shards = index.agg(F.max("shard")).first()[0]
-    pairs = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards if shards is not None else -1), F.lit(1))))
+    last = index.agg(F.max("shard")).first()[0] or 0
+    pairs = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last))))
 
     def search(batches):
         for batch in batches:
