@@ -231,15 +231,21 @@ def load_landing_pads(
     work: Work,
 ) -> Loaded:
     """A landing pad reuses the location at its coordinate or creates it; each
-    location holds one landing pad and names stay unique."""
+    location holds one landing pad and names stay unique. A location that a
+    later record creates does not exist yet for a pad."""
     pads = N.flatten_landing_pads(feed)
     creators = _new_location_creators(pads, locations)
     offset = rng.offset(location_high_water)
     with_creators = work.materialize(pads.join(creators, "ord", "left"), "landpads")
     new_locations = _location_rows(with_creators.where(F.col("_creates")), offset)
-    all_locations = locations.select("id", "lat", "lon").unionByName(new_locations.select("id", "lat", "lon"))
-    located = with_creators.join(
-        all_locations.select(F.col("id").alias("location_id"), "lat", "lon"), ["lat", "lon"], "left"
+    all_locations = locations.select("id", "lat", "lon", F.lit(None).cast("bigint").alias("since")).unionByName(
+        new_locations.select("id", "lat", "lon", (F.col("id") - offset).alias("since"))
+    )
+    exists = F.col("since").isNull() | (F.col("since") <= F.col("ord"))
+    located = (
+        with_creators.join(all_locations.withColumnRenamed("id", "location_id"), ["lat", "lon"], "left")
+        .withColumn("location_id", F.when(exists, F.col("location_id")))
+        .drop("since")
     )
     checks = (
         _required(["name", "full_name", "status", "landing_type", "attempted_landings", "successful_landings"])
@@ -650,7 +656,7 @@ def launch_calls(feed: DataFrame, tables: dict[str, DataFrame], cores: int, work
     be present, the static fire must precede the launch, and the cores must
     be distinct. Every core takes the first core's landing intent and keeps
     its own landing outcome and pad (null when the pad is unknown). First wins
-    per name among the calls.
+    per name among the calls; names may have any length.
 
     Returns (settled calls, accepted core flights with names).
     """
@@ -673,7 +679,8 @@ def launch_calls(feed: DataFrame, tables: dict[str, DataFrame], cores: int, work
             "left",
         )
     )
-    staged = staged.withColumn("reason", first_failure(launch_checks())).withColumn("key", cut("full_name", 100))
+    checks = [check for check in launch_checks() if check[0] != "length:full_name"]
+    staged = staged.withColumn("reason", first_failure(checks)).withColumn("key", F.col("full_name"))
     settled = work.materialize(first_wins(staged, "key", None, "duplicate:full_name"), "calls")
     accepted = settled.where(F.col("reason").isNull()).select(
         "ord",

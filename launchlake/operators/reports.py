@@ -45,12 +45,11 @@ def orphan_locations(t: Tables) -> DataFrame:
 
 
 def _payload_links(t: Tables) -> DataFrame:
-    """Payloads joined through their customer links (one row per link)."""
+    """Payloads joined through their customer links (one row per link; every link has its customer)."""
     return (
         t["payloads"]
         .select(F.col("id").alias("payload_id"), F.col("name").alias("payload_name"), "manufacturer")
         .join(t["payload_belonging"], "payload_id")
-        .join(t["payload_customers"].select(F.col("id").alias("customer_id")), "customer_id")
     )
 
 
@@ -77,9 +76,9 @@ def manufacturer_distinct_payloads(t: Tables) -> DataFrame:
     return t["payloads"].groupBy("manufacturer").agg(F.count("*").alias("payloads"))
 
 
-def approx_manufacturer_customers(t: Tables, rsd: float = 0.01) -> DataFrame:
+def approx_manufacturer_customers(t: Tables, lg_size: int = 14) -> DataFrame:
     return _payload_links(t).groupBy("manufacturer").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_size)).cast("double").alias("customers")
     )
 
 
@@ -109,9 +108,9 @@ def mission_manufacturers(t: Tables) -> DataFrame:
     return _mission_payloads(t).select("mission_full_name", "manufacturer").distinct()
 
 
-def approx_mission_manufacturers(t: Tables, rsd: float = 0.01) -> DataFrame:
+def approx_mission_manufacturers(t: Tables, lg_size: int = 14) -> DataFrame:
     return _mission_payloads(t).groupBy("mission_full_name").agg(
-        F.approx_count_distinct("manufacturer", rsd).cast("double").alias("manufacturers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("manufacturer", lg_size)).cast("double").alias("manufacturers")
     )
 
 

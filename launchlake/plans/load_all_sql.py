@@ -101,6 +101,7 @@ locations AS (
 ld_candidates AS (
   SELECT s.*, l.id AS location_id, left(s.name, 20) AS key, row_number() OVER (ORDER BY s.ord) AS rn
   FROM ld_staged s JOIN locations l ON l.lat = s.lat AND l.lon = s.lon
+    AND l.id - (SELECT hw FROM lp_high_water) + (SELECT min(ord) FROM landpad_feed) - 1 <= s.ord
   WHERE s.name IS NOT NULL AND s.full_name IS NOT NULL AND s.status IN {_STATUS}
     AND s.landing_type IN ('asds', 'rtls') AND s.attempted_landings IS NOT NULL
     AND s.successful_landings IS NOT NULL AND s.successful_landings <= s.attempted_landings
@@ -196,7 +197,7 @@ l_valid AS (
   FROM l_staged s
   JOIN rockets r ON r.name = s.rocket_name
   JOIN launch_pads_loaded pad ON pad.name = s.launch_pad_name
-  WHERE s.full_name IS NOT NULL AND {fits('s.full_name', 100)} AND s.launch_date IS NOT NULL
+  WHERE s.full_name IS NOT NULL AND s.launch_date IS NOT NULL
     AND (s.static_fire_date_utc IS NULL OR s.static_fire_date IS NOT NULL)
     AND (s.static_fire_date IS NULL OR s.static_fire_date < s.launch_date)
     AND s.cores IS NOT NULL AND len(s.cores) > 0 AND s.cores[1].landing_intent IS NOT NULL
@@ -205,7 +206,7 @@ l_valid AS (
     AND NOT EXISTS (SELECT 1 FROM l_core_ids i WHERE i.ord = s.ord AND i.core_id IS NULL)
 ),
 l_accepted AS (
-  SELECT ord - (SELECT min(ord) FROM launch_feed) + 1 AS id, * FROM l_valid {first_per('left(full_name, 100)')}
+  SELECT ord - (SELECT min(ord) FROM launch_feed) + 1 AS id, * FROM l_valid WHERE {fits('full_name', 100)} {first_per('left(full_name, 100)')}
 ),
 launches AS (
   SELECT id, left(full_name, 100) AS full_name, launch_date, launch_success, static_fire_date,
@@ -330,7 +331,7 @@ RESOLVE_LOCATION_SQL = STORED_TABLES_SQL + """
 SELECT s.ord, l.id AS location_id FROM ld_staged s LEFT JOIN locations l ON l.lat = s.lat AND l.lon = s.lon"""
 
 _CALLS = """
-, calls AS (SELECT * FROM l_valid WHERE len(cores) = {n} QUALIFY row_number() OVER (PARTITION BY left(full_name, 100) ORDER BY ord) = 1),
+, calls AS (SELECT * FROM l_valid WHERE len(cores) = {n} QUALIFY row_number() OVER (PARTITION BY full_name ORDER BY ord) = 1),
 call_cores AS (
   SELECT c.ord, i.pos, lc.core.core_serial AS core_serial, c.cores[1].landing_intent AS land_intent,
          lc.core.land_success AS land_success, lp.name AS landing_pad_name
@@ -340,12 +341,12 @@ call_cores AS (
 """
 
 INSERT_SINGLE_CORE_LAUNCHES_SQL = STORED_TABLES_SQL + _CALLS.format(n=1) + """
-SELECT left(c.full_name, 100) AS full_name, c.launch_date, c.launch_success, c.static_fire_date, c.rocket_name,
+SELECT c.full_name, c.launch_date, c.launch_success, c.static_fire_date, c.rocket_name,
        c.launch_pad_name, k.core_serial, k.land_intent, k.land_success, k.landing_pad_name
 FROM calls c JOIN call_cores k USING (ord)"""
 
 INSERT_TRIPLE_CORE_LAUNCHES_SQL = STORED_TABLES_SQL + _CALLS.format(n=3) + """
-SELECT left(c.full_name, 100) AS full_name, c.launch_date, c.launch_success, c.rocket_name, c.launch_pad_name,
+SELECT c.full_name, c.launch_date, c.launch_success, c.rocket_name, c.launch_pad_name,
        CAST(k.pos AS INTEGER) AS pos, k.core_serial, k.land_intent, k.land_success, k.landing_pad_name
 FROM calls c JOIN call_cores k USING (ord)"""
 

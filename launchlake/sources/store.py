@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -49,15 +48,12 @@ class Store:
         return f"{self.root}/{name}"
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """A stored table; an empty table of the declared schema when absent.
-        Partitioned tables carry their partition column too."""
+        """A stored table; one that is missing raises an error. Partitioned
+        tables carry their partition column too."""
         schema = schema or TABLE_SCHEMAS[name]
         if name in PARTITIONED:
             schema = f"{schema}, {PARTITIONED[name][0]} int"
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
-            return empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def write(self, name: str, df: DataFrame, schema: str | None = None) -> DataFrame:
         """Write a table once and return it read back from Parquet."""
