@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from launchlake.llm.token_counts import PieceEncoder
 from launchlake.llm.words import Words
 from launchlake.sources.store import Work
 
@@ -147,8 +147,8 @@ def pack_documents(
     end = int(end_id).to_bytes(4, "little")
 
     def cut(batches):
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        words = Words(lambda w: np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes())
+        encoder = PieceEncoder(tokenizer_file)
+        words = Words(lambda word: np.array(encoder.ids(word), "<u4").tobytes())
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows, pieces = [], []

@@ -34,6 +34,22 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+class PieceEncoder:
+    """Ids of words by the tokenizer's model alone, without what the library records of each token."""
+
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenize = self.tokenizer.model.tokenize
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.symbols = dict(enumerate(byte_symbols()))
+
+    def ids(self, text: str) -> list[int]:
+        if any(t in text for t in self.added):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        pieces = [p.encode().decode("latin-1").translate(self.symbols) for p in _PIECES.findall(text)]
+        return [t.id for p in pieces for t in self.tokenize(p)]
+
+
 class PrefixCounts:
     """Token counts at every prefix of a text, for one byte-level BPE tokenizer."""
 
