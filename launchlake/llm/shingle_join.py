@@ -167,16 +167,22 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     group = components(links)
     open_lists = lists.join(group.withColumnRenamed("id", "key"), "key", "left")
     open_lists = open_lists.select("shingle", "key", "size", "least", F.coalesce("component", "key").alias("group"))
-    several = open_lists.groupBy("shingle").agg(F.count("*").alias("length"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_lists = open_lists.join(several.select("shingle", "length"), "shingle")
-    shortest = Window.partitionBy("key").orderBy("length", "shingle")
-    open_lists = open_lists.withColumn("nth", F.row_number().over(shortest)).withColumn("lists", F.count("*").over(Window.partitionBy("key")))
-    open_lists = work.materialize(open_lists.where(F.col("lists") >= F.col("least")), "open-lists")
-    short = open_lists.where(F.col("nth") <= F.col("lists") - F.col("least") + 1)
-    a, b = short.alias("a"), open_lists.alias("b")
-    alike = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group"))
-    sizes = (100 * F.col("a.size") >= percent * F.col("b.size")) & (100 * F.col("b.size") >= percent * F.col("a.size"))
-    pairs = a.join(b, alike & sizes).select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct()
+    several = open_lists.groupBy("shingle").agg(
+        F.count("*").alias("length"), F.bit_xor(F.xxhash64("key")).alias("members"), F.min("group").alias("low"), F.max("group").alias("high")
+    )
+    several = several.where("low < high").select("shingle", "length", "members")
+    # Neighbouring shingles mostly stand in the same classes; lists with the same members are merged into one.
+    open_lists = open_lists.join(several, "shingle").groupBy("key", "length", "members").agg(
+        F.first("size").alias("size"), F.first("least").alias("least"), F.first("group").alias("group"), F.count("*").alias("weight")
+    )
+    # A pair is found in the first list that it shares, where both classes must still have as many shingles
+    # ahead as they need to share. That leaves each class with its shortest lists.
+    ahead = Window.partitionBy("key").orderBy("length", "members").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    short = work.materialize(open_lists.withColumn("ahead", F.sum("weight").over(ahead)).where("ahead >= least"), "short-lists")
+    a, b = short.alias("a"), short.alias("b")
+    alike = (F.col("a.length") == F.col("b.length")) & (F.col("a.members") == F.col("b.members")) & (F.col("a.key") < F.col("b.key"))
+    enough = (100 + percent) * F.least("a.ahead", "b.ahead") >= percent * (F.col("a.size") + F.col("b.size"))
+    pairs = a.join(b, alike & (F.col("a.group") != F.col("b.group")) & enough).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
     links = links.union(verified(pairs, "more-links"))
 
     # Every class's smallest document, over its group; classes of one document without links need no row.
