@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchlake.llm.components import components
-from launchlake.llm.hashing import Parts, deal, dealt
+from launchlake.llm.hashing import Parts, deal, dealt, mixed
 from launchlake.sources.store import Work
 
 # A class of very many documents is spread over this many join keys.
@@ -104,7 +104,8 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(blocks, pa.binary())], names=["bucket", "postings"])
 
     def invert(group: pa.Table) -> pa.Table:
-        """The inverted lists of a range of shingles, but for those with one class only."""
+        """The inverted lists of a range of shingles, but for those with one class only. Neighbouring
+        shingles mostly stand in the same classes, so lists with the same members are merged into one."""
         postings = dealt(group["postings"], _POSTING)
         postings = postings[np.lexsort((postings["key"], postings["shingle"]))]
         fresh = np.ones(len(postings), bool)
@@ -112,18 +113,26 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
         postings = postings[fresh]
         _, starts, lengths = np.unique(postings["shingle"], return_index=True, return_counts=True)
         shared = np.repeat(lengths, lengths) > 1
-        size = postings["size"][shared].astype(np.int64)
+        members = np.bitwise_xor.reduceat(mixed(postings["key"].astype(np.uint64)), starts) if len(starts) else np.zeros(0, np.uint64)
+        members, postings = np.repeat(members, lengths)[shared], postings[shared]
+        order = np.lexsort((postings["key"], members))
+        members, key = members[order], postings["key"][order]
+        fresh = np.ones(len(members), bool)
+        fresh[1:] = (members[1:] != members[:-1]) | (key[1:] != key[:-1])
+        first = np.flatnonzero(fresh)
+        size = postings["size"][order][first].astype(np.int64)
         return pa.table({
-            "shingle": postings["shingle"][shared].view(np.int64), "key": postings["key"][shared],
-            "size": size, "needed": _needed(size, percent), "least": _least(size, percent),
+            "members": members[first].view(np.int64), "key": key[first], "size": size, "needed": _needed(size, percent),
+            "least": _least(size, percent), "weight": np.diff(first, append=len(members)),
         })
 
-    def inverted(sets: DataFrame, name: str) -> DataFrame:
+    def inverted(sets: DataFrame) -> DataFrame:
+        """Merged lists: ``weight`` shingles have the same ``members``, of which ``key`` is one. Ranges are merged apart."""
         posted = sets.select("key", "n_shingles", "hashes").mapInArrow(post, "bucket int, postings binary")
-        schema = "shingle bigint, key bigint, size bigint, needed bigint, least bigint"
-        return work.materialize(posted.groupBy("bucket").applyInArrow(invert, schema), name)
+        schema = "members bigint, key bigint, size bigint, needed bigint, least bigint, weight bigint"
+        return posted.groupBy("bucket").applyInArrow(invert, schema)
 
-    near = inverted(known, "first-lists").groupBy("key", "needed").agg(F.count("*").alias("shared")).where("shared >= needed")
+    near = inverted(known).groupBy("key", "needed").agg(F.sum("weight").alias("shared")).where("shared >= needed")
 
     def full(batches):
         for batch in batches:
@@ -138,12 +147,13 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
     # Whole sets now: classes that share enough lists with others. The one with the fewest shingles of its
     # own heads a list, since what others were copied from differs least from each of them.
-    lists = inverted(texts, "lists")
-    near = lists.groupBy("key", "size", "least").agg(F.count("*").alias("shared")).where("shared >= least")
+    lists = inverted(texts).groupBy("members", "key", "size", "least").agg(F.sum("weight").alias("weight"))
+    lists = work.materialize(lists, "lists")
+    near = lists.groupBy("key", "size", "least").agg(F.sum("weight").alias("shared")).where("shared >= least")
     near = near.select("key", (F.col("size") - F.col("shared")).alias("own"))
     lists = work.materialize(lists.join(near, "key"), "near-lists")
-    heads = lists.groupBy("shingle").agg(F.min(F.struct("own", "key")).alias("head"))
-    tops = lists.join(heads, "shingle").where("key != head.key").groupBy("key", F.col("head.key").alias("head")).agg(F.count("*").alias("n"))
+    heads = lists.groupBy("members").agg(F.min(F.struct("own", "key")).alias("head"))
+    tops = lists.join(heads, "members").where("key != head.key").groupBy("key", F.col("head.key").alias("head")).agg(F.sum("weight").alias("n"))
     tops = tops.groupBy("key").agg(F.max(F.struct("n", "head")).alias("top"))
 
     def probe(batches):
@@ -166,15 +176,9 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     # Lists that still hold several groups, and classes with enough of them.
     group = components(links)
     open_lists = lists.join(group.withColumnRenamed("id", "key"), "key", "left")
-    open_lists = open_lists.select("shingle", "key", "size", "least", F.coalesce("component", "key").alias("group"))
-    several = open_lists.groupBy("shingle").agg(
-        F.count("*").alias("length"), F.bit_xor(F.xxhash64("key")).alias("members"), F.min("group").alias("low"), F.max("group").alias("high")
-    )
-    several = several.where("low < high").select("shingle", "length", "members")
-    # Neighbouring shingles mostly stand in the same classes; lists with the same members are merged into one.
-    open_lists = open_lists.join(several, "shingle").groupBy("key", "length", "members").agg(
-        F.first("size").alias("size"), F.first("least").alias("least"), F.first("group").alias("group"), F.count("*").alias("weight")
-    )
+    open_lists = open_lists.select("members", "key", "size", "least", "weight", F.coalesce("component", "key").alias("group"))
+    several = open_lists.groupBy("members").agg(F.count("*").alias("length"), F.min("group").alias("low"), F.max("group").alias("high"))
+    open_lists = open_lists.join(several.where("low < high").select("members", "length"), "members")
     # A pair is found in the first list that it shares, where both classes must still have as many shingles
     # ahead as they need to share. That leaves each class with its shortest lists.
     ahead = Window.partitionBy("key").orderBy("length", "members").rowsBetween(Window.currentRow, Window.unboundedFollowing)
