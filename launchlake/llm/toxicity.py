@@ -82,7 +82,7 @@ class _Links:
     def gather(self, values: np.ndarray, n: int, back: bool = False) -> np.ndarray:
         rows, starts, of, weight = self.sides[back]
         out = np.zeros((n, values.shape[1]), np.float32)
-        out[rows] = _sums(values[of] * weight, starts)
+        out[rows] = _sums(values.take(of, axis=0) * weight, starts)
         return out
 
 
@@ -114,11 +114,10 @@ def train(
         of_word[0].extend([i] * len(grams))
         of_word[1].extend(grams)
         of_word[2].extend([1 / len(grams)] * len(grams))
-    text_words = _Links(*map(np.array, of_text))
     w, g, share = map(np.array, of_word)
     # Only n-grams that one label's texts hold clearly more often can tell labels apart; the
     # others, by far the most, could only be learnt by heart.
-    texts_of, words_of = np.array(of_text[0]), np.array(of_text[1])
+    texts_of, words_of, text_share = map(np.array, of_text)
     held = [np.bincount(g, np.bincount(words_of[y[texts_of] == k], minlength=len(words))[w], buckets) for k in (0, 1)]
     held[0] *= held[1].sum() / held[0].sum()
     more, less = np.maximum(*held), np.minimum(*held)
@@ -127,6 +126,8 @@ def train(
         return SubwordModel(np.zeros(buckets), 0.0)
     used, g = np.unique(g[common], return_inverse=True)
     word_grams = _Links(w[common], g, share[common])
+    telling = np.isin(words_of, w[common])  # the other words' vectors stay zero
+    text_words = _Links(texts_of[telling], words_of[telling], text_share[telling])
 
     rng = np.random.default_rng(seed)
     gain = 50.0  # a text holds few telling words, so its mean is small
