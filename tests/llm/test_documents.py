@@ -66,6 +66,30 @@ def test_similar_documents_form_the_components_of_all_pairs(docs, texts):
     assert len(set(least.values())) < len(least) - 10
 
 
+def test_chains_of_edits_around_the_threshold_link_as_all_pairs_do(spark):
+    """Made-up texts, each edited from an earlier one, so that many pairs just reach or just miss the threshold."""
+    rng = random.Random(3)
+    word = lambda: f"w{rng.randrange(400)}"
+    texts = []
+    for length in (12, 40, 90, 200):
+        pool = [[word() for _ in range(length)]]
+        for _ in range(30):
+            edited = list(rng.choice(pool))
+            for _ in range(rng.choice([0, 1, 1, 2, 3, 5])):
+                edited[rng.randrange(length)] = word()
+            pool.append(edited)
+        texts += [" ".join(words) for words in pool]
+    sets = [{tuple(t.split()[k : k + 4]) for k in range(len(t.split()) - 3)} for t in texts]
+    group = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = by_id(shingle_join.link_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), 4, 85))
+    assert [found[i]["component_id"] for i in range(len(texts))] == group
+
+
 def test_repeated_strings_are_removed_as_a_scan_of_all_windows_would(docs, texts):
     found, seen = by_id(substrings.remove_repeats(docs)), set()
     for i in sorted(texts):
