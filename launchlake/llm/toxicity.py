@@ -12,11 +12,12 @@ work it out once per word and then score every whole text.
 
 from __future__ import annotations
 
-import zlib
 from array import array
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
+from math import exp, fsum
 
 import numpy as np
 import pyarrow as pa
@@ -27,28 +28,30 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 _MARKS = b".,;:!?()[]{}<>\"'`*_-"
 
 
-def subwords(word: bytes, buckets: int) -> list[int]:
-    """Hash buckets of the word's character n-grams (3 to 5, with marked ends) and of the word itself."""
-    text = f"<{word.strip(_MARKS).lower().decode(errors='replace').lower()}>"
-    grams = {text, *(text[i : i + n] for n in (3, 4, 5) for i in range(len(text) - n + 1))}
-    return [zlib.crc32(g.encode()) % buckets for g in grams]
+def subwords(word: bytes) -> list[str]:
+    """The word's distinct character n-grams (3 to 5, with marked ends) and the word itself."""
+    text = f"<{word.strip(_MARKS).decode(errors='replace').lower()}>"
+    grams = [text[i : i + n] for n in (3, 4, 5) for i in range(len(text) - n + 1)]
+    return list(dict.fromkeys([text, *grams]))
 
 
 @dataclass
 class SubwordModel:
-    """``effects`` holds what each n-gram bucket adds to the log-odds of label 1."""
+    """``effects`` holds what n-grams add to the log-odds of label 1; all others add nothing."""
 
-    effects: np.ndarray
+    effects: dict[str, float]
     bias: float
     limit: int = 1_000_000
 
     def scorer(self) -> Callable[[bytes | None], float]:
         """A function from a text to its score between 0 and 1."""
-        effects, buckets, limit = self.effects, len(self.effects), self.limit
+        effects, telling, limit = self.effects, frozenset(self.effects), self.limit
 
         class Effects(dict):
             def __missing__(self, word: bytes) -> float:
-                value = float(effects[subwords(word, buckets)].mean())
+                grams = subwords(word)
+                # An exact sum, since a set has no fixed order.
+                value = fsum(effects[g] for g in telling.intersection(grams)) / len(grams)
                 if len(word) <= 64:
                     if len(self) >= limit:
                         self.clear()
@@ -60,7 +63,7 @@ class SubwordModel:
         def score(text: bytes | None) -> float:
             words = text.split() if text else []
             mean = sum(map(known.__getitem__, words)) / len(words) if words else 0.0
-            return float(1 / (1 + np.exp(-np.clip(self.bias + mean, -30, 30))))
+            return 1 / (1 + exp(-min(30.0, max(-30.0, self.bias + mean))))
 
         return score
 
@@ -89,7 +92,6 @@ class _Links:
 def train(
     texts: list[bytes],
     labels: list[int],
-    buckets: int = 1 << 18,
     width: int = 4,
     steps: int = 150,
     min_deviations: float = 5.0,
@@ -99,7 +101,7 @@ def train(
     weigh the same. With one label only, every text scores as that label; with none, 0."""
     y = np.array(labels, int)
     if len(set(labels)) < 2:
-        return SubwordModel(np.zeros(buckets), 30.0 if labels and labels[0] else -30.0)
+        return SubwordModel({}, 30.0 if labels and labels[0] else -30.0)
     words: dict[bytes, int] = {}
     of_text = array("q"), array("q"), array("d")  # text, word, share of the text's words
     for i, text in enumerate(texts):
@@ -108,22 +110,23 @@ def train(
             of_text[0].append(i)
             of_text[1].append(words.setdefault(word, len(words)))
             of_text[2].append(k / found.total())
-    of_word = array("q"), array("q"), array("d")  # word, bucket, share of the word's n-grams
-    for word, i in words.items():
-        grams = subwords(word, buckets)
-        of_word[0].extend([i] * len(grams))
-        of_word[1].extend(grams)
-        of_word[2].extend([1 / len(grams)] * len(grams))
-    w, g, share = map(np.array, of_word)
+    ids: defaultdict[str, int] = defaultdict(count().__next__)
+    grams, lengths = array("i"), array("i")  # of all words in turn
+    for word in words:
+        found = subwords(word)
+        grams.extend(map(ids.__getitem__, found))
+        lengths.append(len(found))
+    g, lengths = np.array(grams), np.array(lengths)
+    w, share = np.repeat(np.arange(len(words)), lengths), np.repeat(1 / lengths, lengths)
     # Only n-grams that one label's texts hold clearly more often can tell labels apart; the
     # others, by far the most, could only be learnt by heart.
     texts_of, words_of, text_share = map(np.array, of_text)
-    held = [np.bincount(g, np.bincount(words_of[y[texts_of] == k], minlength=len(words))[w], buckets) for k in (0, 1)]
+    held = [np.bincount(g, np.bincount(words_of[y[texts_of] == k], minlength=len(words))[w], len(ids)) for k in (0, 1)]
     held[0] *= held[1].sum() / held[0].sum()
     more, less = np.maximum(*held), np.minimum(*held)
     common = ((more - less > min_deviations * np.sqrt(more + less)) & (more > 1.5 * less))[g]
     if not common.any():
-        return SubwordModel(np.zeros(buckets), 0.0)
+        return SubwordModel({}, 0.0)
     used, g = np.unique(g[common], return_inverse=True)
     word_grams = _Links(w[common], g, share[common])
     telling = np.isin(words_of, w[common])  # the other words' vectors stay zero
@@ -147,9 +150,9 @@ def train(
             m += 0.1 * (slope - m)
             v += 0.01 * (slope**2 - v)
             value -= 0.03 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    effects = np.zeros(buckets)
-    effects[used] = gain * (vectors @ (softmax[:, 1] - softmax[:, 0]))
-    return SubwordModel(effects, float(bias[1] - bias[0]))
+    names = list(ids)
+    effects = gain * (vectors @ (softmax[:, 1] - softmax[:, 0]))
+    return SubwordModel({names[i]: float(x) for i, x in zip(used, effects)}, float(bias[1] - bias[0]))
 
 
 def train_on_sample(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> SubwordModel:
