@@ -213,6 +213,31 @@ def test_toxicity_is_told_from_unseen_spellings(spark):
     assert all(0 <= found[i] < 0.7 for i in (900, 901))
 
 
+def test_thirty_toxic_texts_are_enough_to_learn_from():
+    """Made-up words; the marked ones stand for insults, each of which few texts hold."""
+    rng = random.Random(6)
+    plain = ["".join(rng.choice("aeionrst") for _ in range(rng.randint(3, 8))) for _ in range(300)]
+    insults = ["blurgh", "zwickly", "fumpkud", "gygvax"]
+
+    def made(n, toxic):
+        texts = [[rng.choice(plain) for _ in range(60)] for _ in range(n)]
+        for i, words in enumerate(texts if toxic else []):
+            words[7] = insults[i % 4]
+        return [" ".join(words).encode() for words in texts]
+
+    score = toxicity.train(made(250, False) + made(30, True), [0] * 250 + [1] * 30).scorer()
+    assert sum(score(t) >= 0.7 for t in made(100, True)) >= 90
+    assert sum(score(t) >= 0.7 for t in made(100, False)) <= 5
+
+
+def test_labels_that_teach_nothing_give_a_warning():
+    texts = [b"one two three"] * 20
+    with pytest.warns(UserWarning, match="teach nothing"):
+        assert toxicity.train(texts, [0, 1] * 10).scorer()(b"one") == 0.5
+    with pytest.warns(UserWarning, match="teach nothing"):
+        assert toxicity.train([*texts, b"four five"], [0] * 20 + [1]).scorer()(b"five") == 0.5
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for result in (
