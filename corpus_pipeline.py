@@ -45,8 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Places the pieces of all documents in sequences of 1024 tokens."""
-    return packing.pack_documents(docs, tokenizer_file())
+    """Places the pieces of all documents, with their token ids, in sequences of 1024 tokens."""
+    return packing.pack_documents(docs, tokenizer_file(), keep_ids=True)
 
 
 STAGES = [

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from launchlake.llm import line_dedup, mixing, packing, shingle_join, substrings, token_counts, toxicity
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -154,6 +155,13 @@ def test_packed_pieces_fill_sequences_without_gaps_and_restore_the_documents(doc
     assert len(places) <= 1.05 * max(big, sum(r["length"] for r in rows) / 128) + 1
 
 
+def test_the_pipeline_ends_in_token_ids(spark, docs, texts):
+    library, found = Tokenizer.from_file(TOKENIZER), defaultdict(list)
+    for r in corpus_pipeline.pack_sequences(spark, docs, "").orderBy("doc_id", "piece").collect():
+        found[r["doc_id"]] += r["ids"]
+    assert found == {i: library.encode(t or "", add_special_tokens=False).ids + [2] for i, t in texts.items()}
+
+
 def test_plans_use_every_piece_once():
     rng = random.Random(2)
     counts = dict(Counter(min(1024, int(rng.expovariate(1 / 300)) + 1) for _ in range(20000)))
