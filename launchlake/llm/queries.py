@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchlake.llm import graph_search, line_dedup, mixing, neighbors, packing, shingle_join, substrings, token_counts, toxicity, warc
+from launchlake.llm import exact_search, filter_audit, graph_search, line_dedup, mixing, neighbors, packing, shingle_join, substrings, token_counts, toxicity, warc
 
 from launchlake.sources.store import new_work_dir
 
@@ -99,3 +99,14 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occur earlier in the corpus."""
     return substrings.remove_repeats(_table(spark, folder, "documents"))
+
+
+def exact_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 vectors of largest integer inner product for every vector whose id is divisible by 100."""
+    vectors = _table(spark, folder, "embeddings")
+    return exact_search.top_k(vectors.where("vec_id % 100 = 0"), vectors, k=10, scale=1024)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove per language, in every order they can run in."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
