@@ -311,7 +311,7 @@ def settle_payloads(
     cut_names = _cut_customers()
     checks = (
         _required(["name", "type", "manufacturer"])
-        + _lengths({"name": 50, "type": 50, "manufacturer": 100})
+        + _lengths({"name": 50, "type": 50, "manufacturer": 100, "nationality": 50})
         + [
             ("required:customers", F.col("customers").isNull() | (F.size("customers") == 0)),
             ("required:customer", F.exists("customers", lambda c: c.isNull())),
@@ -341,7 +341,7 @@ def link_customers(
     listed = accepted.select(
         F.col("id").alias("payload_id"),
         "ord",
-        "nationality",
+        cut("nationality", 50).alias("nationality"),
         F.posexplode(_cut_customers()).alias("pos", "name"),
     )
     customers = upsert_customers(listed, stored_customers, marks.get("payload_customers", 0), rng)
@@ -656,7 +656,7 @@ def launch_calls(feed: DataFrame, tables: dict[str, DataFrame], cores: int, work
     be present, the static fire must precede the launch, and the cores must
     be distinct. Every core takes the first core's landing intent and keeps
     its own landing outcome and pad (null when the pad is unknown). First wins
-    per name among the calls; names may have any length.
+    per name among the calls.
 
     Returns (settled calls, accepted core flights with names).
     """
@@ -679,8 +679,7 @@ def launch_calls(feed: DataFrame, tables: dict[str, DataFrame], cores: int, work
             "left",
         )
     )
-    checks = [check for check in launch_checks() if check[0] != "length:full_name"]
-    staged = staged.withColumn("reason", first_failure(checks)).withColumn("key", F.col("full_name"))
+    staged = staged.withColumn("reason", first_failure(launch_checks())).withColumn("key", cut("full_name", 100))
     settled = work.materialize(first_wins(staged, "key", None, "duplicate:full_name"), "calls")
     accepted = settled.where(F.col("reason").isNull()).select(
         "ord",

@@ -21,27 +21,30 @@ from launchlake.operators import loads as Lo
 from launchlake.operators import normalize as N
 from launchlake.operators import reports as R
 from launchlake.plans import load_all as LA
-from launchlake.sources.feeds import read_feed, read_feeds
+from launchlake.schemas import LOAD_ORDER
+from launchlake.sources.feeds import feed_versions, read_feed, read_feeds
 from launchlake.functions.keys import ord_range
 from launchlake.sources.store import Store, Tables, Work, new_work_dir
 
-_loaded: dict[tuple[str, str, str], Store] = {}
+ALL_FEEDS = tuple(feed for feed, _ in LOAD_ORDER)
+
+_loaded: dict[tuple, Store] = {}
 _lock = threading.Lock()
 
 
-def loaded_store(spark: SparkSession, feeds_dir: str, as_of: str = AS_OF) -> Store:
-    """The store of a full load of ``feeds_dir``, loaded once per application."""
-    key = (spark.sparkContext.applicationId, feeds_dir, as_of)
+def loaded_store(spark: SparkSession, feeds_dir: str, as_of: str = AS_OF, feeds: tuple[str, ...] = ALL_FEEDS) -> Store:
+    """The store of a load of ``feeds_dir``, loaded once per application and state of its files.
+    Jobs over few tables name the ``feeds`` they need; no others are read."""
+    key = (spark.sparkContext.applicationId, as_of, feeds, feed_versions(spark, feeds_dir, feeds))
     with _lock:
         if key not in _loaded:
             store = Store(spark, new_work_dir(spark, "store"))
-            LA.load_all(spark, read_feeds(spark, feeds_dir), store, as_of=as_of)
-            _loaded[key] = store
+            _loaded[key] = LA.load_all(spark, read_feeds(spark, feeds_dir, feeds), store, as_of=as_of)
         return _loaded[key]
 
 
-def loaded_tables(spark: SparkSession, feeds_dir: str, as_of: str = AS_OF) -> Tables:
-    return loaded_store(spark, feeds_dir, as_of).tables()
+def loaded_tables(spark: SparkSession, feeds_dir: str, *feeds: str) -> Tables:
+    return loaded_store(spark, feeds_dir, feeds=feeds or ALL_FEEDS).tables()
 
 
 # --- normalization -----------------------------------------------------------
@@ -324,31 +327,29 @@ def _feed_counts_of(t: Tables, feed: DataFrame, table: str, cols: list[str]) ->
 
 
 def load_rockets(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Stored rockets of the full load."""
-    return loaded_tables(spark, feeds_dir)["rockets"].select(
+    """Stored rockets."""
+    return loaded_tables(spark, feeds_dir, "rocket_feed")["rockets"].select(
         "id", "name", "full_name", "active", "company", "country", "weight", "leo_payload_weight", "mars_payload_weight"
     )
 
 
 def load_cores(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Stored cores of the full load."""
-    return loaded_tables(spark, feeds_dir)["cores"].select("id", "serial_id", "status", "original_launch", "reuse_count")
+    """Stored cores."""
+    return loaded_tables(spark, feeds_dir, "core_feed")["cores"].select("id", "serial_id", "status", "original_launch", "reuse_count")
 
 
 def load_launch_pads(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Launch pads as their own load stores them: the counters of the feed,
     before launches are counted on them."""
-    t = loaded_tables(spark, feeds_dir)
-    feed = read_feed(spark, feeds_dir, "launchpad_feed")
-    pads = _feed_counts_of(t, feed, "launch_pads", ["attempted_launches", "successful_launches"])
-    return pads.join(t["locations"].select("id", "lat", "lon"), "id").select(
+    t = loaded_tables(spark, feeds_dir, "launchpad_feed")
+    return t["launch_pads"].join(t["locations"].select("id", "lat", "lon"), "id").select(
         "id", "name", "full_name", "status", "attempted_launches", "successful_launches", "lat", "lon"
     )
 
 
 def load_landing_pads(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Stored landing pads with their coordinates."""
-    t = loaded_tables(spark, feeds_dir)
+    t = loaded_tables(spark, feeds_dir, "launchpad_feed", "landpad_feed")
     return t["landing_pads"].join(t["locations"].select("id", "lat", "lon"), "id").select(
         "id", "name", "full_name", "status", "landing_type", "attempted_landings", "successful_landings", "lat", "lon"
     )
@@ -357,7 +358,7 @@ def load_landing_pads(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def load_payloads(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Payloads as their own load stores them, before missions and launches
     are assigned."""
-    t = loaded_tables(spark, feeds_dir)
+    t = loaded_tables(spark, feeds_dir, "payload_feed")
     firsts = t["payload_customers"].select(F.col("id").alias("some_customer_id"), F.col("name").alias("first_customer"))
     return t["payloads"].join(firsts, "some_customer_id").select(
         "id",
@@ -373,12 +374,12 @@ def load_payloads(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def upsert_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Stored customers with the earliest accepted nationality."""
-    return loaded_tables(spark, feeds_dir)["payload_customers"].select("id", "name", "nationality")
+    return loaded_tables(spark, feeds_dir, "payload_feed")["payload_customers"].select("id", "name", "nationality")
 
 
 def link_payload_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Payload-customer links by name."""
-    t = loaded_tables(spark, feeds_dir)
+    t = loaded_tables(spark, feeds_dir, "payload_feed")
     return (
         t["payload_belonging"]
         .join(t["payloads"].select(F.col("id").alias("payload_id"), F.col("name").alias("payload_name")), "payload_id")
@@ -392,7 +393,7 @@ def link_payload_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def load_missions(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Stored missions with their first listed payload."""
-    t = loaded_tables(spark, feeds_dir)
+    t = loaded_tables(spark, feeds_dir, "payload_feed", "mission_feed")
     return t["missions"].join(
         t["payloads"].select(F.col("id").alias("some_payload_id"), F.col("name").alias("first_payload")),
         "some_payload_id",
@@ -401,7 +402,7 @@ def load_missions(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def assign_payload_missions(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each stored payload's mission, the latest listing one winning."""
-    t = loaded_tables(spark, feeds_dir)
+    t = loaded_tables(spark, feeds_dir, "payload_feed", "mission_feed")
     return (
         t["payloads"]
         .select(F.col("name").alias("payload_name"), F.col("mission_id").alias("id"))
@@ -476,7 +477,7 @@ def resolve_natural_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def resolve_location(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The stored location of each landing pad record's coordinate."""
-    t = loaded_tables(spark, feeds_dir)
+    t = loaded_tables(spark, feeds_dir, "launchpad_feed", "landpad_feed")
     pads = N.flatten_landing_pads(read_feed(spark, feeds_dir, "landpad_feed")).select("ord", "lat", "lon")
     return pads.join(t["locations"].select(F.col("id").alias("location_id"), "lat", "lon"), ["lat", "lon"], "left").select(
         "ord", "location_id"

@@ -3,8 +3,9 @@
 Feeds load in dependency order: rockets, cores, launch pads, landing pads,
 payloads (with customers and links), missions (with payload assignment) and
 launches (with core flights, pad counters and payload manifests). Every
-stored table is written once into the output store; intermediate results go
-to the job's own work folder. Records that are not loaded land in the
+stored table is written once into the output store; on top of an earlier store only
+new rows and the folders with changed payloads are. Intermediate results go to the job's
+own work folder. Records that are not loaded land in the
 ``feed_rejects`` quarantine table with a reason, and ``load_report`` counts
 records read and loaded per feed.
 """
@@ -42,9 +43,13 @@ def load_all(
     as_of: str = AS_OF,
     work: Work | None = None,
     include_launches: bool = True,
+    unreadable: dict[str, DataFrame] | None = None,
 ) -> Store:
     """Load the feeds into ``out``, on top of the tables in ``stored`` (an
-    empty database when None). Loading the same feeds again adds no rows.
+    empty database when None), whose files ``out`` keeps. Loading the same
+    feeds again adds no rows. Feeds that are left out load nothing: landing pads need
+    launch pads, missions need payloads and launches need all other feeds. ``unreadable`` has, per feed, elements that are no records
+    (``ord``, ``reason``); they are quarantined and counted with the feed.
     ``include_launches=False`` loads the six feeds other than launches, leaving the
     launch feed to a later (for example streaming) load.
 
@@ -55,19 +60,21 @@ def load_all(
     for the payloads.
     """
     work = work or Work(spark, "load")
-    tables: Tables = stored.tables() if stored else {n: empty(spark, s) for n, s in TABLE_SCHEMAS.items()}
+    tables: Tables = {n: empty(spark, s) for n, s in TABLE_SCHEMAS.items()} | (stored.tables() if stored else {})
     marks0 = dict(stored.high_water()) if stored else {}
+    if stored:
+        out.based_on(stored)
 
     def rockets() -> _Branch:
         feed = feeds["rocket_feed"]
         r = L.load_rockets(feed, tables["rockets"], marks0.get("rockets", 0), ord_range(feed), work)
-        t = {"rockets": out.write("rockets", _union(tables["rockets"], r.rows["rockets"], "rockets"))}
+        t = {"rockets": out.append("rockets", r.rows["rockets"])}
         return _Branch(t, {"rockets": r.outcomes()}, r.high_water)
 
     def cores() -> _Branch:
         feed = feeds["core_feed"]
         c = L.load_cores(feed, tables["cores"], marks0.get("cores", 0), ord_range(feed), work)
-        t = {"cores": out.write("cores", _union(tables["cores"], c.rows["cores"], "cores"))}
+        t = {"cores": out.append("cores", c.rows["cores"])}
         return _Branch(t, {"cores": c.outcomes()}, c.high_water)
 
     def pads() -> _Branch:
@@ -77,16 +84,17 @@ def load_all(
         )
         locations = _union(tables["locations"], lp.rows["locations"], "locations")
         launch_pads = _union(tables["launch_pads"], lp.rows["launch_pads"], "launch_pads")
+        if "landpad_feed" not in feeds:
+            out.append("locations", lp.rows["locations"])
+            return _Branch({"launch_pads": launch_pads}, {"launchpads": lp.outcomes()}, lp.high_water)
         feed = feeds["landpad_feed"]
         ld = L.load_landing_pads(
             feed, locations, tables["landing_pads"], lp.high_water["locations"], ord_range(feed), work
         )
-        out.write("locations", _union(locations, ld.rows["locations"], "locations"))
+        out.append("locations", lp.rows["locations"].unionByName(ld.rows["locations"]))
         t = {
             "launch_pads": work.materialize(launch_pads, "launch_pads_seed"),
-            "landing_pads": out.write(
-                "landing_pads", _union(tables["landing_pads"], ld.rows["landing_pads"], "landing_pads")
-            ),
+            "landing_pads": out.append("landing_pads", ld.rows["landing_pads"]),
         }
         return _Branch(t, {"launchpads": lp.outcomes(), "landpads": ld.outcomes()}, ld.high_water)
 
@@ -98,41 +106,41 @@ def load_all(
 
         def customers() -> DataFrame:
             p = L.link_customers(settled, tables["payload_customers"], marks0, rng, work)
-            out.write(
-                "payload_customers",
-                _union(tables["payload_customers"], p.rows["payload_customers"], "payload_customers"),
-            )
-            out.write(
-                "payload_belonging",
-                _union(tables["payload_belonging"], p.rows["payload_belonging"], "payload_belonging"),
-            )
+            out.append("payload_customers", p.rows["payload_customers"])
+            out.append("payload_belonging", p.rows["payload_belonging"])
             return p
 
+        if "mission_feed" not in feeds:
+            p = customers()
+            none = empty(spark, "payload_id bigint, new_mission_id bigint")
+            return _Branch({"new_payloads": p.rows["payloads"], "assignments": none}, {"payloads": p.outcomes()}, p.high_water)
         with ThreadPoolExecutor(max_workers=2) as side:
             # Customers and links need only the accepted payloads; missions need
             # only their names and ids, so the two proceed side by side.
             linked = side.submit(customers)
             feed = feeds["mission_feed"]
             m = L.load_missions(feed, keys, tables["missions"], marks0.get("missions", 0), ord_range(feed), work)
-            written = side.submit(out.write, "missions", _union(tables["missions"], m.rows["missions"], "missions"))
+            written = side.submit(out.append, "missions", m.rows["missions"])
             accepted = m.settled.where(F.col("reason").isNull()).join(m.rows["missions"].select("ord", "id"), "ord")
             assignments = L.mission_assignments(accepted, keys)
             p = linked.result()
-            stored_payloads = _union(tables["payloads"], p.rows["payloads"], "payloads")
-            t = {"payloads": work.materialize(L.assign_payload_missions(stored_payloads, assignments), "payloads_missions")}
+            new = work.materialize(L.assign_payload_missions(p.rows["payloads"], assignments), "new_payloads")
+            t = {"payloads": _union(tables["payloads"], new, "payloads"), "new_payloads": new, "assignments": assignments}
             written.result()
         return _Branch(t, {"payloads": p.outcomes(), "missions": m.outcomes()}, {**p.high_water, **m.high_water})
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        lookups = [pool.submit(f) for f in (rockets, cores, pads)]
-        payload_branch = pool.submit(payloads)
+        starts = (("rocket_feed", rockets), ("core_feed", cores), ("launchpad_feed", pads))
+        lookups = [pool.submit(f) for feed, f in starts if feed in feeds]
+        payload_branch = pool.submit(payloads) if "payload_feed" in feeds else None
         branches = [f.result() for f in lookups]
         current: Tables = {"launches": tables["launches"]}
         for b in branches:
             current.update(b.tables)
+        include_launches = include_launches and "launch_feed" in feeds
         if include_launches:
             checked = check_launches(feeds["launch_feed"], current, marks0.get("launches", 0), as_of, work)
-        branches.append(payload_branch.result())
+        branches += [payload_branch.result()] if payload_branch else []
     outcomes: dict[str, DataFrame] = {}
     marks = dict(marks0)
     for b in branches:
@@ -140,37 +148,40 @@ def load_all(
         outcomes.update(b.outcomes)
         marks.update(b.high_water)
 
-    writes = []
+    attachments = empty(spark, "payload_id bigint, new_launch_id bigint")
+    launch_pads, writes = current.get("launch_pads"), []
     if include_launches:
         step = attach_manifests(checked, current, work)
         outcomes["launches"] = step.outcomes
         marks["launches"] = step.high_water
-        writes += [
-            ("launches", _union(tables["launches"], step.launches, "launches")),
-            ("launch_cores", _union(tables["launch_cores"], step.launch_cores, "launch_cores")),
-            ("launch_pads", L.add_pad_counts(current["launch_pads"], step.counted)),
-            ("payloads", L.attach(current["payloads"], step.attachments)),
-        ]
-    else:
-        writes += [
-            ("launches", tables["launches"]),
-            ("launch_cores", tables["launch_cores"]),
-            ("launch_pads", current["launch_pads"]),
-            ("payloads", current["payloads"]),
-        ]
+        attachments = step.attachments
+        launch_pads = L.add_pad_counts(launch_pads, step.counted)
+        writes += [("launches", step.launches), ("launch_cores", step.launch_cores)]
+    elif not stored and len(feeds) >= len(LOAD_ORDER) - 1:
+        writes += [(n, tables[n]) for n in ("launches", "launch_cores")]
+
+    def payloads_with_launches() -> None:
+        update = lambda rows: L.attach(L.assign_payload_missions(rows, current["assignments"]), attachments)
+        if stored:
+            moved = current["assignments"].select("payload_id").unionByName(attachments.select("payload_id"))
+            out.revise("payloads", moved.withColumnRenamed("payload_id", "id"), update)
+        out.append("payloads", L.attach(current["new_payloads"], attachments))
+
     settled = reduce(
         DataFrame.unionByName,
-        [outcomes[name].select(F.lit(name).alias("feed"), "ord", "reason") for _, name in LOAD_ORDER if name in outcomes],
+        [outcomes[name].select(F.lit(name).alias("feed"), "ord", "reason") for _, name in LOAD_ORDER if name in outcomes]
+        + [rows.select(F.lit(dict(LOAD_ORDER)[feed]).alias("feed"), "ord", "reason") for feed, rows in (unreadable or {}).items()],
     )
     report = settled.groupBy("feed").agg(
         F.count("*").alias("total"), F.count_if(F.col("reason").isNull()).alias("loaded")
     )
-    tasks = [lambda n=n, df=df: out.write(n, df) for n, df in writes]
+    tasks = [lambda n=n, df=df: out.append(n, df) for n, df in writes]
+    tasks += [payloads_with_launches] * ("payload_feed" in feeds) + [lambda: out.write("launch_pads", launch_pads)] * ("launchpad_feed" in feeds)
     tasks.append(lambda: out.write("feed_rejects", settled.where(F.col("reason").isNotNull()), REJECTS_SCHEMA))
     tasks.append(lambda: out.write("load_report", report, LOAD_REPORT_SCHEMA))
     concurrently(tasks)
     out.write_high_water(marks)
-    return out
+    return out.commit()
 
 
 @dataclass

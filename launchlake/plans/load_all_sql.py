@@ -130,11 +130,12 @@ p_staged AS (
 ),
 p_accepted AS (
   SELECT ord - (SELECT min(ord) FROM payload_feed) + 1 AS id, left(name, 50) AS name, left(type, 50) AS type,
-         CAST(weight AS FLOAT) AS weight, left(manufacturer, 100) AS manufacturer, nationality,
+         CAST(weight AS FLOAT) AS weight, left(manufacturer, 100) AS manufacturer, left(nationality, 50) AS nationality,
          list_transform(customers, lambda c: left(c, 50)) AS customers, ord
   FROM p_staged
   WHERE name IS NOT NULL AND type IS NOT NULL AND manufacturer IS NOT NULL
     AND {fits('name', 50)} AND {fits('type', 50)} AND {fits('manufacturer', 100)}
+    AND (nationality IS NULL OR {fits('nationality', 50)})
     AND customers IS NOT NULL AND len(customers) > 0
     AND len(list_filter(customers, lambda c: c IS NULL)) = 0
     AND len(list_filter(customers, lambda c: length(rtrim(c, ' ')) > 50)) = 0
@@ -331,7 +332,11 @@ RESOLVE_LOCATION_SQL = STORED_TABLES_SQL + """
 SELECT s.ord, l.id AS location_id FROM ld_staged s LEFT JOIN locations l ON l.lat = s.lat AND l.lon = s.lon"""
 
 _CALLS = """
-, calls AS (SELECT * FROM l_valid WHERE len(cores) = {n} QUALIFY row_number() OVER (PARTITION BY full_name ORDER BY ord) = 1),
+, calls AS (
+  SELECT * REPLACE (left(full_name, 100) AS full_name) FROM l_valid
+  WHERE len(cores) = {n} AND length(rtrim(full_name, ' ')) <= 100
+  QUALIFY row_number() OVER (PARTITION BY left(full_name, 100) ORDER BY ord) = 1
+),
 call_cores AS (
   SELECT c.ord, i.pos, lc.core.core_serial AS core_serial, c.cores[1].landing_intent AS land_intent,
          lc.core.land_success AS land_success, lp.name AS landing_pad_name

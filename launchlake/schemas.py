@@ -96,6 +96,7 @@ STORED_TABLES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
 PARTITIONED: dict[str, tuple[str, str]] = {"launches": ("launch_year", "launch_date")}
 
 # Side tables kept beside the stored tables by a load.
+MANIFEST_SCHEMA = "table_name string, place int, folder string"
 HIGH_WATER_SCHEMA = "table_name string, high_water bigint"
 REJECTS_SCHEMA = "feed string, ord bigint, reason string"
 LOAD_REPORT_SCHEMA = "feed string, total bigint, loaded bigint"

@@ -26,6 +26,19 @@ def read_feeds(spark: SparkSession, feeds_dir: str, names: tuple[str, ...] | Non
     return {n: read_feed(spark, feeds_dir, n) for n in names}
 
 
+def feed_versions(spark: SparkSession, feeds_dir: str, names: tuple[str, ...]) -> tuple:
+    """Name, size and time of every file of the feeds; it differs once a feed has changed."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    found = []
+    for name in names:
+        path = hadoop.Path(feed_path(feeds_dir, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def read_json_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Landed JSON arrays, one array of records per file, as a feed.
 

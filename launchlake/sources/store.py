@@ -1,7 +1,7 @@
-"""Stored tables: a folder of Parquet tables, one sub-folder per table.
+"""Stored tables in versions, as folders of Parquet files.
 
-A store is written once per table and never overwritten; a change produces a
-new store. Intermediate results of a job go to a work folder that the job
+Nothing is ever overwritten; a change produces a new version, which shares the
+files of the tables and rows it leaves alone. Intermediate results of a job go to a work folder that the job
 creates itself under the shared folder named by ``spark.checkpoint.dir``, so
 a lost executor costs a re-read of that Parquet, never a recomputation of
 the whole lineage.
@@ -10,15 +10,20 @@ the whole lineage.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from launchlake.schemas import HIGH_WATER_SCHEMA, PARTITIONED, TABLE_SCHEMAS
+from launchlake.schemas import HIGH_WATER_SCHEMA, MANIFEST_SCHEMA, PARTITIONED, TABLE_SCHEMAS
 
 Tables = dict[str, DataFrame]
 
+# A table spread over more folders than this is written as one at the next append.
+_MOST_FOLDERS = 32
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables."""
@@ -38,29 +43,82 @@ def empty(spark: SparkSession, schema: str) -> DataFrame:
 
 
 class Store:
-    """Parquet tables under one root folder."""
+    """One version of the stored tables, each table being one or more folders of Parquet files.
+
+    Files are written once and never changed. A store that is ``based_on`` another is its next version:
+    it keeps the files of every table it does not write, :meth:`append` adds a folder beside the old
+    ones, and :meth:`revise` writes only those folders anew that hold a changed row. :meth:`commit`
+    records which folders make up the version, so that :meth:`open` finds them later and a version
+    that failed half way never shows. Earlier versions stay readable.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.folders: dict[str, list[str]] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Store":
+        """A committed version, by its folder."""
+        store = cls(spark, root)
+        for row in spark.read.schema(MANIFEST_SCHEMA).parquet(f"{store.root}/_manifest").sort("table_name", "place").collect():
+            store.folders.setdefault(row["table_name"], []).append(row["folder"])
+        return store
+
+    def based_on(self, earlier: "Store") -> "Store":
+        self.folders = {name: list(paths) for name, paths in earlier.folders.items()} | self.folders
+        return self
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def commit(self) -> "Store":
+        rows = [(name, place, path) for name, paths in sorted(self.folders.items()) for place, path in enumerate(paths)]
+        manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
+        manifest.write.mode("errorifexists").parquet(f"{self.root}/_manifest")
+        return self
+
+    def paths(self, name: str) -> list[str]:
+        return self.folders.get(name, [f"{self.root}/{name}"])
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A stored table; one that is missing raises an error. Partitioned
         tables carry their partition column too."""
-        schema = schema or TABLE_SCHEMAS[name]
+        return self._read(name, self.paths(name), schema)
+
+    def _read(self, name: str, paths: list[str], schema: str | None = None) -> DataFrame:
+        schema = schema or TABLE_SCHEMAS.get(name)
         if name in PARTITIONED:
-            schema = f"{schema}, {PARTITIONED[name][0]} int"
-        return self.spark.read.schema(schema).parquet(self.path(name))
+            reader = self.spark.read.schema(f"{schema}, {PARTITIONED[name][0]} int")
+            return reduce(DataFrame.unionByName, [reader.parquet(path) for path in paths])
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
 
     def write(self, name: str, df: DataFrame, schema: str | None = None) -> DataFrame:
-        """Write a table once and return it read back from Parquet."""
-        schema = schema or TABLE_SCHEMAS.get(name)
-        if schema is not None:
-            cols = [c.strip().split(" ")[0] for c in _columns(schema)]
-            df = df.select(*cols)
+        """Write a whole table once and return it read back from Parquet."""
+        self.folders[name] = [self._save(name, df, name, schema)]
+        return self.read(name, schema)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a stored table and return the whole of it. A table of very many folders
+        becomes one again, so that reading it stays cheap."""
+        paths = self.folders.get(name, [])
+        if len(paths) >= _MOST_FOLDERS:
+            columns = [c.strip().split(" ")[0] for c in _columns(TABLE_SCHEMAS[name])]
+            rows, paths = self.read(name).select(*columns).unionByName(rows.select(*columns)), []
+        self.folders[name] = [*paths, self._save(name, rows, name)]
+        return self.read(name)
+
+    def revise(self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame], key: str = "id") -> DataFrame:
+        """Apply ``change`` to a stored table whose rows change only where ``touched`` holds their ``key``."""
+        paths = []
+        for place, path in enumerate(self.paths(name)):
+            rows = self._read(name, [path])
+            if not rows.join(touched.select(key), key, "left_semi").isEmpty():
+                path = self._save(name, change(rows), f"{name}-revised-{place}")
+            paths.append(path)
+        self.folders[name] = paths
+        return self.read(name)
+
+    def _save(self, name: str, df: DataFrame, folder: str, schema: str | None = None) -> str:
+        if schema := schema or TABLE_SCHEMAS.get(name):
+            df = df.select(*[c.strip().split(" ")[0] for c in _columns(schema)])
         writer = df.write.mode("errorifexists")
         if name in PARTITIONED:
             # Range-partitioned on (year, date) and sorted by date: each task
@@ -69,11 +127,12 @@ class Store:
             part, date = PARTITIONED[name]
             ranged = df.withColumn(part, F.year(date)).repartitionByRange(part, date).sortWithinPartitions(date)
             writer = ranged.write.mode("errorifexists").partitionBy(part)
-        writer.parquet(self.path(name))
-        return self.read(name, schema) if schema else self.spark.read.parquet(self.path(name))
+        writer.parquet(f"{self.root}/{folder}")
+        return f"{self.root}/{folder}"
 
     def tables(self) -> Tables:
-        return {name: self.read(name) for name in TABLE_SCHEMAS}
+        """The stored tables that this version holds."""
+        return {name: self.read(name) for name in TABLE_SCHEMAS if name in self.folders}
 
     def high_water(self) -> dict[str, int]:
         """Largest id ever given per table (a handful of rows)."""
@@ -81,10 +140,7 @@ class Store:
         return {r["table_name"]: int(r["high_water"]) for r in rows}
 
     def write_high_water(self, marks: dict[str, int]) -> None:
-        rows = sorted(marks.items())
-        self.spark.createDataFrame(rows, HIGH_WATER_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
-            self.path("_high_water")
-        )
+        self.write("_high_water", self.spark.createDataFrame(sorted(marks.items()), HIGH_WATER_SCHEMA).coalesce(1), HIGH_WATER_SCHEMA)
 
 
 def _columns(schema: str) -> list[str]:
@@ -122,8 +178,7 @@ def coerce_rows(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
 
 
 def append_rows(stored: Store, name: str, rows: DataFrame, out: Store) -> tuple[DataFrame, DataFrame]:
-    """Store ``stored``'s table plus the coerced ``rows`` in ``out``; returns
+    """Add the coerced ``rows`` to ``stored``'s table in ``out``, its next version; returns
     (the new table, the refused rows)."""
     coerced, refused = coerce_rows(rows, name)
-    table = out.write(name, stored.read(name).select(*coerced.columns).unionByName(coerced))
-    return table, refused
+    return out.based_on(stored).append(name, coerced), refused
