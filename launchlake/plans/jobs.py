@@ -22,7 +22,7 @@ from launchlake.operators import normalize as N
 from launchlake.operators import reports as R
 from launchlake.plans import load_all as LA
 from launchlake.schemas import LOAD_ORDER
-from launchlake.sources.feeds import feed_versions, read_feed, read_feeds
+from launchlake.sources.feeds import feed_versions, read_feed, read_feeds, read_json_feed
 from launchlake.functions.keys import ord_range
 from launchlake.sources.store import Store, Tables, Work, new_work_dir
 
@@ -444,6 +444,15 @@ def incremental_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return LA.load_report(second)
 
 
+def load_landed_json(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Loads the feeds from landed JSON arrays, the files of each feed being in a folder of its name,
+    and returns the load report. Elements that are no records are quarantined and counted."""
+    landed = dict(zip(ALL_FEEDS, LA.concurrently([lambda n=n: read_json_feed(spark, f"{landing_dir}/{n}", n) for n in ALL_FEEDS])))
+    feeds = {n: df.where(F.col("_corrupt").isNull()).drop("_corrupt") for n, df in landed.items()}
+    unreadable = {n: df.where(F.col("_corrupt").isNotNull()).select("ord", F.lit("unreadable").alias("reason")) for n, df in landed.items()}
+    return LA.load_report(LA.load_all(spark, feeds, Store(spark, new_work_dir(spark, "json-store")), unreadable=unreadable))
+
+
 def attach_launch_manifests(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Payloads attached by the accepted launches' manifests."""
     return C.payload_launches(loaded_tables(spark, feeds_dir)).where(F.col("launch_name").isNotNull())

@@ -100,3 +100,18 @@ MANIFEST_SCHEMA = "table_name string, place int, folder string"
 HIGH_WATER_SCHEMA = "table_name string, high_water bigint"
 REJECTS_SCHEMA = "feed string, ord bigint, reason string"
 LOAD_REPORT_SCHEMA = "feed string, total bigint, loaded bigint"
+
+
+def top_level_columns(ddl: str) -> list[str]:
+    """Split a DDL column list on commas that are not inside <...>."""
+    parts, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            parts.append(ddl[start:i])
+            start = i + 1
+    parts.append(ddl[start:])
+    return [p for p in (s.strip() for s in parts) if p]

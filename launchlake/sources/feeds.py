@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from launchlake.schemas import FEED_SCHEMAS
+from launchlake.schemas import FEED_SCHEMAS, top_level_columns
+from launchlake.sources.store import Work
 
 
 def feed_path(feeds_dir: str, name: str) -> str:
@@ -43,35 +44,27 @@ def read_json_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Landed JSON arrays, one array of records per file, as a feed.
 
     Files are taken in name order; ``ord`` is the record's position plus the
-    number of records in earlier files. Each record is parsed on its own, so a
-    record whose fields have the wrong type spoils only itself: it keeps its
-    ``ord`` and its text in ``_corrupt`` while its fields are null. One array
-    file is read by one task, so large feeds should land as many files.
+    number of elements in earlier files. Each element is parsed on its own, so one that
+    is no record, or whose fields have the wrong type, spoils only itself: it keeps its
+    ``ord`` and its text in ``_corrupt`` while its fields are null. A file that holds no
+    array counts as one such element. One array file is read by one task, so large
+    feeds should land as many files. The parsed elements are written to the shared
+    folder, as a load reads them many times.
     """
     record_schema = FEED_SCHEMAS[name].split(",", 1)[1]  # every column but ord
-    files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file"), "value")
-    records = files.select(
-        "file", F.posexplode(F.from_json("value", "array<string>")).alias("pos", "record")
-    )
-    sizes = records.groupBy("file").agg(F.count("*").alias("n"))
-    # Offsets of each file: the record count of all files before it by name.
-    # The file list is small next to the records, so this window is cheap.
-    offsets = sizes.select(
-        "file",
-        F.coalesce(
-            F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("offset"),
-    )
-    parsed = records.join(offsets, "file").select(
-        (F.col("offset") + F.col("pos")).cast("bigint").alias("ord"),
-        F.from_json(
-            "record",
-            f"{record_schema}, _corrupt string",
-            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
-        ).alias("r"),
-    )
-    fields = [F.col(f"r.{c.strip().split(' ')[0]}") for c in _split_top_level(record_schema)]
-    return parsed.select("ord", *fields, F.col("r._corrupt").alias("_corrupt"))
+    elements = F.coalesce(F.from_json("value", "array<string>"), F.array(F.lit("no array")))
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), elements.alias("elements"))
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+    parsed = F.from_json(F.when(F.col("record").startswith("{"), F.col("record")), f"{record_schema}, _corrupt string", options)
+    landed = files.select("file", F.posexplode("elements").alias("pos", "record")).select("file", "pos", "record", parsed.alias("r"))
+    corrupt = F.when(F.col("r").isNull(), F.coalesce("record", F.lit("null"))).otherwise(F.col("r._corrupt"))
+    fields = [F.col(f"r.{c.strip().split(' ')[0]}") for c in top_level_columns(record_schema)]
+    landed = Work(spark, "landed").materialize(landed.select("file", "pos", *fields, corrupt.alias("_corrupt")), name)
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = landed.groupBy("file").agg(F.count("*").alias("n")).select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    # One row per file; the driver lists the files anyway.
+    placed = landed.join(F.broadcast(starts), "file")
+    return placed.select((F.col("start") + F.col("pos")).cast("bigint").alias("ord"), *landed.columns[2:])
 
 
 def read_json_lines_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -85,18 +78,3 @@ def read_json_lines_feed(spark: SparkSession, path: str, name: str) -> DataFrame
         .option("columnNameOfCorruptRecord", "_corrupt")
         .json(path)
     )
-
-
-def _split_top_level(ddl: str) -> list[str]:
-    """Split a DDL column list on commas that are not inside <...>."""
-    parts, depth, start = [], 0, 0
-    for i, ch in enumerate(ddl):
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        elif ch == "," and depth == 0:
-            parts.append(ddl[start:i])
-            start = i + 1
-    parts.append(ddl[start:])
-    return [p for p in (s.strip() for s in parts) if p]

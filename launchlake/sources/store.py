@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from launchlake.schemas import HIGH_WATER_SCHEMA, MANIFEST_SCHEMA, PARTITIONED, TABLE_SCHEMAS
+from launchlake.schemas import HIGH_WATER_SCHEMA, MANIFEST_SCHEMA, PARTITIONED, TABLE_SCHEMAS, top_level_columns
 
 Tables = dict[str, DataFrame]
 
@@ -100,7 +100,7 @@ class Store:
         becomes one again, so that reading it stays cheap."""
         paths = self.folders.get(name, [])
         if len(paths) >= _MOST_FOLDERS:
-            columns = [c.strip().split(" ")[0] for c in _columns(TABLE_SCHEMAS[name])]
+            columns = [c.strip().split(" ")[0] for c in top_level_columns(TABLE_SCHEMAS[name])]
             rows, paths = self.read(name).select(*columns).unionByName(rows.select(*columns)), []
         self.folders[name] = [*paths, self._save(name, rows, name)]
         return self.read(name)
@@ -118,7 +118,7 @@ class Store:
 
     def _save(self, name: str, df: DataFrame, folder: str, schema: str | None = None) -> str:
         if schema := schema or TABLE_SCHEMAS.get(name):
-            df = df.select(*[c.strip().split(" ")[0] for c in _columns(schema)])
+            df = df.select(*[c.strip().split(" ")[0] for c in top_level_columns(schema)])
         writer = df.write.mode("errorifexists")
         if name in PARTITIONED:
             # Range-partitioned on (year, date) and sorted by date: each task
@@ -143,12 +143,6 @@ class Store:
         self.write("_high_water", self.spark.createDataFrame(sorted(marks.items()), HIGH_WATER_SCHEMA).coalesce(1), HIGH_WATER_SCHEMA)
 
 
-def _columns(schema: str) -> list[str]:
-    from launchlake.sources.feeds import _split_top_level
-
-    return _split_top_level(schema)
-
-
 class Work:
     """A job's own work folder: intermediate tables written once each."""
 
@@ -167,7 +161,7 @@ def coerce_rows(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Rows coerced to a stored table's declared types with ``try_cast``.
     A row is refused when a non-null value does not convert; returns
     (coerced rows, refused rows with the failing column in ``reason``)."""
-    cols = [c.strip().split(" ", 1) for c in _columns(TABLE_SCHEMAS[name])]
+    cols = [c.strip().split(" ", 1) for c in top_level_columns(TABLE_SCHEMAS[name])]
     casts = {c: F.col(c).try_cast(t) if c in rows.columns else F.lit(None).cast(t) for c, t in cols}
     failures = [
         F.when(F.col(c).isNotNull() & casts[c].isNull(), F.lit(f"type:{c}")) for c, _ in cols if c in rows.columns
