@@ -103,3 +103,29 @@ def number_within(
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop("_part", "_local", "_offset")
     )
+
+
+def running_totals(
+    df: DataFrame, group: str, order: str, sums: list[str], latest: list[str] = [], work: "Work | None" = None
+) -> DataFrame:
+    """``df`` with ``sums`` and ``latest`` replaced by the sums (0 if none) and maxima (null if
+    none) over the earlier rows of each ``group``, without putting a group into one task.
+
+    ``order`` must not repeat within a group. As in :func:`number_within`, rows are
+    range-partitioned on (group, order); every slice of a group sums its own rows and adds the
+    totals of the slices before it.
+    """
+    from launchlake.sources.store import Work
+
+    work = work or Work(df.sparkSession, "running")
+    ranged = work.materialize(df.repartitionByRange(group, order).withColumn("_part", F.spark_partition_id()), "ranged")
+    inside = Window.partitionBy("_part", group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in latest]
+    slices = ranged.groupBy("_part", group).agg(*totals).select(
+        "_part", group, *[F.sum(c).over(before).alias(f"_{c}") for c in sums], *[F.max(c).over(before).alias(f"_{c}") for c in latest]
+    )
+    summed = [(F.coalesce(F.sum(c).over(inside), F.lit(0)) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in sums]
+    newest = [F.greatest(F.max(c).over(inside), f"_{c}").alias(c) for c in latest]
+    kept = [c for c in df.columns if c not in (*sums, *latest)]
+    return ranged.join(slices, ["_part", group]).select(*kept, *summed, *newest)

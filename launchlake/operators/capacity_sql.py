@@ -7,7 +7,8 @@ from __future__ import annotations
 from launchlake.plans.load_all_sql import STORED_TABLES_SQL
 
 
-def _checked(strict: bool) -> str:
+def decided_requests_sql(strict: bool = False) -> str:
+    """A ``WITH`` clause over the stored tables that ends with ``req``, ``valid`` and the ``walk`` over them."""
     initial_load = "coalesce(i.load, 0.0)" if strict else "i.load"
     return STORED_TABLES_SQL + f"""
 , launch_caps AS (
@@ -39,14 +40,17 @@ walk AS (
   FROM walk w JOIN valid v ON v.launch_id = w.launch_id AND v.rn = w.rn + 1,
        LATERAL (SELECT w.load IS NULL OR round_even(round_even(w.load, 0) + v.weight, 0) <= v.capacity AS ok)
 )
+"""
+
+
+_OUTCOMES = """
 SELECT ord, outcome FROM req WHERE outcome IS NOT NULL
 UNION ALL
 SELECT ord, outcome FROM walk WHERE rn > 0"""
 
+ATTACH_PAYLOADS_CHECKED_SQL = decided_requests_sql() + _OUTCOMES
 
-ATTACH_PAYLOADS_CHECKED_SQL = _checked(strict=False)
-
-ATTACH_PAYLOADS_CHECKED_STRICT_SQL = _checked(strict=True)
+ATTACH_PAYLOADS_CHECKED_STRICT_SQL = decided_requests_sql(strict=True) + _OUTCOMES
 
 ATTACH_PAYLOADS_SQL = STORED_TABLES_SQL + """
 , latest AS (

@@ -465,6 +465,12 @@ def assign_payload_missions(payloads: DataFrame, assignments: DataFrame) -> Data
 # --- launches ----------------------------------------------------------------
 
 
+# What a launch record says about its launch, apart from its name.
+LAUNCH_VALUES = (
+    "launch_date", "launch_success", "static_fire_date", "rocket_id", "launch_pad_id", "some_core_id",
+)
+
+
 def stage_launches(feed: DataFrame) -> DataFrame:
     return feed.select(
         *N.launch_columns(),
@@ -536,17 +542,9 @@ def add_pad_counts(pads: DataFrame, counted: DataFrame) -> DataFrame:
     )
 
 
-def load_launches(
-    feed: DataFrame,
-    tables: dict[str, DataFrame],
-    high_water: int,
-    rng: OrdRange,
-    as_of: str,
-    work: Work,
-) -> Loaded:
-    """Launches with their core flights; pad counters and manifests follow in
-    :func:`settle_launches`."""
-    staged = stage_launches(feed)
+def checked_launches(staged: DataFrame, tables: dict[str, DataFrame], work: Work) -> tuple[DataFrame, DataFrame]:
+    """Launch records with the ids they name, the ``reason`` of the first failed
+    check and the stored form of their name as ``key``; and their core flights."""
     cores = work.materialize(resolve_launch_cores(staged, tables["cores"], tables["landing_pads"]), "launch_cores")
     per_launch = cores.groupBy("ord").agg(
         F.count_if(F.col("core_id").isNull()).alias("unknown_cores"),
@@ -565,35 +563,53 @@ def load_launches(
             "left",
         )
     )
-    staged = staged.withColumn("reason", first_failure(launch_checks())).withColumn("key", cut("full_name", 100))
+    return staged.withColumn("reason", first_failure(launch_checks())).withColumn("key", cut("full_name", 100)), cores
+
+
+def _flights(cores: DataFrame, launches: DataFrame) -> DataFrame:
+    """Core flights of ``launches`` (``id``, ``ord``, ``cores``); all take the first core's landing intent."""
+    intent = launches.select(
+        "ord", F.col("id").alias("launch_id"), F.get(F.col("cores"), 0)["landing_intent"].alias("land_intent")
+    )
+    return cores.join(intent, "ord").select("launch_id", "core_id", "land_intent", "land_success", "landing_pad_id")
+
+
+def load_launches(
+    feed: DataFrame,
+    tables: dict[str, DataFrame],
+    high_water: int,
+    rng: OrdRange,
+    as_of: str,
+    work: Work,
+) -> Loaded:
+    """Launches with their core flights; pad counters and manifests follow."""
+    staged, cores = checked_launches(stage_launches(feed), tables, work)
     settled = work.materialize(
         first_wins(staged, "key", tables["launches"].select(F.col("full_name").alias("key")), "duplicate:full_name"),
         "launches",
     )
     accepted = with_ids(settled.where(F.col("reason").isNull()), rng.offset(high_water))
-    launches = accepted.select(
-        "id",
-        F.col("key").alias("full_name"),
-        "launch_date",
-        "launch_success",
-        "static_fire_date",
-        "rocket_id",
-        "launch_pad_id",
-        "some_core_id",
-        "ord",
-    )
-    intent = accepted.select(
-        "ord", F.col("id").alias("launch_id"), F.get(F.col("cores"), 0)["landing_intent"].alias("land_intent")
-    )
-    launch_cores = cores.join(intent, "ord").select("launch_id", "core_id", "land_intent", "land_success", "landing_pad_id")
+    launches = accepted.select("id", F.col("key").alias("full_name"), *LAUNCH_VALUES, "ord")
     manifests = accepted.select(F.col("id").alias("launch_id"), "ord", "rocket_id", "manifest")
     return Loaded(
         settled,
-        {"launches": launches, "launch_cores": launch_cores, "manifests": manifests},
+        {"launches": launches, "launch_cores": _flights(cores, accepted), "manifests": manifests},
         {"launches": rng.next_high_water(high_water)},
     )
 
 
+def restatements(feed: DataFrame, tables: dict[str, DataFrame], work: Work) -> Loaded:
+    """New values of stored launches from later valid records of the same name, the latest one
+    deciding: ``launches`` (id, values and the record's ``ord``) and their ``launch_cores``."""
+    staged, cores = checked_launches(stage_launches(feed).drop("manifest"), tables, work)
+    stored = tables["launches"].select("id", F.col("full_name").alias("key"), F.col("ord").alias("since"))
+    settled = work.materialize(staged, "restatements")
+    later = settled.where(F.col("reason").isNull()).select("key", "ord").join(stored, "key").where("ord > since")
+    latest = later.groupBy("id").agg(F.max("ord").alias("ord"))
+    rows = work.materialize(settled.select("ord", *LAUNCH_VALUES, "cores").join(latest, "ord"), "restated")
+    return Loaded(settled, {"launches": rows.drop("cores"), "launch_cores": _flights(cores, rows)})
+
+
 def manifest_items(manifests: DataFrame, payloads: DataFrame, rockets: DataFrame) -> DataFrame:
     """Manifest entries naming stored payloads, with weight and the launch's
     rounded low-orbit capacity; unknown names are skipped."""
@@ -660,26 +676,7 @@ def launch_calls(feed: DataFrame, tables: dict[str, DataFrame], cores: int, work
 
     Returns (settled calls, accepted core flights with names).
     """
-    staged = stage_launches(feed).where(F.size("cores") == cores)
-    flights = work.materialize(resolve_launch_cores(staged, tables["cores"], tables["landing_pads"]), "call_cores")
-    per_launch = flights.groupBy("ord").agg(
-        F.count_if(F.col("core_id").isNull()).alias("unknown_cores"),
-        F.min_by("core_id", "pos").alias("some_core_id"),
-    )
-    staged = (
-        staged.join(per_launch, "ord", "left")
-        .join(
-            tables["rockets"].select(F.col("name").alias("rocket_name"), F.col("id").alias("rocket_id")),
-            "rocket_name",
-            "left",
-        )
-        .join(
-            tables["launch_pads"].select(F.col("name").alias("launch_pad_name"), F.col("id").alias("launch_pad_id")),
-            "launch_pad_name",
-            "left",
-        )
-    )
-    staged = staged.withColumn("reason", first_failure(launch_checks())).withColumn("key", cut("full_name", 100))
+    staged, flights = checked_launches(stage_launches(feed).where(F.size("cores") == cores), tables, work)
     settled = work.materialize(first_wins(staged, "key", None, "duplicate:full_name"), "calls")
     accepted = settled.where(F.col("reason").isNull()).select(
         "ord",

@@ -156,7 +156,7 @@ def rocket_launch_outcomes(t: Tables) -> DataFrame:
     return _outcome_counts(_launch_rockets(t, known_only=False))
 
 
-def _payload_totals(t: Tables) -> DataFrame:
+def payload_totals(t: Tables) -> DataFrame:
     return (
         t["payloads"]
         .where(F.col("launch_id").isNotNull())
@@ -169,7 +169,7 @@ def launch_payload_mass(t: Tables) -> DataFrame:
     return (
         t["launches"]
         .select(F.col("id").alias("launch_id"), "full_name")
-        .join(_payload_totals(t), "launch_id")
+        .join(payload_totals(t), "launch_id")
         .select("full_name", "mass")
     )
 
@@ -245,12 +245,12 @@ def most_successful_pads(t: Tables) -> DataFrame:
     return pads.join(best, ["kind", "successful"]).select("kind", "name", "successful", "attempted")
 
 
-def _core_flights(t: Tables) -> DataFrame:
+def numbered_flights(t: Tables) -> DataFrame:
     """Core flights with the core's serial and the launch's name and date,
     numbered per core by launch date, then by launch id (arrival order)."""
     flights = (
         t["launch_cores"]
-        .select("launch_id", F.col("core_id").alias("id"), "land_success")
+        .select("launch_id", F.col("core_id").alias("id"), "land_success", "landing_pad_id")
         .join(t["cores"].select("id", "serial_id"), "id")
         .join(
             t["launches"].select(
@@ -263,11 +263,11 @@ def _core_flights(t: Tables) -> DataFrame:
 
 
 def core_flights(t: Tables) -> DataFrame:
-    return _core_flights(t).select("serial_id", "seq", "launch_name", "launch_date", "land_success")
+    return numbered_flights(t).select("serial_id", "seq", "launch_name", "launch_date", "land_success")
 
 
 def core_flight_numbers(t: Tables) -> DataFrame:
-    return _core_flights(t).select(
+    return numbered_flights(t).select(
         "serial_id", "launch_name", F.col("seq").alias("flight_number"), (F.col("seq") > 1).alias("reuse")
     )
 
@@ -292,7 +292,7 @@ def launch_overview(t: Tables) -> DataFrame:
         launches.join(rockets, "rocket_id", "left")
         .join(pads, "launch_pad_id", "left")
         .join(_core_totals(t), "launch_id", "left")
-        .join(_payload_totals(t), "launch_id", "left")
+        .join(payload_totals(t), "launch_id", "left")
         .select(
             "full_name",
             "launch_date",
@@ -372,7 +372,7 @@ def core_turnaround(t: Tables) -> DataFrame:
     """Each core flight after a core's first, with the days since that core's
     previous flight. Flights are numbered per core without a hot-core task,
     and each is paired with its predecessor by an equi-join on (core, number)."""
-    flights = _core_flights(t).select("id", "serial_id", "seq", "launch_name", "launch_date")
+    flights = numbered_flights(t).select("id", "serial_id", "seq", "launch_name", "launch_date")
     previous = flights.select(
         "id",
         (F.col("seq") + 1).alias("seq"),

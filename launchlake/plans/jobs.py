@@ -17,10 +17,13 @@ from launchlake import AS_OF
 from launchlake.operators import audits as A
 from launchlake.operators import capacity as C
 from launchlake.operators import changes as Ch
+from launchlake.operators import customers as Cu
 from launchlake.operators import loads as Lo
 from launchlake.operators import normalize as N
 from launchlake.operators import reports as R
+from launchlake.operators import summaries as S
 from launchlake.plans import load_all as LA
+from launchlake.plans import updates as U
 from launchlake.schemas import LOAD_ORDER
 from launchlake.sources.feeds import feed_versions, read_feed, read_feeds, read_json_feed
 from launchlake.functions.keys import ord_range
@@ -553,13 +556,8 @@ def insert_triple_core_launches(spark: SparkSession, feeds_dir: str) -> DataFram
 
 
 def _checked_requests(spark: SparkSession, feeds_dir: str, strict: bool) -> DataFrame:
-    t = loaded_tables(spark, feeds_dir)
-    work = Work(spark, "requests")
     requests = read_feed(spark, feeds_dir, "payload_requests")
-    decisions = work.materialize(C.decide_requests(C.resolve_requests(requests, t), t, work, strict=strict), "decided")
-    out = Store(spark, new_work_dir(spark, "requests-store"))
-    out.write("payloads", C.move_payloads(t["payloads"], C.latest_admissions(decisions)))
-    return decisions.select("ord", "outcome")
+    return U.attach_payloads(loaded_store(spark, feeds_dir), requests, strict).read("payload_outcomes", U.OUTCOME_SCHEMA)
 
 
 def attach_payloads_checked(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -614,24 +612,65 @@ def pad_counters_legacy_update(spark: SparkSession, feeds_dir: str) -> DataFrame
 
 def delete_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Outcome of each launch removal request."""
-    t = loaded_tables(spark, feeds_dir)
-    work = Work(spark, "delete-launches")
-    outcomes, changed = Ch.delete_launches(t, read_feed(spark, feeds_dir, "removals"), AS_OF)
-    outcomes = work.materialize(outcomes, "outcomes")
-    out = Store(spark, new_work_dir(spark, "delete-launches-store"))
-    LA.concurrently([lambda n=n: out.write(n, changed[n]) for n in ("launches", "launch_cores", "launch_pads")])
-    return outcomes
+    after = U.delete_launches(loaded_store(spark, feeds_dir), read_feed(spark, feeds_dir, "removals"))
+    return after.read("launch_outcomes", U.OUTCOME_SCHEMA)
 
 
 def delete_locations(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Outcome of each location removal request."""
+    after = U.delete_locations(loaded_store(spark, feeds_dir), read_feed(spark, feeds_dir, "removals"))
+    return after.read("location_outcomes", U.OUTCOME_SCHEMA)
+
+
+def apply_pending_requests(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Launch pads after all payload requests, launch removals and location removals, each batch
+    applied to what the one before it left."""
+    removals = read_feed(spark, feeds_dir, "removals")
+    store = U.attach_payloads(loaded_store(spark, feeds_dir), read_feed(spark, feeds_dir, "payload_requests"))
+    store = U.delete_locations(U.delete_launches(store, removals), removals)
+    return S.pad_loads(Store.open(spark, store.root).tables())
+
+
+def restate_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stored launches after the records that restate them."""
+    store = U.restate_launches(loaded_store(spark, feeds_dir), read_feed(spark, feeds_dir, "launch_feed"))
+    changed = store.read("restatements", U.RESTATED_SCHEMA).select("id", F.lit(True).alias("_restated"))
+    return launch_rows(store.tables()).join(changed, "id", "left").select(
+        "full_name", "launch_date", "launch_success", "static_fire_date", "rocket_name", "launch_pad_name", "first_core",
+        F.coalesce("_restated", F.lit(False)).alias("restated"),
+    )
+
+
+def merge_customer_spellings(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers after those stored under several spellings are merged."""
+    store = U.merge_customers(loaded_store(spark, feeds_dir, feeds=("payload_feed",)))
+    return Cu.merged_customers(store.tables(), store.read("customer_spellings", "id bigint, spellings bigint"))
+
+
+def launch_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every version of every launch, with the time it was valid."""
+    return Ch.launch_history(read_feed(spark, feeds_dir, "launch_changes"))
+
+
+def launch_yearbook(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Launches, landings, cargo and customers per year and company, with totals."""
+    return S.launch_yearbook(loaded_tables(spark, feeds_dir), AS_OF)
+
+
+def launch_track_record(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each launch with what its rocket, pad and cores had achieved before it."""
+    return S.launch_track_record(loaded_tables(spark, feeds_dir), AS_OF)
+
+
+def launch_documents(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every launch published as one nested document."""
     t = loaded_tables(spark, feeds_dir)
-    work = Work(spark, "delete-locations")
-    outcomes, changed = Ch.delete_locations(t, read_feed(spark, feeds_dir, "removals"))
-    outcomes = work.materialize(outcomes, "outcomes")
-    out = Store(spark, new_work_dir(spark, "delete-locations-store"))
-    LA.concurrently([lambda n=n: out.write(n, changed[n]) for n in ("locations", "launch_pads", "landing_pads")])
-    return outcomes
+    return S.publish_documents(S.launch_documents(t), new_work_dir(spark, "documents"), t["launches"].count())
+
+
+def customer_statements(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """What became of each customer's payloads."""
+    return Cu.customer_statements(loaded_tables(spark, feeds_dir), AS_OF)
 
 
 def core_turnaround(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 import pytest
 
-from launchlake.operators import audits_sql, capacity_sql, changes_sql, normalize_sql, reports_sql
-from launchlake.plans import jobs, load_all_sql
+from launchlake.operators import audits_sql, capacity_sql, changes_sql, normalize_sql, reports_sql, summaries_sql
+from launchlake.plans import jobs, load_all_sql, updates_sql
 from launchlake.streaming import jobs as stream_jobs
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 from tests.conftest import feeds_dir
@@ -96,6 +96,14 @@ CHECKED = {
         jobs.customer_nationality_conflicts,
         reports_sql.CUSTOMER_NATIONALITY_CONFLICTS_SQL,
     ),
+    "apply_pending_requests": (jobs.apply_pending_requests, updates_sql.APPLY_PENDING_REQUESTS_SQL),
+    "restate_launches": (jobs.restate_launches, updates_sql.RESTATE_LAUNCHES_SQL),
+    "merge_customer_spellings": (jobs.merge_customer_spellings, updates_sql.MERGE_CUSTOMER_SPELLINGS_SQL),
+    "launch_history": (jobs.launch_history, summaries_sql.LAUNCH_HISTORY_SQL),
+    "launch_yearbook": (jobs.launch_yearbook, summaries_sql.LAUNCH_YEARBOOK_SQL),
+    "launch_track_record": (jobs.launch_track_record, summaries_sql.LAUNCH_TRACK_RECORD_SQL),
+    "launch_documents": (jobs.launch_documents, summaries_sql.LAUNCH_DOCUMENTS_SQL),
+    "customer_statements": (jobs.customer_statements, summaries_sql.CUSTOMER_STATEMENTS_SQL),
 }
 
 # The odd tables carry nulls, repeated rows and repeated keys; the queries
@@ -104,7 +112,8 @@ ON_ODD = [
     "load_all", "load_landing_pads", "upsert_customers", "assign_payload_missions", "load_launches",
     "attach_launch_manifests", "attach_payloads_checked", "attach_payloads", "pad_counters_on_update",
     "delete_launches", "delete_locations", "audit_all", "core_flights", "launch_overview",
-    "customer_nationality_conflicts",
+    "customer_nationality_conflicts", "apply_pending_requests", "restate_launches", "merge_customer_spellings",
+    "launch_history", "launch_yearbook", "launch_track_record", "launch_documents", "customer_statements",
 ]
 
 CASES = (
