@@ -18,7 +18,7 @@ from launchlake.operators import capacity as C
 from launchlake.operators import changes as Ch
 from launchlake.operators import customers as Cu
 from launchlake.operators import loads as L
-from launchlake.plans.load_all import concurrently
+from launchlake.plans.load_all import concurrently, load_all
 from launchlake.sources.store import Store, Work, new_work_dir
 
 OUTCOME_SCHEMA = "ord bigint, outcome string"
@@ -29,6 +29,13 @@ def next_version(store: Store, purpose: str) -> Store:
     return Store(store.spark, new_work_dir(store.spark, purpose)).based_on(store)
 
 
+def refresh(store: Store, feeds: dict[str, DataFrame], as_of: str = AS_OF) -> Store:
+    """A later delivery of feeds, whole or new records only, loaded on top of what is stored. Stored
+    records count as earlier than all of it, so they keep their ids and names; records that were
+    rejected before are stored if they are valid now."""
+    return load_all(store.spark, feeds, Store(store.spark, new_work_dir(store.spark, "refreshed")), stored=store, as_of=as_of)
+
+
 def attach_payloads(store: Store, requests: DataFrame, strict: bool = False) -> Store:
     """Payloads moved to the launches that requests name, within capacity; outcomes in ``payload_outcomes``."""
     t, work, out = store.tables(), Work(store.spark, "requests"), next_version(store, "attached")
