@@ -16,7 +16,7 @@ its sequence and its place there.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, insort
 from collections import Counter
 
 import numpy as np
@@ -25,8 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchlake.llm.token_counts import PieceEncoder
-from launchlake.llm.words import Words
+from launchlake.llm.token_counts import TextEncoder
 from launchlake.sources.store import Work
 
 #: A configuration, as (length, how many) pairs, and how many sequences follow it.
@@ -76,34 +75,61 @@ def configuration_program(counts: dict[int, int], capacity: int, steps: int) ->
     return [(Counter(dict(best)), amount * scale) for best, amount in used.items()]
 
 
-def plan_sequences(counts: dict[int, int], capacity: int, steps: int = 600) -> Plan:
-    """Configurations and how many sequences follow each, for exactly ``counts`` pieces per length."""
-    left = Counter({n: k for n, k in counts.items() if k})
-    plan: Plan = []
+def best_fit(counts: dict[int, int], capacity: int) -> Plan:
+    """Longest pieces first, each into the fullest sequence that still takes it.
+
+    Equal sequences are handled as one group, so the work depends on the lengths, not on the pieces."""
+    groups: dict[int, Plan] = {}  # by the room that is left
+    rooms: list[int] = []
 
-    def take(best: Counter, most: float) -> None:
-        times = min(int(most), *(left[n] // k for n, k in best.items()))
+    def put(room: int, best: tuple, times: int) -> None:
         if times:
-            plan.append((tuple(sorted(best.items(), reverse=True)), times))
-            for n, k in best.items():
-                left[n] -= k * times
-
-    if left:
-        for best, amount in sorted(configuration_program(dict(left), capacity, steps), key=lambda x: -x[1]):
-            take(best, amount)
-    lengths = sorted(n for n in left if left[n])
-    while lengths:  # each turn uses up a length, or nearly: turns depend on lengths, not on pieces
-        best, room = Counter(), capacity
-        i = len(lengths)
-        while (i := bisect_right(lengths, room, hi=i)) > 0:
-            n = lengths[i - 1]
-            k = min(room // n, left[n])
-            best[n] += k
-            room -= k * n
-            i -= 1
-        take(best, sum(left.values()))
-        lengths = [n for n in lengths if left[n]]
-    return plan
+            if room not in groups:
+                groups[room] = []
+                insort(rooms, room)
+            groups[room].append((best, times))
+
+    for n in sorted(counts, reverse=True):
+        left = counts[n]
+        while left:
+            i = bisect_left(rooms, n)
+            if i == len(rooms):
+                full, rest = divmod(left, capacity // n)
+                put(capacity % n, ((n, capacity // n),), full)
+                put(capacity - rest * n, ((n, rest),), int(rest > 0))
+                break
+            room = rooms[i]
+            best, times = groups[room].pop()
+            if not groups[room]:
+                del groups[room], rooms[i]
+            many = min(room // n, left)
+            used = min(times, left // many)
+            put(room - many * n, (*best, (n, many)), used)
+            put(room, best, times - used)
+            left -= many * used
+    return [group for some in groups.values() for group in some]
+
+
+def plan_sequences(counts: dict[int, int], capacity: int, steps: int = 600) -> Plan:
+    """Configurations and how many sequences follow each, for exactly ``counts`` pieces per length.
+
+    The program's solution is rounded down, and what remains is packed by best fit. Small pieces fill
+    gaps best when many of them remain, so smaller shares of the solution are tried too, and the plan of
+    fewest sequences wins."""
+    counts = {n: k for n, k in counts.items() if k}
+    if not counts:
+        return []
+    program = sorted(configuration_program(counts, capacity, steps), key=lambda x: -x[1])
+    plans = []
+    for tenths in range(10, -1, -1):
+        left, plan = Counter(counts), []
+        for best, amount in program:
+            times = min(int(amount * tenths / 10), *(left[n] // k for n, k in best.items()))
+            if times:
+                plan.append((tuple(sorted(best.items(), reverse=True)), times))
+                left.subtract({n: k * times for n, k in best.items()})
+        plans.append(plan + best_fit({n: k for n, k in left.items() if k}, capacity))
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
 
 
 class Places:
@@ -147,13 +173,12 @@ def pack_documents(
     end = int(end_id).to_bytes(4, "little")
 
     def cut(batches):
-        encoder = PieceEncoder(tokenizer_file)
-        words = Words(lambda word: np.array(encoder.ids(word), "<u4").tobytes())
+        encoder = TextEncoder(tokenizer_file)
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows, pieces = [], []
             for i, text in enumerate(batch.column(1).to_pylist()):
-                ids = b"".join(words.in_text(text or "")) + end
+                ids = encoder.ids(text or "").astype("<u4").tobytes() + end
                 n = len(ids) // 4
                 start, stop = 0, (n - 1) % capacity + 1
                 for piece in range((n + capacity - 1) // capacity):

@@ -10,10 +10,13 @@ the stored counts, without encoding again.
 
 from __future__ import annotations
 
+import json
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -34,20 +37,28 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
-class PieceEncoder:
-    """Ids of words by the tokenizer's model alone, without what the library records of each token."""
+class TextEncoder:
+    """Ids of whole texts, as the tokenizer gives them, by a faster library.
+
+    That library merges the pair of lowest id first, which is the tokenizer's own order when its
+    merges are numbered in turn; other tokenizers, and texts that hold added tokens, are encoded as usual.
+    """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenize = self.tokenizer.model.tokenize
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.symbols = dict(enumerate(byte_symbols()))
-
-    def ids(self, text: str) -> list[int]:
-        if any(t in text for t in self.added):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        pieces = [p.encode().decode("latin-1").translate(self.symbols) for p in _PIECES.findall(text)]
-        return [t.id for p in pieces for t in self.tokenize(p)]
+        bytes_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+        vocab = {token: i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token not in self.added}
+        merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in json.loads(self.tokenizer.to_str())["model"]["merges"]]
+        self.fast = None
+        if merged == sorted(merged):
+            ranks = {bytes(bytes_of[c] for c in token): i for token, i in vocab.items()}
+            self.fast = tiktoken.Encoding("texts", pat_str=_PIECES.pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        if self.fast is None or any(t in text for t in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.fast.encode_to_numpy(text)
 
 
 class PrefixCounts:
