@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from launchlake.llm.columns import set_aside
 from launchlake.sources.store import Work
 
 _SPACE = " \t\n\x0b\f\r"
@@ -36,7 +37,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -
     keeps or loses its own lines. A row without ``doc_id`` keeps all its lines and does not
     count for others.
     """
-    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    docs, restore = set_aside(docs.drop("n_lines", "n_dropped"), "doc_id", "text")
+    names = docs.columns
     text = F.coalesce(F.col("text"), F.lit(""))
     split = docs.select(*names, F.xxhash64(text).alias("_version"), F.split(text, "\n").alias("_lines"))
     lines = (
@@ -65,8 +67,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2) -
     kept = F.array_except(F.sequence(F.lit(0), n_lines - 1), F.coalesce("_lost", F.array().cast("array<int>")))
     remaining = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
     joined = split.drop("text").join(lost, (F.col("doc_id") == F.col("_doc")) & (F.col("_version") == F.col("_of")), "left")
-    return joined.select(
+    return restore(joined.select(
         *[remaining.alias("text") if c == "text" else F.col(c) for c in names],
         n_lines.cast("bigint").alias("n_lines"),
         F.greatest(F.size("_lost"), F.lit(0)).cast("bigint").alias("n_dropped"),
-    )
+    ))

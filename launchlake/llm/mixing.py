@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from launchlake.llm.columns import set_aside
 from launchlake.sources.store import Work
 
 Sources = list[str | None]
@@ -159,13 +160,14 @@ def mix_sources(
 def take_mixture(docs: DataFrame, mixture: DataFrame, seed: int = 17) -> DataFrame:
     """The rows of ``docs`` as often as ``mixture``, made from them by ``mix_sources`` with the same
     seed, takes them: shard by shard, in each shard's own random order."""
+    docs, restore = set_aside(docs, "doc_id", "text")
     copies = mixture.select(F.col("doc_id").alias("_doc"), F.col("place").alias("_place"), "copies").where(F.size("copies") > 0)
     copies = copies.dropDuplicates(["_doc", "_place"])
     placed = docs.withColumn("_at", _place(seed))
     joined = placed.join(copies, (F.col("_at") == F.col("_place")) & F.col("doc_id").eqNullSafe(F.col("_doc")))
     taken = joined.select(*docs.columns, F.explode("copies").alias("_copy"))
     ordered = taken.repartitionByRange("_copy.shard", "_copy.position").sortWithinPartitions("_copy.shard", "_copy.position")
-    return ordered.drop("_copy")
+    return restore(ordered.drop("_copy"))
 
 
 def _place(seed: int) -> Column:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from bisect import bisect_left, insort
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -171,7 +172,19 @@ def test_plans_use_every_piece_once():
         for n, k in best:
             used[n] += k * times
     assert used == counts
-    assert sum(times for _, times in plan) <= 1.02 * sum(n * k for n, k in counts.items()) / 1024 + 1
+    sequences = sum(times for _, times in plan)
+    assert sequences <= sum(times for _, times in packing.best_fit(counts, 1024)) == plain_best_fit(counts, 1024)
+    assert sequences <= 1.001 * sum(n * k for n, k in counts.items()) / 1024 + 1
+
+
+def plain_best_fit(counts, capacity):
+    """Sequences needed when every piece, longest first, goes where least room remains."""
+    rooms = []
+    for n in sorted(counts, reverse=True):
+        for _ in range(counts[n]):
+            i = bisect_left(rooms, n)
+            insort(rooms, (rooms.pop(i) if i < len(rooms) else capacity) - n)
+    return len(rooms)
 
 
 def test_mixture_meets_its_targets_and_takes_no_document_too_often(docs, texts):
