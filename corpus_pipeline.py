@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlake.llm import line_dedup, mixing, packing, shingle_join, toxicity
+from launchlake.llm.columns import set_aside
 from launchlake.llm.queries import tokenizer_file
 from launchlake.sources.store import Work
 
@@ -18,25 +19,29 @@ from launchlake.sources.store import Work
 def _same_columns(result: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs``, with ``n_chars`` (if there) counted again."""
     count = F.char_length("text").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None
-    return result.select(*[count.alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
+    return result.select(*[count.alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that a classifier, trained on the folder's ``labels``, scores 0.7 or more."""
+    """Drops documents that a classifier, trained on the folder's ``labels``, scores 0.7 or more.
+    Texts without a word have nothing to score and stay."""
     model = toxicity.train_on_sample(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).where("score < 0.7").select(*docs.columns)
+    plain, restore = set_aside(docs, "doc_id", "text")
+    wordless = ~F.coalesce("text", F.lit("")).rlike(r"\S")
+    return restore(toxicity.score_toxicity(plain, model).where((F.col("score") < 0.7) | wordless).drop("score"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops lines of ten characters or more that an earlier document holds too."""
-    return _same_columns(line_dedup.drop_shared_lines(docs), docs)
+    plain, restore = set_aside(docs, "doc_id", "text")
+    return _same_columns(restore(line_dedup.drop_shared_lines(plain).drop("n_lines", "n_dropped")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group that shares 80 % of its 5-word shingles.
     Rows that repeat an id are one document."""
     groups = shingle_join.link_similar(docs, words=5, percent=80)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
