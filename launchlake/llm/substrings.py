@@ -16,6 +16,7 @@ length, and the search stops at ``length``. What is still undivided then agrees
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +27,19 @@ from launchlake.llm.hashing import Parts, deal, dealt
 from launchlake.sources.store import Work
 
 _GRAM = 32
-# Texts are scanned in pieces, so that positions fit the low bits of a sort key.
-_PIECE = 1 << 22
+# Texts are scanned in pieces of so many windows, which bounds memory and lets positions fit the low bits of a sort key.
+_PIECE = 1 << 20
+# Characters, of 9 bits each, that the first sort key of a suffix holds.
+_PACKED = 7
 _SEGMENT = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("size", "<i4")])
 
 
-def _segments(text: bytes, length: int) -> np.ndarray:
-    """Anchors, content hashes, starts and sizes of the segments that hold all windows of ``text``."""
-    found = []
-    for base in range(0, max(len(text) - length + 1, 0), _PIECE):
-        piece = text[base : base + _PIECE + length - 1]
+def _segments(texts: list[bytes], docs: np.ndarray, length: int) -> np.ndarray:
+    """The segments that hold all windows of ``texts``, which are hashed as one string."""
+    joined, found = b"".join(texts), []
+    ends = np.cumsum([len(text) for text in texts])
+    for base in range(0, max(len(joined) - length + 1, 0), _PIECE):
+        piece = joined[base : base + _PIECE + length - 1]
         parts, n = Parts(piece), len(piece) - _GRAM + 1
         grams = parts.hashes(np.arange(n), np.arange(_GRAM, len(piece) + 1))
         low = np.uint64((1 << 23) - 1)
@@ -48,26 +52,51 @@ def _segments(text: bytes, length: int) -> np.ndarray:
         upto = np.minimum.accumulate(blocks, axis=1).ravel()
         since = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
         anchors = (np.minimum(since[: n - span + 1], upto[span - 1 : n]) & low).astype(np.int64)
-        first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
-        ends = np.append(first[1:], len(anchors)) - 1 + length
+        # Windows that reach into the next text are none.
+        cuts = ends[(ends > base) & (ends < base + len(piece))] - base
+        crossing = (cuts[:, None] - np.arange(1, length)).ravel()
+        inside = np.ones(len(anchors) + 1, bool)
+        inside[crossing[(crossing >= 0) & (crossing < len(anchors))]] = False
+        inside[-1] = False
+        new = np.append(True, anchors[1:] != anchors[:-1]) | np.append(True, ~inside[:-2])
+        first = np.flatnonzero(new & inside[:-1])
+        stops = np.flatnonzero(np.append(new, True) | ~inside)
+        final = stops[np.searchsorted(stops, first, side="right")] - 1 + length
         rows = np.zeros(len(first), _SEGMENT)
         rows["anchor"] = grams[anchors[first]]
-        rows["content"] = parts.hashes(first, ends) ^ (anchors[first] - first).astype(np.uint64)
-        rows["start"], rows["size"] = base + first, ends - first
+        rows["content"] = parts.hashes(first, final) ^ (anchors[first] - first).astype(np.uint64)
+        text = np.searchsorted(ends, base + first, side="right")
+        rows["doc"], rows["start"] = docs[text], base + first - np.append(0, ends)[text]
+        rows["size"] = final - first
         found.append(rows)
     return np.concatenate(found) if found else np.zeros(0, _SEGMENT)
 
 
+def _slices(batch: pa.RecordBatch, most: int) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """Ids and texts of a batch, about ``most`` bytes at a time."""
+    ids, texts, size, start = batch.column(0).to_numpy(), [], 0, 0
+    for i, text in enumerate(batch.column(1)):
+        texts.append(text.as_py())
+        size += len(texts[-1])
+        if size >= most or i + 1 == len(ids):
+            yield ids[start : i + 1], texts
+            texts, size, start = [], 0, i + 1
+
+
 def _suffix_order(codes: np.ndarray, length: int) -> np.ndarray:
-    """Positions in the order of the text that follows, compared for ``length`` characters at least."""
-    rank, done, n = codes.astype(np.int64), 1, len(codes)
-    while True:
-        order = np.argsort(rank, kind="stable")
-        if done > length:
-            return order
-        rank = np.cumsum(np.append(0, rank[order][1:] != rank[order][:-1]))[np.argsort(order)]
+    """Positions in the order of the text that follows, compared for ``length`` characters at least.
+    Equal ones stay in order of position."""
+    rank, done, n = np.zeros(len(codes), np.int64), _PACKED, len(codes)
+    for k in range(_PACKED):
+        rank = rank << 9 | np.roll(codes, -k)
+    while done <= length:
+        order = np.argsort(rank)
+        ranked = rank[order]
+        new = np.append(0, np.cumsum(ranked[1:] != ranked[:-1]))
+        rank[order] = new
         rank = rank * n + np.roll(rank, -done)
         done *= 2
+    return np.argsort(rank, kind="stable")
 
 
 def equal_prefixes(codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,13 +112,14 @@ def equal_prefixes(codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     first = before[source]
     divided = np.append(True, first[1:] != first[:-1])
     waiting = np.flatnonzero(~divided)
+    below, above = source[waiting], source[waiting - 1]
     for _ in range(1, length):
-        sums = np.cumsum(divided)
-        apart = sums[source[waiting]] > sums[source[waiting - 1]]
+        sums = np.cumsum(divided, dtype=np.int32)
+        apart = sums[below] > sums[above]
         if not apart.any():
             break
         divided[waiting[apart]] = True
-        waiting = waiting[~apart]
+        waiting, below, above = waiting[~apart], below[~apart], above[~apart]
     return order, np.cumsum(divided)
 
 
@@ -102,7 +132,8 @@ def _repeats(texts: list[bytes], doc: np.ndarray, start: np.ndarray, length: int
     order, group = equal_prefixes(codes, length)
     text = np.searchsorted(offsets, order, side="right") - 1
     at = order - offsets[text]
-    whole = at + length <= sizes[text]
+    again = group[1:] == group[:-1]
+    whole = (at + length <= sizes[text]) & (np.append(again, False) | np.append(False, again))
     text, at, group = text[whole], at[whole], group[whole]
     place = np.lexsort((start[text] + at, doc[text], group))
     text, at, group = text[place], at[place], group[place]
@@ -120,7 +151,7 @@ def _repeats(texts: list[bytes], doc: np.ndarray, start: np.ndarray, length: int
     return np.stack([text[first], at[first], at[np.append(first[1:], len(text)) - 1]], axis=1)
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = 1 << 20, texts: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = 1 << 18, group_bytes: int = 1 << 23, texts: bool = False) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_bytes`` (UTF-8), ``n_removed``,
     ``n_spans`` (runs of removed bytes) and ``kept_sha256`` of the remaining bytes; ``texts`` adds these
     as ``kept``, binary, since a cut may fall within a character.
@@ -130,30 +161,33 @@ def remove_repeats(docs: DataFrame, length: int = 100, block_bytes: int = 1 << 2
     empty. Rows that repeat a ``doc_id`` are one place each only if their texts are equal too; otherwise
     what they share at different starts is removed from the later start. Rows without ``doc_id`` stay
     whole and remove nothing. Other columns are ignored.
+
+    Each group of segments that a task compares comes from about ``group_bytes`` of text.
     """
     spark = docs.sparkSession
     work = Work(spark, "repeats")
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // group_bytes)
     docs = docs.select("doc_id", F.encode(F.coalesce(F.col("text"), F.lit("")), "utf-8").alias("text"))
 
     def scan(batches):
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = _segments(text, length)
-                found["doc"] = doc
-                rows.append(found)
-            rows = np.concatenate(rows) if rows else np.zeros(0, _SEGMENT)
-            found, blocks = deal(rows["anchor"], buckets, rows)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(blocks, pa.binary())], names=["bucket", "segments"])
+            for ids, texts in _slices(batch, 4 * _PIECE):
+                rows = _segments(texts, ids, length)
+                found, blocks = deal(rows["anchor"], buckets, rows)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(blocks, pa.binary())], names=["bucket", "segments"])
 
     def compare(group: pa.Table) -> pa.Table:
         """Later copies of equal segments, and segments that must be compared as text (with their anchor)."""
         rows = dealt(group["segments"], _SEGMENT)
+        order = np.argsort(rows["anchor"])  # most anchors occur once; only the others are looked at further
+        again = rows["anchor"][order[1:]] == rows["anchor"][order[:-1]]
+        rows = rows[order[np.append(again, False) | np.append(False, again)]] if len(rows) else rows
         rows = rows[np.lexsort((rows["start"], rows["doc"], rows["content"], rows["anchor"]))]
-        same_anchor = np.append(False, rows["anchor"][1:] == rows["anchor"][:-1])
-        copy = same_anchor & np.append(False, rows["content"][1:] == rows["content"][:-1])
+        same_anchor, copy = np.zeros((2, len(rows)), bool)
+        same_anchor[1:] = rows["anchor"][1:] == rows["anchor"][:-1]
+        copy[1:] = same_anchor[1:] & (rows["content"][1:] == rows["content"][:-1])
         anchor = np.cumsum(~same_anchor) - 1
         contents = np.bincount(anchor, ~copy)
         open_ = ~copy & (contents[anchor] > 1)
