@@ -7,20 +7,21 @@ refuses, unless the strict variant treats it as 0. Refused weights do not
 accumulate, so the decisions of one launch form a sequential fold.
 
 The fold runs as an exact distributed computation, in rounds, so that a launch
-receiving a large share of all requests never lands in one task:
-
-* each round assumes every undecided request of a launch is admitted and
-  computes the optimistic load before each request as a two-level prefix sum:
-  per (launch, ``ord`` chunk) totals, their running offsets per launch, and a
-  running sum inside each chunk;
-* up to the first request that this optimistic load refuses, the assumption
-  is exact, so those requests are admitted and the first refusal is final;
-* load only grows, so every later request that would already be refused at
-  the load of that first refusal is refused as well;
-* the rest waits for the next round, with the load of the first refusal.
-
-Each round settles a launch's next refusal and drops every heavier request
-behind it, so the rounds needed stay few; all launches advance together.
+receiving a large share of all requests never lands in one task. Each round
+halves the room of every launch that still has undecided requests:
+
+* payloads of up to half the launch's room are light, the others heavy. The round
+  assumes that light ones are admitted and heavy ones refused, and computes the load
+  before each request as a two-level prefix sum: per (launch, ``ord`` chunk) totals,
+  their running offsets per launch, and a running sum inside each chunk;
+* the assumption holds up to the first light payload that no longer fits or the
+  first heavy one that does. Everything up to there is decided, and either event
+  leaves at most about half the room;
+* load only grows, so every later request that this load refuses is refused as well;
+  the rest waits for the next round.
+
+The rounds therefore grow with the logarithm of the largest capacity, however many
+requests there are and however admissions and refusals alternate.
 """
 
 from __future__ import annotations
@@ -70,37 +71,43 @@ def _round(undecided: DataFrame, chunk: int) -> DataFrame:
     capacity, load, counted). Returns them with ``status`` (null while still
     undecided) and the ``load`` and ``counted`` to carry into the next round."""
     firsts = undecided.groupBy("launch_id", "payload_id").agg(F.min("ord").alias("first_ord"))
-    u = undecided.join(firsts, ["launch_id", "payload_id"]).withColumn("chunk", F.floor(F.col("ord") / chunk))
-    new = (F.col("ord") == F.col("first_ord")) & ~F.col("counted")
-    u = u.withColumn("add", F.when(new, F.col("weight")).otherwise(0.0)).withColumn(
-        "adds", F.when(new, 1).otherwise(0)
+    # Below half a kilogram, weights may vanish in the rounding; they always count as light.
+    half_room = F.greatest((F.col("capacity") - F.bround("load", 0)) / 2, F.lit(0.5))
+    u = (
+        undecided.join(firsts, ["launch_id", "payload_id"])
+        .withColumn("chunk", F.floor(F.col("ord") / chunk))
+        .withColumn("light", F.col("weight") <= half_room)
+        .withColumn("new", F.col("light") & ~F.col("counted") & (F.col("ord") == F.col("first_ord")))
+        .withColumn("add", F.when(F.col("new"), F.col("weight")).otherwise(0.0))
     )
-    per_chunk = u.groupBy("launch_id", "chunk").agg(F.sum("add").alias("chunk_add"), F.sum("adds").alias("chunk_adds"))
+    per_chunk = u.groupBy("launch_id", "chunk").agg(F.sum("add").alias("chunk_add"))
     earlier_chunks = Window.partitionBy("launch_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_chunk.select(
-        "launch_id",
-        "chunk",
-        F.coalesce(F.sum("chunk_add").over(earlier_chunks), F.lit(0.0)).alias("off_add"),
-        F.coalesce(F.sum("chunk_adds").over(earlier_chunks), F.lit(0)).alias("off_adds"),
+        "launch_id", "chunk", F.coalesce(F.sum("chunk_add").over(earlier_chunks), F.lit(0.0)).alias("offset")
     )
     earlier = Window.partitionBy("launch_id", "chunk").orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
     u = (
         u.join(offsets, ["launch_id", "chunk"])
-        .withColumn("added", F.col("off_add") + F.coalesce(F.sum("add").over(earlier), F.lit(0.0)))
-        .withColumn("added_n", F.col("off_adds") + F.coalesce(F.sum("adds").over(earlier), F.lit(0)))
-        .withColumn("empty", F.col("load").isNull() & (F.col("added_n") == 0))
-        .withColumn("before", F.coalesce(F.col("load"), F.lit(0.0)) + F.col("added"))
-        .withColumn("refused", ~F.col("empty") & _over(F.col("before"), F.col("weight"), F.col("capacity")))
-    )
-    stops = u.groupBy("launch_id").agg(
-        F.min(F.when(F.col("refused"), F.struct("ord", "before"))).alias("stop")
-    )
-    u = u.join(stops, "launch_id")
-    stop_ord, stop_load = F.col("stop.ord"), F.col("stop.before")
-    status = (
-        F.when(stop_ord.isNull() | (F.col("ord") < stop_ord), F.lit(ADMITTED))
-        .when(F.col("ord") == stop_ord, F.lit(REFUSED))
-        .when(_over(stop_load, F.col("weight"), F.col("capacity")), F.lit(REFUSED))
+        .withColumn("before", F.col("load") + F.col("offset") + F.coalesce(F.sum("add").over(earlier), F.lit(0.0)))
+        .withColumn("refused", _over(F.col("before"), F.col("weight"), F.col("capacity")))
+    )
+    heavy_fits = ~F.col("light") & ~F.col("counted") & ~F.col("refused")
+    after = F.col("before") + F.when(heavy_fits, F.col("weight")).otherwise(0.0)
+    boarded = F.when(heavy_fits, F.col("payload_id"))
+    stops = (
+        u.where(heavy_fits | (F.col("new") & F.col("refused")))
+        .groupBy("launch_id")
+        .agg(F.min(F.struct("ord", after.alias("load"), boarded.alias("boarded"))).alias("stop"))
+    )
+    u = u.join(stops, "launch_id", "left")
+    stop_ord, stop_load = F.col("stop.ord"), F.col("stop.load")
+    status = F.when(
+        stop_ord.isNull() | (F.col("ord") <= stop_ord), F.when(F.col("refused"), REFUSED).otherwise(ADMITTED)
+    ).when(_over(stop_load, F.col("weight"), F.col("capacity")), REFUSED)
+    counted = (
+        F.col("counted")
+        | (F.col("light") & (F.col("first_ord") < stop_ord))
+        | F.col("payload_id").eqNullSafe(F.col("stop.boarded"))
     )
     return u.select(
         "ord",
@@ -109,11 +116,29 @@ def _round(undecided: DataFrame, chunk: int) -> DataFrame:
         "weight",
         "capacity",
         stop_load.alias("load"),
-        (F.col("counted") | (F.col("first_ord") < stop_ord)).alias("counted"),
+        counted.alias("counted"),
         status.alias("status"),
     )
 
 
+def _open_launches(undecided: DataFrame) -> DataFrame:
+    """Seats the first request of every empty launch, which nothing refuses: its
+    weight becomes the load that the launch's requests are held against."""
+    first = undecided.where(F.col("load").isNull()).groupBy("launch_id").agg(
+        F.min(F.struct("ord", "payload_id", "weight")).alias("first")
+    )
+    return undecided.join(first, "launch_id", "left").select(
+        "ord",
+        "launch_id",
+        "payload_id",
+        "weight",
+        "capacity",
+        F.coalesce("load", "first.weight").alias("load"),
+        (F.col("counted") | F.col("payload_id").eqNullSafe(F.col("first.payload_id"))).alias("counted"),
+        F.when(F.col("ord") == F.col("first.ord"), ADMITTED).alias("status"),
+    )
+
+
 def decide_requests(resolved: DataFrame, t: Tables, work: Work, strict: bool = False, chunk: int = 1 << 20) -> DataFrame:
     """(ord, launch_id, payload_id, outcome) for every resolved request."""
     resolved = work.materialize(resolved, "requests")
@@ -123,7 +148,7 @@ def decide_requests(resolved: DataFrame, t: Tables, work: Work, strict: bool = F
     loads = on_launch.groupBy("launch_id").agg(F.sum("weight").alias("load"))
     undecided = (
         resolved.where(F.col("outcome").isNull())
-        .select("ord", "launch_id", "payload_id", "weight", "capacity")
+        .select("ord", "launch_id", "payload_id", F.coalesce("weight", F.lit(0.0)).alias("weight"), "capacity")
         .join(loads, "launch_id", "left")
         .join(on_launch.select("launch_id", "payload_id", F.lit(True).alias("counted")), ["launch_id", "payload_id"], "left")
         .withColumn("counted", F.coalesce("counted", F.lit(False)))
@@ -131,12 +156,13 @@ def decide_requests(resolved: DataFrame, t: Tables, work: Work, strict: bool = F
     if strict:
         undecided = undecided.withColumn("load", F.coalesce("load", F.lit(0.0)))
     decided: list[DataFrame] = []
+    settled = work.materialize(_open_launches(undecided), "opened")
     while True:
-        settled = work.materialize(_round(undecided, chunk), "round")
         decided.append(settled.where(F.col("status").isNotNull()).select("ord", "launch_id", "payload_id", "status"))
         undecided = settled.where(F.col("status").isNull()).drop("status")
         if undecided.isEmpty():
             break
+        settled = work.materialize(_round(undecided, chunk), "round")
     outcomes = resolved.where(F.col("outcome").isNotNull()).select("ord", "launch_id", "payload_id", "outcome")
     for d in decided:
         outcomes = outcomes.unionByName(d.withColumnRenamed("status", "outcome"))

@@ -70,10 +70,8 @@ def make_case(seed: int):
     return launches, rockets, payloads, requests
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("strict", [False, True])
-def test_fold_matches_sequential_model(spark, seed, strict):
-    launches, rockets, payloads, requests = make_case(seed)
+def decide(spark, launches, rockets, payloads, requests, strict=False):
+    """Outcome per ``ord``, and how many rounds the fold took."""
     t = {
         "launches": spark.createDataFrame(
             [(l["id"], l["full_name"], l["rocket_id"]) for l in launches], "id bigint, full_name string, rocket_id bigint"
@@ -87,12 +85,41 @@ def test_fold_matches_sequential_model(spark, seed, strict):
         ),
     }
     req = spark.createDataFrame(requests, "ord bigint, launch_name string, payload_name string")
+    rounds = []
+
+    class CountingWork(Work):
+        def materialize(self, df, name):
+            rounds.append(name)
+            return super().materialize(df, name)
+
     # A chunk of 16 ords splits the hot launch over many chunks.
-    decided = C.decide_requests(C.resolve_requests(req, t), t, Work(spark, "test"), strict=strict, chunk=16)
-    got = {r["ord"]: r["outcome"] for r in decided.collect()}
+    decided = C.decide_requests(C.resolve_requests(req, t), t, CountingWork(spark, "test"), strict=strict, chunk=16)
+    return {r["ord"]: r["outcome"] for r in decided.collect()}, rounds.count("round")
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+@pytest.mark.parametrize("strict", [False, True])
+def test_fold_matches_sequential_model(spark, seed, strict):
+    launches, rockets, payloads, requests = make_case(seed)
+    got, _ = decide(spark, launches, rockets, payloads, requests, strict)
     assert got == sequential(requests, launches, payloads, strict)
 
 
+def test_alternating_refusals_take_few_rounds(spark):
+    """Made-up requests to one launch: small payloads that fit, each followed by one just too
+    heavy for the room left, so that every second request is refused at a different load."""
+    launches = [{"id": 1, "full_name": "L1", "rocket_id": 1, "leo": 1000.0}]
+    payloads, requests = [], []
+    for i in range(400):
+        payloads.append({"id": 2 * i, "name": f"small{i}", "weight": 2.0, "launch_id": None})
+        payloads.append({"id": 2 * i + 1, "name": f"large{i}", "weight": 999.0 - 2.0 * i, "launch_id": None})
+        requests += [(2 * i, "L1", f"small{i}"), (2 * i + 1, "L1", f"large{i}")]
+    got, rounds = decide(spark, launches, [{"id": 1, "leo": 1000.0}], payloads, requests)
+    assert got == sequential(requests, launches, payloads, False)
+    assert list(got.values()).count("refused") == 400
+    assert rounds <= 10
+
+
 def test_numbering_splits_a_hot_group_exactly(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
