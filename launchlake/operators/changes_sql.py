@@ -59,6 +59,46 @@ SELECT p.name, CAST(p.attempted_launches + coalesce(agg.a, 0) AS INTEGER) AS att
        CAST(p.successful_launches + coalesce(agg.s, 0) AS INTEGER) AS successful_launches
 FROM launch_pads p LEFT JOIN agg ON agg.site_id = p.name"""
 
+STREAM_LANDING_COUNTERS_SQL = STORED_TABLES_SQL + """
+, ch AS (SELECT DISTINCT ON (change_id) * FROM core_flight_changes ORDER BY change_id),
+d AS (
+  SELECT after.landing_vehicle AS pad, 1 AS a, CAST(after.land_success AS INTEGER) AS s FROM ch
+  WHERE op IN ('insert', 'update') AND after.land_success IS NOT NULL
+  UNION ALL
+  SELECT before.landing_vehicle, -1, -CAST(before.land_success AS INTEGER) FROM ch
+  WHERE op IN ('delete', 'update') AND before.land_success IS NOT NULL
+),
+agg AS (SELECT pad, sum(a) AS a, sum(s) AS s FROM d GROUP BY pad)
+SELECT p.name, CAST(p.attempted_landings + coalesce(agg.a, 0) AS INTEGER) AS attempted_landings,
+       CAST(p.successful_landings + coalesce(agg.s, 0) AS INTEGER) AS successful_landings
+FROM landing_pads p LEFT JOIN agg ON agg.pad = p.name"""
+
+STREAM_LAUNCH_BOARD_SQL = """
+WITH l AS (
+  SELECT *, CASE WHEN op = 'delete' THEN before.launch_name ELSE after.launch_name END AS launch FROM launch_changes
+),
+f AS (
+  SELECT *, CASE WHEN op = 'delete' THEN before.launch_name ELSE after.launch_name END AS launch,
+         CASE WHEN op = 'delete' THEN before.core_serial ELSE after.core_serial END AS core
+  FROM core_flight_changes
+),
+newest AS (SELECT DISTINCT ON (launch) * FROM l WHERE launch IS NOT NULL ORDER BY launch, changed_at DESC, change_id DESC),
+deleted AS (SELECT launch, max(changed_at) AS at FROM l WHERE op = 'delete' GROUP BY launch),
+flown AS (
+  SELECT DISTINCT ON (launch, core) * FROM f WHERE launch IS NOT NULL AND core IS NOT NULL
+  ORDER BY launch, core, changed_at DESC, change_id DESC
+),
+flights AS (
+  SELECT flown.* FROM flown LEFT JOIN deleted USING (launch)
+  WHERE op <> 'delete' AND (deleted.at IS NULL OR flown.changed_at > deleted.at)
+)
+SELECT n.launch AS launch_name, n.after.site_id AS site_id, n.after.launch_date AS launch_date,
+       n.after.launch_success AS launch_success, count(c.launch) AS cores,
+       count(*) FILTER (c.after.land_success) AS landed
+FROM newest n LEFT JOIN flights c ON c.launch = n.launch
+WHERE n.op <> 'delete'
+GROUP BY ALL"""
+
 DELETE_LAUNCHES_SQL = STORED_TABLES_SQL + """
 , req AS (SELECT ord, name FROM removals WHERE kind = 'launch'),
 r AS (

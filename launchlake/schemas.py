@@ -8,6 +8,9 @@ later jobs can trace a row back to the feed record that created it.
 from __future__ import annotations
 
 LOCATION_STRUCT = "struct<name:string,region:string,latitude:double,longitude:double>"
+FLIGHT_IMAGE = (
+    "struct<launch_name:string,core_serial:string,landing_vehicle:string,land_success:boolean,landing_intent:boolean>"
+)
 CHANGE_IMAGE = "struct<launch_name:string,site_id:string,launch_date:timestamp_ntz,launch_success:boolean>"
 
 FEED_SCHEMAS: dict[str, str] = {
@@ -41,6 +44,9 @@ FEED_SCHEMAS: dict[str, str] = {
     "launch_changes": (
         f"change_id bigint, op string, changed_at timestamp_ntz, before {CHANGE_IMAGE}, after {CHANGE_IMAGE}"
     ),
+    "core_flight_changes": (
+        f"change_id bigint, op string, changed_at timestamp_ntz, before {FLIGHT_IMAGE}, after {FLIGHT_IMAGE}"
+    ),
     "payload_requests": "ord bigint, launch_name string, payload_name string, requested_at timestamp_ntz",
     "removals": "ord bigint, kind string, name string, requested_at timestamp_ntz",
 }

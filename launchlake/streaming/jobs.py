@@ -16,6 +16,7 @@ from launchlake.plans.load_all import load_all
 from launchlake.schemas import FEED_SCHEMAS
 from launchlake.sources.feeds import feed_path, read_feeds
 from launchlake.sources.store import Store, new_work_dir
+from launchlake.streaming import launch_board as SB
 from launchlake.streaming import launches as SL
 from launchlake.streaming import pad_counters as SP
 
@@ -52,6 +53,36 @@ def stream_pad_counters(spark: SparkSession, feeds_dir: str) -> DataFrame:
     )
 
 
+def stream_landing_counters(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Landing pads with their counters after all changes of core flights."""
+    pads = jobs.loaded_tables(spark, feeds_dir, "launchpad_feed", "landpad_feed")["landing_pads"]
+    root = new_work_dir(spark, "stream-landings")
+    query = SP.start(
+        read_stream(spark, feeds_dir, "core_flight_changes"),
+        pads,
+        f"{root}/out",
+        f"{root}/checkpoint",
+        state_partitions=spark.sparkContext.defaultParallelism,
+        counters=SP.LANDINGS,
+    )
+    query.awaitTermination()
+    return SP.current(spark, f"{root}/out", pads, SP.LANDINGS).select("name", "attempted_landings", "successful_landings")
+
+
+def stream_launch_board(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """All launches as the two change feeds leave them, with their core flights."""
+    root = new_work_dir(spark, "stream-board")
+    query = SB.start(
+        read_stream(spark, feeds_dir, "launch_changes"),
+        read_stream(spark, feeds_dir, "core_flight_changes"),
+        f"{root}/out",
+        f"{root}/checkpoint",
+        state_partitions=spark.sparkContext.defaultParallelism,
+    )
+    query.awaitTermination()
+    return SB.current(spark, f"{root}/out")
+
+
 _base_stores: dict[tuple[str, str], Store] = {}
 _lock = threading.Lock()
 

@@ -77,7 +77,7 @@ def start(
     log = EpochLog(spark, root)
 
     def load_batch(batch: DataFrame, epoch: int) -> None:
-        if epoch in log.commits():
+        if log.committed(epoch):
             return
         work = Work(spark, f"stream-launches-{epoch}")
         batch = work.materialize(batch, "batch")

@@ -1,11 +1,11 @@
-"""Launch pad counters kept current from a stream of launch changes.
+"""Launch and landing pad counters kept current from streams of changes.
 
 The change rows are deduplicated by ``change_id`` (Spark keeps the seen ids in
 its state store, so a row delivered again in any later micro-batch counts
-once), turned into per-image deltas, and summed per launch site in a stateful
+once), turned into per-image deltas, and summed per pad in a stateful
 aggregation. Deltas commute, so late rows need no watermark and count like
 any other. After every micro-batch the absolute totals (stored counters plus
-all deltas so far) of every launch pad are written as one epoch of an
+all deltas so far) of every pad are written as one epoch of an
 :class:`~launchlake.streaming.epochs.EpochLog`; a replayed micro-batch
 writes nothing new. The checkpoint lets a stopped query resume where it
 left off.
@@ -13,26 +13,46 @@ left off.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from launchlake.operators.changes import change_deltas
-from launchlake.operators.loads import add_pad_counts
+from launchlake.operators.changes import change_deltas, landing_deltas
 from launchlake.schemas import TABLE_SCHEMAS
-from launchlake.streaming.epochs import EpochLog
+from launchlake.streaming.epochs import EpochLog, write_totals
+
+
+@dataclass(frozen=True)
+class Counters:
+    """A stored table of pads, its two counters, and what a change is worth to the pad it names."""
+
+    table: str
+    attempts: str
+    successes: str
+    deltas: Callable[[DataFrame], DataFrame]
 
 
-def running_sums(changes: DataFrame) -> DataFrame:
-    """Streaming per-site sums of the deltas of deduplicated changes."""
-    deltas = change_deltas(changes.dropDuplicates(["change_id"]))
+LAUNCHES = Counters("launch_pads", "attempted_launches", "successful_launches", change_deltas)
+LANDINGS = Counters("landing_pads", "attempted_landings", "successful_landings", landing_deltas)
+
+
+def running_sums(changes: DataFrame, counters: Counters = LAUNCHES) -> DataFrame:
+    """Streaming per-pad sums of the deltas of deduplicated changes."""
+    deltas = counters.deltas(changes.dropDuplicates(["change_id"]))
     return deltas.groupBy("site_id").agg(F.sum("attempts").alias("attempts"), F.sum("successes").alias("successes"))
 
 
-def totals(pads: DataFrame, sums: DataFrame) -> DataFrame:
-    """Stored pads plus the sums of the sites that name them."""
-    per_pad = sums.join(pads.select(F.col("name").alias("site_id"), F.col("id").alias("launch_pad_id")), "site_id")
-    return add_pad_counts(pads, per_pad.select("launch_pad_id", "attempts", "successes"))
+def totals(pads: DataFrame, sums: DataFrame, counters: Counters = LAUNCHES) -> DataFrame:
+    """Stored pads plus the sums of the changes that name them."""
+    more = {
+        counters.attempts: F.coalesce("attempts", F.lit(0)),
+        counters.successes: F.coalesce("successes", F.lit(0)),
+    }
+    columns = [(F.col(c) + more[c]).cast("int").alias(c) if c in more else F.col(c) for c in pads.columns]
+    return pads.join(sums.withColumnRenamed("site_id", "name"), "name", "left").select(*columns)
 
 
 def start(
@@ -42,46 +62,23 @@ def start(
     checkpoint: str,
     available_now: bool = True,
     state_partitions: int | None = None,
+    counters: Counters = LAUNCHES,
 ) -> StreamingQuery:
-    """Start the counter stream. ``changes`` is a streaming DataFrame of the
-    change feed; ``pads`` the stored launch pads that seed the counters.
-    ``state_partitions`` sets how many partitions hold the streaming state
-    (seen change ids and per-site sums); a query keeps that number for the
-    life of its checkpoint, so it should match the cluster's cores rather than
-    a setting tuned for batch shuffles."""
-    spark = changes.sparkSession
-    log = EpochLog(spark, root)
-
-    def write_batch(batch: DataFrame, epoch: int) -> None:
-        if epoch in log.commits():
-            return
-        attempt = log.attempt(epoch)
-        attempt.write("launch_pads", totals(pads, batch))
-        attempt.commit()
-
-    writer = (
-        running_sums(changes)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
+    """Start a counter stream. ``changes`` is a streaming DataFrame of the
+    change feed; ``pads`` the stored pads that seed the counters. The other
+    arguments are those of :func:`~launchlake.streaming.epochs.write_totals`."""
+    return write_totals(
+        running_sums(changes, counters),
+        root,
+        checkpoint,
+        lambda sums, attempt: attempt.write(counters.table, totals(pads, sums, counters)),
+        available_now,
+        state_partitions,
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    if state_partitions is None:
-        return writer.start()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()  # the query takes its own copy of the settings here
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-
-
-def current(spark: SparkSession, root: str, pads: DataFrame) -> DataFrame:
+
+
+def current(spark: SparkSession, root: str, pads: DataFrame, counters: Counters = LAUNCHES) -> DataFrame:
     """Pad counters of the latest committed micro-batch (the stored pads when
     none has committed yet)."""
-    log = EpochLog(spark, root)
-    commits = log.commits()
-    if not commits:
-        return pads
-    last = max(commits)
-    return log.read("launch_pads", TABLE_SCHEMAS["launch_pads"], {last: commits[last]}).drop("epoch", "attempt")
+    latest = EpochLog(spark, root).latest(counters.table, TABLE_SCHEMAS[counters.table])
+    return pads if latest is None else latest

@@ -10,7 +10,7 @@ import duckdb
 
 FEEDS = (
     "rocket_feed", "core_feed", "launchpad_feed", "landpad_feed", "payload_feed", "mission_feed",
-    "launch_feed", "launch_changes", "payload_requests", "removals",
+    "launch_feed", "launch_changes", "core_flight_changes", "payload_requests", "removals",
 )
 
 

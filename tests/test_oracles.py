@@ -59,6 +59,8 @@ CHECKED = {
     "delete_launches": (jobs.delete_launches, changes_sql.DELETE_LAUNCHES_SQL),
     "delete_locations": (jobs.delete_locations, changes_sql.DELETE_LOCATIONS_SQL),
     "stream_pad_counters": (stream_jobs.stream_pad_counters, changes_sql.STREAM_PAD_COUNTERS_SQL),
+    "stream_landing_counters": (stream_jobs.stream_landing_counters, changes_sql.STREAM_LANDING_COUNTERS_SQL),
+    "stream_launch_board": (stream_jobs.stream_launch_board, changes_sql.STREAM_LAUNCH_BOARD_SQL),
     "stream_load_launches": (stream_jobs.stream_load_launches, load_all_sql.STREAM_LOAD_LAUNCHES_SQL),
     "launch_pads_with_location": (jobs.launch_pads_with_location, reports_sql.LAUNCH_PADS_WITH_LOCATION_SQL),
     "landing_pads_with_location": (jobs.landing_pads_with_location, reports_sql.LANDING_PADS_WITH_LOCATION_SQL),
@@ -114,6 +116,7 @@ ON_ODD = [
     "delete_launches", "delete_locations", "audit_all", "core_flights", "launch_overview",
     "customer_nationality_conflicts", "apply_pending_requests", "restate_launches", "merge_customer_spellings",
     "launch_history", "launch_yearbook", "launch_track_record", "launch_documents", "customer_statements",
+    "stream_landing_counters", "stream_launch_board",
 ]
 
 CASES = (
