@@ -65,9 +65,11 @@ class SplittingTree:
             self.splits[low, high] = rng.multivariate_hypergeometric(quotas, draw, method="marginals").tolist()
         return self.splits[low, high]
 
-    def shard(self, source: int, block: int) -> int:
-        """The shard that gets the ``block``-th of the source's drawn blocks."""
+    def shard(self, source: int, block: int) -> int | None:
+        """The shard that gets the source's ``block``-th block, counted over all its rounds; None beyond its quota."""
         low, high, quotas = 0, self.shards, self.quotas
+        if block >= quotas[source]:
+            return None
         while high - low > 1:
             left, middle = self.left(low, high, quotas), (low + high) // 2
             if block < left[source]:
@@ -139,8 +141,10 @@ def mix_sources(
             copies = []
             for i, place in zip(rows, batch.column(2).to_pylist()):
                 block = (place >> 31) * blocks[i] >> 32
-                times = rounds[i] + ((block, place) <= ends[i])
-                copies.append([(tree.shard(i, k * blocks[i] + block), _position(place, k)) for k in range(times)])
+                # The mixture holds what the tree deals, but for the documents behind the cut in a source's last block.
+                times = rounds[i] + (block != ends[i][0] or place <= ends[i][1])
+                dealt = [(tree.shard(i, k * blocks[i] + block), _position(place, k)) for k in range(times)]
+                copies.append([copy for copy in dealt if copy[0] is not None])
             columns = [
                 *batch.columns,
                 pa.array([sizes[i] for i in rows], pa.int64()),

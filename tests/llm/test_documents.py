@@ -198,6 +198,8 @@ def test_mixture_meets_its_targets_and_takes_no_document_too_often(docs, texts):
         largest[r["source"]] = max(largest[r["source"]], r["size"])
     for r in found.values():
         assert abs(taken[r["source"]] - r["target"]) <= largest[r["source"]]
+        # Whole rounds take every document, so a block that no shard gets would show here.
+        assert len(r["copies"]) >= r["target"] // max(r["source_size"], 1)
     copies = sum(len(r["copies"]) for r in found.values())
     assert mixing.take_mixture(docs, mixture).count() == copies
 
@@ -210,6 +212,7 @@ def test_targets_stop_at_three_times_a_source():
 def test_splitting_tree_deals_every_block_once():
     tree = mixing.SplittingTree([40, 7, 0], 5, seed=1)
     dealt = Counter((s, tree.shard(s, b)) for s, n in enumerate([40, 7, 0]) for b in range(n))
+    assert tree.shard(1, 7) is None and tree.shard(2, 0) is None
     shards = Counter()
     for (_, shard), n in dealt.items():
         shards[shard] += n
