@@ -579,6 +579,19 @@ def attach_payloads(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return C.payload_launches({**t, "payloads": moved})
 
 
+def plan_waiting_payloads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every payload that waits for a launch, with the planned launch it gets, if any can carry it."""
+    store = loaded_store(spark, feeds_dir)
+    waiting = store.read("payloads").where(F.col("launch_id").isNull()).select("id", F.col("name").alias("payload_name"), "weight")
+    planned = U.plan_waiting_payloads(store).tables()
+    launches = planned["launches"].select(F.col("id").alias("launch_id"), F.col("full_name").alias("launch_name"))
+    return (
+        waiting.join(planned["payloads"].select("id", "launch_id"), "id")
+        .join(launches, "launch_id", "left")
+        .select("payload_name", "weight", "launch_name")
+    )
+
+
 # --- changes -----------------------------------------------------------------
 
 

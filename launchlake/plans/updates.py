@@ -18,6 +18,7 @@ from launchlake.operators import capacity as C
 from launchlake.operators import changes as Ch
 from launchlake.operators import customers as Cu
 from launchlake.operators import loads as L
+from launchlake.operators import planning as P
 from launchlake.plans.load_all import concurrently, load_all
 from launchlake.sources.store import Store, Work, new_work_dir
 
@@ -46,6 +47,14 @@ def attach_payloads(store: Store, requests: DataFrame, strict: bool = False) ->
     return out.commit()
 
 
+def plan_waiting_payloads(store: Store, as_of: str = AS_OF) -> Store:
+    """Payloads on no launch moved to planned launches that can carry them."""
+    work, out = Work(store.spark, "planning"), next_version(store, "planned")
+    moves = work.materialize(P.plan_waiting(store.tables(), as_of, work), "moves")
+    out.revise("payloads", moves.select(F.col("payload_id").alias("id")), lambda rows: C.move_payloads(rows, moves))
+    return out.commit()
+
+
 def delete_launches(store: Store, removals: DataFrame, as_of: str = AS_OF) -> Store:
     """Requested launches deleted with their core flights and pad counts; outcomes in ``launch_outcomes``."""
     return _delete(store, *Ch.delete_launches(store.tables(), removals, as_of), "launch")
