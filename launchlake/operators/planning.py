@@ -1,8 +1,9 @@
 """A planned launch for every waiting payload that still fits on one.
 
 Packing starts with the heaviest payloads that fit anywhere and works down. Each round
-takes those of more than half the heaviest one's weight. A launch offers them as many
-slots of that full weight as its room holds, or one slot of what room it has left.
+takes those of more than half the heaviest one's weight, or all if there are slots for
+all. A launch offers them as many slots of the heaviest one's weight as its room holds,
+or one slot of what room it has left.
 Payloads, lightest first, take the slots of the roomiest launches first, so a round
 either places all of its payloads or halves the room they compete for. A payload that
 no longer fits on the roomiest launch is out for good, since loads only grow; hence the
@@ -58,12 +59,15 @@ def _spread_weightless(waiting: DataFrame, launches: DataFrame, work: Work) -> D
     return light.join(ready, "rank").select("payload_id", "weight", "launch_id")
 
 
+def _whole_slots(heaviest: float) -> Column:
+    return F.floor((F.col("room") - _MARGIN) / heaviest)
+
+
 def _place(group: DataFrame, launches: DataFrame, heaviest: float, count: int, work: Work) -> DataFrame:
     """One round: the payloads of ``group``, ``count`` of up to ``heaviest`` each, take the slots of launches."""
-    whole = F.floor((F.col("room") - _MARGIN) / heaviest)
     offered = launches.where("room > 0").select(
         "launch_id", "capacity", "load",
-        F.greatest(F.lit(1), F.least(F.lit(count), whole)).alias("slots"),
+        F.greatest(F.lit(1), F.least(F.lit(count), _whole_slots(heaviest))).alias("slots"),
         F.struct((-F.col("room")).alias("room"), "launch_id").alias("place"),
         F.lit(0).alias("_all"),
     )
@@ -97,11 +101,14 @@ def plan_waiting(t: Tables, as_of: str, work: Work) -> DataFrame:
         if best is None:
             break
         waiting = waiting.where(_fits(F.lit(best["load"]), F.col("weight"), F.lit(best["capacity"])))
-        heaviest = waiting.agg(F.max("weight")).first()[0]
+        heaviest, count = waiting.agg(F.max("weight"), F.count("*")).first()
         if heaviest is None:
             break
-        group = waiting.where(F.col("weight") > heaviest / 2)
-        placed = work.materialize(_place(group, launches, heaviest, group.count(), work), "placed")
+        group, slots = waiting, launches.where("room > 0").agg(F.sum(_whole_slots(heaviest))).first()[0]
+        if (slots or 0) < count:
+            group = waiting.where(F.col("weight") > heaviest / 2)
+            count = group.count()
+        placed = work.materialize(_place(group, launches, heaviest, count, work), "placed")
         plan.append(placed)
         waiting = work.materialize(waiting.join(placed.select("payload_id"), "payload_id", "left_anti"), "waiting")
     moves = plan[0]
