@@ -21,12 +21,20 @@ from launchlake.streaming import launches as SL
 from launchlake.streaming import pad_counters as SP
 
 
-def read_stream(spark: SparkSession, folder: str, feed: str, files_per_batch: int = 1) -> DataFrame:
+# Of what has already arrived, a micro-batch takes this much: each has a fixed cost and looks at
+# all that the ones before it stored, so a large feed should not come in very many of them.
+CATCH_UP = 512 << 20  # bytes
+
+
+def read_stream(
+    spark: SparkSession, folder: str, feed: str, files_per_batch: int = 1, bytes_per_batch: int | None = None
+) -> DataFrame:
     """A feed read as a stream, in arrival order, ``files_per_batch`` files per
-    micro-batch. When ``<folder>/<feed>.parquet`` is a dataset folder, its
+    micro-batch, or as many as make up ``bytes_per_batch`` if that is given. When ``<folder>/<feed>.parquet`` is a dataset folder, its
     files are the stream; otherwise every Parquet file named
     ``<feed>*.parquet`` directly in ``folder`` is one delivery."""
-    reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option(*limit)
     dataset = feed_path(folder, feed)
     try:
         files = spark.read.schema(FEED_SCHEMAS[feed]).parquet(dataset).inputFiles()
@@ -101,7 +109,7 @@ def base_store(spark: SparkSession, feeds_dir: str) -> Store:
 def stream_load_launches(spark: SparkSession, feeds_dir: str) -> DataFrame:
     base = base_store(spark, feeds_dir)
     root = new_work_dir(spark, "stream-launches")
-    query = SL.start(read_stream(spark, feeds_dir, "launch_feed"), base, f"{root}/out", f"{root}/checkpoint")
+    query = SL.start(read_stream(spark, feeds_dir, "launch_feed", bytes_per_batch=CATCH_UP), base, f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     tables, _ = SL.state(SL.EpochLog(spark, f"{root}/out"), base)
     return jobs.launch_rows(tables).drop("id")

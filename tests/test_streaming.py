@@ -172,3 +172,13 @@ def test_a_dataset_folder_streams_whole(spark, scratch):
         base.read("launch_pads"), Ch.change_deltas(Ch.distinct_changes(changes)), refuse_inconsistent=False
     )
     assert rows_of_spark(streamed) == rows_of_spark(Ch.pad_counter_rows(batch))
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    changes = read_feed(spark, feeds_dir("sf0.001"), "launch_changes")
+    changes.repartition(5).write.parquet(f"{scratch}/feeds/launch_changes.parquet")
+    stream = stream_jobs.read_stream(spark, f"{scratch}/feeds", "launch_changes", bytes_per_batch=stream_jobs.CATCH_UP)
+    seen = []
+    writer = stream.writeStream.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, epoch: seen.append(batch.count())).start().awaitTermination()
+    assert seen == [changes.count()]
