@@ -81,8 +81,8 @@ def stream_launch_board(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """All launches as the two change feeds leave them, with their core flights."""
     root = new_work_dir(spark, "stream-board")
     query = SB.start(
-        read_stream(spark, feeds_dir, "launch_changes"),
-        read_stream(spark, feeds_dir, "core_flight_changes"),
+        read_stream(spark, feeds_dir, "launch_changes", bytes_per_batch=CATCH_UP),
+        read_stream(spark, feeds_dir, "core_flight_changes", bytes_per_batch=CATCH_UP),
         f"{root}/out",
         f"{root}/checkpoint",
         state_partitions=spark.sparkContext.defaultParallelism,
