@@ -7,11 +7,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from launchlake.operators import loads as L
 from launchlake.operators import reports as R
 from launchlake.plans import jobs
 from launchlake.plans import load_all as LA
 from launchlake.sources.feeds import read_feed, read_feeds, read_json_feed
-from launchlake.sources.store import Store
+from launchlake.sources.store import Store, Work
 from tests.compare import rows_of_spark
 from tests.conftest import feeds_dir
 
@@ -149,3 +150,13 @@ def test_landed_json_lines_read_back(spark, scratch):
     assert landed.where(F.col("_corrupt").isNotNull()).count() == 1
     clean = landed.where(F.col("_corrupt").isNull()).drop("_corrupt")
     assert rows_of_spark(clean) == rows_of_spark(feed)
+
+
+def test_checked_launches_leave_their_cores_behind(spark):
+    """Lists of cores are long; only what the first one says of the landing goes on with the launch."""
+    source = feeds_dir("sf0.001")
+    feed = read_feed(spark, source, "launch_feed")
+    checked, _ = L.checked_launches(L.stage_launches(feed), jobs.loaded_tables(spark, source), Work(spark, "checked"))
+    assert not {"cores", "full_name", "launch_date_utc", "static_fire_date_utc"} & set(checked.columns)
+    intents = {r["ord"]: r["intent"] for r in feed.selectExpr("ord", "get(rocket.first_stage.cores, 0).landing_intent AS intent").collect()}
+    assert {r["ord"]: r["land_intent"] for r in checked.select("ord", "land_intent").collect()} == intents
