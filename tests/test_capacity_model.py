@@ -174,3 +174,23 @@ def test_first_wins_combines_map_side(spark, capsys):
     plan = capsys.readouterr().out
     assert "partial_min(ord" in plan
     assert settled.where(F.col("reason").isNull()).count() == 1
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_first_wins_moves_records_only_for_many_contested_keys(spark, capsys, monkeypatch, few):
+    from launchlake.functions import keys
+
+    monkeypatch.setattr(keys, "_FEW_KEYS", few)
+    rows = [(o, f"k{o * o % 37}", "invalid" if o % 5 == 0 else None) for o in range(200)]
+    stored = {"k1", "k4"}
+    expected, held = {}, set(stored)
+    for o, key, reason in rows:
+        expected[o] = reason or ("duplicate:key" if key in held else None)
+        held |= set() if reason else {key}
+    work = Work(spark, "test")
+    staged = work.materialize(spark.createDataFrame(rows, "ord bigint, key string, reason string"), "staged")
+    settled = keys.first_wins(staged, "key", spark.createDataFrame([(k,) for k in stored], "key string"), work=work)
+    capsys.readouterr()
+    settled.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert {r["ord"]: r["reason"] for r in settled.collect()} == expected
