@@ -15,6 +15,7 @@ from launchlake.sources.feeds import read_feed, read_feeds, read_json_feed
 from launchlake.sources.store import Store, Work
 from tests.compare import rows_of_spark
 from tests.conftest import feeds_dir
+from tests.feeds import core, launch, launchpad, rocket, write_feeds
 
 
 def test_quarantine_accounts_for_every_record(spark):
@@ -160,3 +161,19 @@ def test_checked_launches_leave_their_cores_behind(spark):
     assert not {"cores", "full_name", "launch_date_utc", "static_fire_date_utc"} & set(checked.columns)
     intents = {r["ord"]: r["intent"] for r in feed.selectExpr("ord", "get(rocket.first_stage.cores, 0).landing_intent AS intent").collect()}
     assert {r["ord"]: r["land_intent"] for r in checked.select("ord", "land_intent").collect()} == intents
+
+
+def test_flights_keep_the_order_of_their_cores(spark, scratch):
+    """Launches with one core and with several are looked up apart, with the same outcome."""
+    flown = lambda *serials: [(s, None, True, True) for s in serials]
+    launches = [("one", "B"), ("three", "ACB"), ("second unknown", "AX"), ("unknown", "X"), ("none", "")]
+    folder = write_feeds(
+        spark, f"{scratch}/feeds", rocket_feed=[rocket(0, "r")], launchpad_feed=[launchpad(0, "p", 1.0, 1.0)],
+        core_feed=[core(i, s) for i, s in enumerate("ABC")],
+        launch_feed=[launch(i, name, "r", "p", flown(*serials)) for i, (name, serials) in enumerate(launches)],
+    )
+    t = jobs.loaded_tables(spark, folder)
+    checked, _ = L.checked_launches(L.stage_launches(read_feed(spark, folder, "launch_feed")), t, Work(spark, "checked"))
+    names = {r["id"]: r["serial_id"] for r in t["cores"].collect()} | {None: "X"}
+    found = {r["ord"]: (r["reason"], "".join(names[f["core_id"]] for f in r["flights"] or [])) for r in checked.collect()}
+    assert found == {0: (None, "B"), 1: (None, "ACB"), 2: ("unknown:core", "AX"), 3: ("unknown:core", "X"), 4: ("required:cores", "")}
