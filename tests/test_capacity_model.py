@@ -194,3 +194,20 @@ def test_first_wins_moves_records_only_for_many_contested_keys(spark, capsys, mo
     settled.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
     assert {r["ord"]: r["reason"] for r in settled.collect()} == expected
+
+
+def test_records_delivered_again_stay_where_they_are(spark, monkeypatch):
+    """Nearly all keys are stored already, so the few new ones decide, and no record is written again."""
+    from launchlake.functions import keys
+
+    monkeypatch.setattr(keys, "_FEW_KEYS", 5)
+    work, written = Work(spark, "test"), []
+    write = work.materialize
+    monkeypatch.setattr(work, "materialize", lambda df, name: written.append(name) or write(df, name))
+    rows = [(o, f"k{o}", None) for o in range(100)] + [(100, "k99", None), (101, "k3", None), (102, "k98", "invalid")]
+    staged = spark.createDataFrame(rows, "ord bigint, key string, reason string")
+    stored = spark.createDataFrame([(f"k{o}",) for o in range(97)], "key string")
+    settled = keys.first_wins(staged, "key", stored, work=work)
+    assert {r["ord"] for r in settled.where("reason IS NULL").collect()} == {97, 98, 99}
+    assert settled.where("reason = 'duplicate:key'").count() == 99 and settled.count() == 103
+    assert "settled" not in written
