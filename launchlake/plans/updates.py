@@ -57,7 +57,7 @@ def plan_waiting_payloads(store: Store, as_of: str = AS_OF) -> Store:
 
 def delete_launches(store: Store, removals: DataFrame, as_of: str = AS_OF) -> Store:
     """Requested launches deleted with their core flights and pad counts; outcomes in ``launch_outcomes``."""
-    return _delete(store, *Ch.delete_launches(store.tables(), removals, as_of), "launch")
+    return _delete(store, *Ch.delete_launches(store.tables(), removals, as_of, Work(store.spark, "removals")), "launch")
 
 
 def delete_locations(store: Store, removals: DataFrame) -> Store:
