@@ -23,6 +23,7 @@ from launchlake.plans.load_all import concurrently, load_all
 from launchlake.sources.store import Store, Work, new_work_dir
 
 OUTCOME_SCHEMA = "ord bigint, outcome string"
+PLANNED_SCHEMA = "payload_id bigint, new_launch_id bigint"
 RESTATED_SCHEMA = "id bigint, ord bigint"
 
 
@@ -48,10 +49,16 @@ def attach_payloads(store: Store, requests: DataFrame, strict: bool = False) ->
 
 
 def plan_waiting_payloads(store: Store, as_of: str = AS_OF) -> Store:
-    """Payloads on no launch moved to planned launches that can carry them."""
+    """Payloads on no launch moved to planned launches that can carry them; the moves are in ``planned_payloads``."""
     work, out = Work(store.spark, "planning"), next_version(store, "planned")
-    moves = work.materialize(P.plan_waiting(store.tables(), as_of, work), "moves")
-    out.revise("payloads", moves.select(F.col("payload_id").alias("id")), lambda rows: C.move_payloads(rows, moves))
+    moves = out.write("planned_payloads", P.plan_waiting(store.tables(), as_of, work), PLANNED_SCHEMA)
+
+    def planned(rows: DataFrame) -> DataFrame:
+        # Payloads on a launch stay as they are, so only waiting ones meet the moves.
+        waiting = F.col("launch_id").isNull()
+        return rows.where(~waiting).unionByName(C.move_payloads(rows.where(waiting), moves).select(*rows.columns))
+
+    out.revise("payloads", moves.select(F.col("payload_id").alias("id")), planned)
     return out.commit()
 
 

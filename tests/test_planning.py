@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from launchlake import AS_OF
 from launchlake.operators import planning as P
 from launchlake.plans import jobs
+from launchlake.plans import updates as U
 from launchlake.sources.store import Work
 from tests.conftest import feeds_dir
 
@@ -59,3 +60,13 @@ def test_stored_payloads_get_planned_launches(spark):
         {r["payload_name"]: r["weight"] for r in plan},
         {r["payload_name"]: r["launch_name"] for r in plan},
     )
+
+
+def test_a_plan_tells_its_moves_and_leaves_other_payloads_alone(spark):
+    store = jobs.loaded_store(spark, feeds_dir("sf0.001"))
+    planned = U.plan_waiting_payloads(store)
+    moves = {r["payload_id"]: r["new_launch_id"] for r in planned.read("planned_payloads").collect()}
+    before = {r["id"]: r.asDict() for r in store.read("payloads").collect()}
+    after = {r["id"]: r.asDict() for r in planned.read("payloads").collect()}
+    assert moves and all(before[p]["launch_id"] is None for p in moves)
+    assert after == {p: row | ({"launch_id": moves[p]} if p in moves else {}) for p, row in before.items()}
