@@ -22,6 +22,9 @@ halves the room of every launch that still has undecided requests:
 
 The rounds therefore grow with the logarithm of the largest capacity, however many
 requests there are and however admissions and refusals alternate.
+
+Most launches need no round: a request that is alone on its launch meets a known load, and
+where all requests fit together none is refused.
 """
 
 from __future__ import annotations
@@ -40,9 +43,9 @@ def _over(load: Column, weight: Column, capacity: Column) -> Column:
 
 
 def resolve_requests(requests: DataFrame, t: Tables) -> DataFrame:
-    """Requests with the launch (and its rounded capacity) and the payload
-    (and its weight) they name; ``outcome`` is set for requests that name no
-    stored launch or payload."""
+    """Requests with the ids of the launch (and its rounded capacity) and the payload (its
+    weight, and whether it is on that launch already, in ``counted``) they name; ``outcome`` is
+    set for requests that name no stored launch or payload."""
     launches = t["launches"].select(
         F.col("id").alias("launch_id"), F.col("full_name").alias("launch_name"), "rocket_id"
     ).join(
@@ -54,11 +57,15 @@ def resolve_requests(requests: DataFrame, t: Tables) -> DataFrame:
         F.col("id").alias("payload_id"),
         F.col("name").alias("payload_name"),
         F.col("weight").cast("double").alias("weight"),
+        F.col("launch_id").alias("current_id"),
     )
     resolved = (
         requests.select("ord", "launch_name", "payload_name")
         .join(launches, "launch_name", "left")
+        .drop("launch_name", "rocket_id")
         .join(payloads, "payload_name", "left")
+        .withColumn("counted", F.coalesce(F.col("current_id") == F.col("launch_id"), F.lit(False)))
+        .drop("payload_name", "current_id")
     )
     return resolved.withColumn(
         "outcome",
@@ -139,30 +146,45 @@ def _open_launches(undecided: DataFrame) -> DataFrame:
     )
 
 
+def _weigh_launches(requests: DataFrame, t: Tables, strict: bool) -> DataFrame:
+    """Adds the ``load`` of each request's launch, and the ``status`` of requests that are alone on their
+    launch or on one that can carry all that is requested."""
+    aboard = t["payloads"].where(F.col("launch_id").isNotNull()).select(
+        "launch_id", F.col("weight").cast("double").alias("load"), F.lit(0.0).alias("asked"), F.lit(0).alias("requests")
+    )
+    asked = requests.select(
+        "launch_id", F.lit(None).cast("double").alias("load"), F.greatest("weight", F.lit(0.0)).alias("asked"), F.lit(1).alias("requests")
+    )
+    totals = aboard.unionByName(asked).groupBy("launch_id").agg(*[F.sum(c).alias(c) for c in ("load", "asked", "requests")])
+    load = F.coalesce("load", F.lit(0.0)) if strict else F.col("load")
+    # Loads are rounded before and after a weight is added, which makes up to one kilogram.
+    all_fit = F.coalesce("load", F.lit(0.0)) + F.col("asked") + 1 <= F.col("capacity")
+    alone = F.when(_over(F.col("load"), F.col("weight"), F.col("capacity")), REFUSED).otherwise(ADMITTED)
+    return (
+        requests.join(totals, "launch_id")
+        .withColumn("load", load)
+        .withColumn("status", F.when(F.col("requests") == 1, alone).when(all_fit, ADMITTED))
+        .drop("asked", "requests")
+    )
+
+
 def decide_requests(resolved: DataFrame, t: Tables, work: Work, strict: bool = False, chunk: int = 1 << 20) -> DataFrame:
     """(ord, launch_id, payload_id, outcome) for every resolved request."""
     resolved = work.materialize(resolved, "requests")
-    on_launch = t["payloads"].where(F.col("launch_id").isNotNull()).select(
-        "launch_id", F.col("id").alias("payload_id"), F.col("weight").cast("double").alias("weight")
-    )
-    loads = on_launch.groupBy("launch_id").agg(F.sum("weight").alias("load"))
-    undecided = (
-        resolved.where(F.col("outcome").isNull())
-        .select("ord", "launch_id", "payload_id", F.coalesce("weight", F.lit(0.0)).alias("weight"), "capacity")
-        .join(loads, "launch_id", "left")
-        .join(on_launch.select("launch_id", "payload_id", F.lit(True).alias("counted")), ["launch_id", "payload_id"], "left")
-        .withColumn("counted", F.coalesce("counted", F.lit(False)))
-    )
-    if strict:
-        undecided = undecided.withColumn("load", F.coalesce("load", F.lit(0.0)))
+    requests = resolved.where(F.col("outcome").isNull()).select(
+        "ord", "launch_id", "payload_id", F.coalesce("weight", F.lit(0.0)).alias("weight"), "capacity", "counted"
+    )
     decided: list[DataFrame] = []
-    settled = work.materialize(_open_launches(undecided), "opened")
+    settled, opened = work.materialize(_weigh_launches(requests, t, strict), "weighed"), strict
     while True:
         decided.append(settled.where(F.col("status").isNotNull()).select("ord", "launch_id", "payload_id", "status"))
         undecided = settled.where(F.col("status").isNull()).drop("status")
         if undecided.isEmpty():
             break
-        settled = work.materialize(_round(undecided, chunk), "round")
+        if opened:
+            settled = work.materialize(_round(undecided, chunk), "round")
+        else:
+            settled, opened = work.materialize(_open_launches(undecided), "opened"), True
     outcomes = resolved.where(F.col("outcome").isNotNull()).select("ord", "launch_id", "payload_id", "outcome")
     for d in decided:
         outcomes = outcomes.unionByName(d.withColumnRenamed("status", "outcome"))

@@ -43,7 +43,8 @@ def attach_payloads(store: Store, requests: DataFrame, strict: bool = False) ->
     t, work, out = store.tables(), Work(store.spark, "requests"), next_version(store, "attached")
     decisions = work.materialize(C.decide_requests(C.resolve_requests(requests, t), t, work, strict=strict), "decided")
     moves = C.latest_admissions(decisions)
-    out.revise("payloads", moves.select(F.col("payload_id").alias("id")), lambda rows: C.move_payloads(rows, moves))
+    admitted = decisions.where(F.col("outcome") == C.ADMITTED).select(F.col("payload_id").alias("id"))
+    out.revise("payloads", admitted, lambda rows: C.move_payloads(rows, moves))
     out.write("payload_outcomes", decisions, OUTCOME_SCHEMA)
     return out.commit()
 

@@ -120,6 +120,18 @@ def test_alternating_refusals_take_few_rounds(spark):
     assert rounds <= 10
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_launches_with_room_for_all_need_no_round(spark, strict):
+    """Made-up requests: two payloads that fit together, and one too heavy that is alone on its launch."""
+    launches = [{"id": i, "full_name": f"L{i}", "rocket_id": 1, "leo": 100.0} for i in (1, 2)]
+    payloads = [{"id": i, "name": f"p{i}", "weight": w, "launch_id": None} for i, w in enumerate([40.0, 59.0, 140.0])]
+    requests = [(0, "L1", "p0"), (1, "L1", "p1"), (2, "L2", "p2")]
+    got, rounds = decide(spark, launches, [{"id": 1, "leo": 100.0}], payloads, requests, strict)
+    assert got == sequential(requests, launches, payloads, strict)
+    assert got[2] == ("refused" if strict else "admitted")
+    assert rounds == 0
+
+
 def test_numbering_splits_a_hot_group_exactly(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
