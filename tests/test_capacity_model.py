@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from launchlake.operators import capacity as C
+from launchlake.operators import loads as L
 from launchlake.sources.store import Work
 
 
@@ -223,3 +225,17 @@ def test_records_delivered_again_stay_where_they_are(spark, monkeypatch):
     assert {r["ord"] for r in settled.where("reason IS NULL").collect()} == {97, 98, 99}
     assert settled.where("reason = 'duplicate:key'").count() == 99 and settled.count() == 103
     assert "settled" not in written
+
+
+def test_entries_listed_alone_are_not_weighed(spark):
+    """Made-up manifests: launch 1 lists one payload, launch 2 one that fits and one that does not."""
+    manifests = spark.createDataFrame(
+        [(1, 10, 1, [("big",)]), (2, 20, 1, [("small",), ("big",)])],
+        "launch_id bigint, ord bigint, rocket_id bigint, manifest array<struct<payload_id:string>>",
+    ).withColumn("manifest", F.col("manifest.payload_id"))
+    payloads = spark.createDataFrame([(5, "small", 1.0), (6, "big", 900.0)], "id bigint, name string, weight float")
+    items = L.manifest_items(manifests, payloads, spark.createDataFrame([(1, 100.0)], "id bigint, leo_payload_weight float"))
+    alone = items.where("alone").collect()
+    assert [(r["launch_id"], r["payload_id"], r["weight"]) for r in alone] == [(1, 6, None)]
+    decided = L.attach_launch_manifests(items).collect()
+    assert {(r["launch_id"], r["payload_id"], r["admitted"]) for r in decided} == {(2, 5, True), (2, 6, False)}
